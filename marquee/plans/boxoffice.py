@@ -121,10 +121,12 @@ def box_office_details(rows: DataFrame) -> DataFrame:
     return first.unionByName(missing)
 
 
-def page_parse(pages: DataFrame, rows: DataFrame, captured: F.Column) -> DataFrame:
+def page_parse(pages: DataFrame, rows: DataFrame, captured: F.Column,
+               money_as_text: bool = False) -> DataFrame:
     """Release rows of every page, totals and details on the original release, money as integers.
 
     ``captured`` is evaluated per page (a run time, or the page's own fetch time).
+    With ``money_as_text`` the money columns keep their page text, as saved state does.
     """
     cells = table_cells(rows, pages)
 
@@ -157,7 +159,7 @@ def page_parse(pages: DataFrame, rows: DataFrame, captured: F.Column) -> DataFra
 
     def out(c: str) -> F.Column:
         v = dash_null(c)
-        return (usd_to_long(v) if c in MONEY_COLUMNS else v).alias(c)
+        return (usd_to_long(v) if c in MONEY_COLUMNS and not money_as_text else v).alias(c)
 
     return joined.select(
         F.col("key").alias("tconst"),
@@ -190,6 +192,12 @@ def box_office_page_parse_job(spark: SparkSession, folder: str,
     return box_office_page_parse(Tables(spark, folder).responses, run_ts)
 
 
+def money_to_long(parsed_text: DataFrame) -> DataFrame:
+    """Release rows with money text converted to whole dollars, value by value."""
+    return parsed_text.select(*[usd_to_long(c).alias(c) if c in MONEY_COLUMNS else F.col(c)
+                                for c in parsed_text.columns])
+
+
 def original_releases(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("release_group") == ORIGINAL_RELEASE)
 

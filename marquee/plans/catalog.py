@@ -172,3 +172,35 @@ SELECT e.export_file, p.id,
 FROM p JOIN e ON e.seq = p.seq
 WHERE p.seq > 1 AND (NOT in_old OR NOT in_new OR old_title IS DISTINCT FROM new_title)
 """
+
+
+def _json_long(path: str) -> str:
+    return (f"CASE WHEN json_type(b, '$.{path}') IN ('UBIGINT', 'BIGINT') "
+            f"THEN CAST(json_extract_string(b, '$.{path}') AS BIGINT) END")
+
+
+def _json_double(path: str) -> str:
+    return (f"CASE WHEN json_type(b, '$.{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract_string(b, '$.{path}') AS DOUBLE) END")
+
+
+CATALOG_PAYLOAD_FLAT_SQL = f"""
+WITH l AS (
+  SELECT key, arg_max(response_id, (fetched_at, response_id)) AS response_id,
+         arg_max(status, (fetched_at, response_id)) AS status, arg_max(body, (fetched_at, response_id)) AS body,
+         max(fetched_at) AS fetched_at
+  FROM responses WHERE provider = 'catalog' GROUP BY key),
+u AS (SELECT key, response_id, fetched_at, CASE WHEN json_valid(body) THEN body END AS b FROM l WHERE status = 200),
+o AS (SELECT * FROM u WHERE json_type(b) = 'OBJECT' AND json_type(b, '$.id') IN ('UBIGINT', 'BIGINT'))
+SELECT TRY_CAST(key AS BIGINT) AS key, response_id, b->>'imdb_id' AS imdb_id, b->>'title' AS title,
+       b->>'original_title' AS original_title, b->>'release_date' AS release_date,
+       {_json_long('runtime')} AS runtime, {_json_long('budget')} AS budget, {_json_long('revenue')} AS revenue,
+       {_json_double('vote_average')} AS vote_average, {_json_long('vote_count')} AS vote_count,
+       {_json_double('popularity')} AS popularity,
+       {_json_long('belongs_to_collection.id')} AS belongs_to_collection_id,
+       json_extract_string(b, '$.belongs_to_collection.name') AS belongs_to_collection_name,
+       CASE WHEN json_type(b, '$.genres') = 'ARRAY'
+            THEN from_json(b->'genres', '[{{"id":"BIGINT","name":"VARCHAR"}}]') END AS genres,
+       fetched_at AS captured
+FROM o
+"""
