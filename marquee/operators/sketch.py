@@ -1,0 +1,68 @@
+"""Frequent items in one pass with mergeable Misra-Gries summaries.
+
+Each partition keeps at most ``k`` counters (Misra and Gries, "Finding
+repeated elements", 1982). Arrow batches are counted with pandas, added to the
+partition's counters, and whenever more than ``k`` counters exist the
+``(k+1)``-th largest count is subtracted from all of them and counters that
+reach zero are dropped. Summaries merge by adding counters (Agarwal et al.,
+"Mergeable summaries", PODS 2012): an item's summed count undercounts its true
+count by at most ``N / (k + 1)`` over ``N`` items. Only ``k`` rows per
+partition reach the shuffle, however skewed the input.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Self-contained (pandas only): shipped to the Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = "item string, count long, n long"
+
+
+def _reduce(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {item: c - cut for item, c in counts.items() if c > cut}
+
+
+def _summaries(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        n = 0
+        for batch in batches:
+            items = batch["item"].dropna()
+            n += len(items)
+            for item, c in items.value_counts(sort=False).items():
+                counts[item] = counts.get(item, 0) + int(c)
+            counts = _reduce(counts, k)
+        rows = [(item, c, 0) for item, c in counts.items()] + [(None, 0, n)]
+        yield pd.DataFrame(rows, columns=["item", "count", "n"])
+    return run
+
+
+def heavy_hitters(items: DataFrame, column: str, support: float = 0.01,
+                  error: float = 0.0025) -> DataFrame:
+    """Items whose share of all non-NULL values is at least ``support``, with estimated counts.
+
+    Every item with count >= ``support * N`` is returned and none with count
+    < ``(support - 2 * error) * N``; estimates are at most ``error * N`` low.
+    Returns ``(item, estimate, n)``.
+    """
+    k = math.ceil(1 / error)
+    summaries = items.select(F.col(column).cast("string").alias("item")) \
+        .mapInPandas(_summaries(k), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("estimate"), F.sum("n").alias("n"))
+    # At most k rows per input partition plus one total row, so one window is bounded.
+    total = merged.withColumn("n", F.sum("n").over(Window.partitionBy()))
+    threshold = (support - error) * F.col("n")
+    return total.where(F.col("item").isNotNull() & (F.col("estimate") >= threshold)) \
+        .select("item", "estimate", "n")
