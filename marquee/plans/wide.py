@@ -92,15 +92,23 @@ def approx_known_title_heavy_hitters_job(spark: SparkSession, folder: str) -> Da
 
 
 def _string_if_conflict(dfs: list[DataFrame]) -> list[DataFrame]:
+    """Columns whose type differs between tables (names compared as Spark does, ignoring
+    case) become text: JSON for nested values, a cast for plain ones."""
     types: dict[str, set] = {}
     for df in dfs:
         for f in df.schema.fields:
-            types.setdefault(f.name, set()).add(f.dataType.simpleString())
+            types.setdefault(f.name.lower(), set()).add(f.dataType.simpleString())
     clash = {n for n, ts in types.items() if len(ts) > 1}
-    return [df.select(*[F.to_json(F.col(f"`{c}`")).alias(c)
-                        if c in clash and not isinstance(df.schema[c].dataType, T.AtomicType)
-                        else (F.col(f"`{c}`").cast("string").alias(c) if c in clash else F.col(f"`{c}`"))
-                        for c in df.columns]) for df in dfs]
+
+    def text(df: DataFrame, c: str) -> F.Column:
+        ref = F.col(f"`{c}`")
+        if c.lower() not in clash:
+            return ref
+        if isinstance(df.schema[c].dataType, T.AtomicType):
+            return ref.cast("string").alias(c)
+        return F.to_json(ref).alias(c)
+
+    return [df.select(*[text(df, c) for c in df.columns]) for df in dfs]
 
 
 def union_evolving(*dfs: DataFrame) -> DataFrame:
