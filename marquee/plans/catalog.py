@@ -186,8 +186,8 @@ def _json_double(path: str) -> str:
 
 CATALOG_PAYLOAD_FLAT_SQL = f"""
 WITH l AS (
-  SELECT key, arg_max(response_id, (fetched_at, response_id)) AS response_id,
-         arg_max(status, (fetched_at, response_id)) AS status, arg_max(body, (fetched_at, response_id)) AS body,
+  SELECT key, arg_max_null(response_id, (fetched_at, response_id)) AS response_id,
+         arg_max_null(status, (fetched_at, response_id)) AS status, arg_max_null(body, (fetched_at, response_id)) AS body,
          max(fetched_at) AS fetched_at
   FROM responses WHERE provider = 'catalog' GROUP BY key),
 u AS (SELECT key, response_id, fetched_at, CASE WHEN json_valid(body) THEN body END AS b FROM l WHERE status = 200),

@@ -188,8 +188,8 @@ WHERE seq <= CASE provider WHEN 'ratings' THEN 500 WHEN 'catalog' THEN 100 ELSE
 
 LATEST_RESPONSE_SQL_TEMPLATE = """
 WITH p AS ({pending}),
-l AS (SELECT provider, key, arg_max(response_id, (fetched_at, response_id)) AS response_id,
-             arg_max(status, (fetched_at, response_id)) AS status, max(fetched_at) AS fetched_at
+l AS (SELECT provider, key, arg_max_null(response_id, (fetched_at, response_id)) AS response_id,
+             arg_max_null(status, (fetched_at, response_id)) AS status, max(fetched_at) AS fetched_at
       FROM responses GROUP BY provider, key)
 SELECT p.provider, p.key,
        CASE WHEN l.status IS NULL THEN 'missing' WHEN l.status = 200 THEN 'ok' ELSE 'error' END AS outcome,
@@ -224,7 +224,7 @@ FROM b LEFT JOIN title_basics t ON t.tconst = b.key
 
 RUN_REPORT_SQL = f"""
 WITH b AS ({RUN_BUDGET_KEYS_SQL}),
-l AS (SELECT provider, key, arg_max(status, (fetched_at, response_id)) AS status FROM responses GROUP BY 1, 2),
+l AS (SELECT provider, key, arg_max_null(status, (fetched_at, response_id)) AS status FROM responses GROUP BY 1, 2),
 o AS (SELECT b.provider, b.seq,
              CASE WHEN l.status IS NULL THEN 'missing' WHEN l.status = 200 THEN 'ok' ELSE 'error' END AS outcome
       FROM b LEFT JOIN l ON l.provider = b.provider AND l.key = b.key),

@@ -123,8 +123,8 @@ def money_text_to_long_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _LATEST_RATINGS_SQL = """
-SELECT key, arg_max(response_id, (fetched_at, response_id)) AS response_id,
-       arg_max(status, (fetched_at, response_id)) AS status, arg_max(body, (fetched_at, response_id)) AS body
+SELECT key, arg_max_null(response_id, (fetched_at, response_id)) AS response_id,
+       arg_max_null(status, (fetched_at, response_id)) AS status, arg_max_null(body, (fetched_at, response_id)) AS body
 FROM responses WHERE provider = 'ratings' GROUP BY key
 """
 
@@ -169,8 +169,8 @@ WITH s AS (SELECT DISTINCT provider, key, captured_ms, record FROM saved_state W
 v AS (SELECT captured_ms, record, CASE WHEN json_valid(record) THEN record END AS j FROM s),
 r AS (SELECT * FROM v WHERE json_type(j) = 'OBJECT'
         AND coalesce(json_type(j, '$.Title'), 'NULL') <> 'NULL' AND coalesce(json_type(j, '$.imdbID'), 'NULL') <> 'NULL'),
-w AS (SELECT j->>'imdbID' AS imdbID, arg_max(j, (coalesce(captured_ms, -9223372036854775808), record)) AS j,
-             arg_max(captured_ms, (coalesce(captured_ms, -9223372036854775808), record)) AS captured_ms
+w AS (SELECT j->>'imdbID' AS imdbID, arg_max_null(j, (coalesce(captured_ms, -9223372036854775808), record)) AS j,
+             arg_max_null(captured_ms, (coalesce(captured_ms, -9223372036854775808), record)) AS captured_ms
       FROM r GROUP BY 1),
 x AS (SELECT *, CASE WHEN json_type(j, '$.Ratings') = 'ARRAY'
                      THEN from_json(j->'Ratings', '[{"Source":"VARCHAR","Value":"VARCHAR"}]') END AS ratings FROM w)

@@ -149,7 +149,7 @@ FROM responses GROUP BY provider, key HAVING count(*) > 1
 
 PERSISTENT_FAILURES_SQL = """
 SELECT provider, key, count(DISTINCT response_id) AS attempts,
-       arg_max(status, (fetched_at, response_id)) AS last_status,
+       arg_max_null(status, (fetched_at, response_id)) AS last_status,
        min(fetched_at) AS first_at, max(fetched_at) AS last_at
 FROM responses GROUP BY provider, key HAVING max(CASE WHEN status = 200 THEN 1 ELSE 0 END) = 0
 """

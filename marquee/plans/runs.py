@@ -396,8 +396,8 @@ def _budget_sql():
 RATINGS_HALT_CUT_SQL = f"""
 WITH b AS ({_budget_sql()}),
 k AS (SELECT key, seq FROM b WHERE provider = 'ratings'),
-l AS (SELECT key, arg_max(response_id, (fetched_at, response_id)) AS rid,
-             arg_max(status, (fetched_at, response_id)) AS status
+l AS (SELECT key, arg_max_null(response_id, (fetched_at, response_id)) AS rid,
+             arg_max_null(status, (fetched_at, response_id)) AS status
       FROM responses WHERE provider = 'ratings' GROUP BY key),
 w AS (SELECT k.key, k.seq, l.rid, l.status FROM k LEFT JOIN l ON l.key = k.key),
 h AS (SELECT min(seq) AS halt FROM w WHERE status IS NOT NULL AND status <> 200)

@@ -78,9 +78,9 @@ def strong_match_flags_job(spark: SparkSession, folder: str) -> DataFrame:
 
 SEARCH_HITS_FLAT_SQL = """
 WITH l AS (
-  SELECT key, arg_max(response_id, (fetched_at, response_id)) AS response_id,
-         arg_max(status, (fetched_at, response_id)) AS status, arg_max(url, (fetched_at, response_id)) AS url,
-         arg_max(body, (fetched_at, response_id)) AS body, max(fetched_at) AS fetched_at
+  SELECT key, arg_max_null(response_id, (fetched_at, response_id)) AS response_id,
+         arg_max_null(status, (fetched_at, response_id)) AS status, arg_max_null(url, (fetched_at, response_id)) AS url,
+         arg_max_null(body, (fetched_at, response_id)) AS body, max(fetched_at) AS fetched_at
   FROM responses WHERE provider = 'search' GROUP BY key),
 u AS (SELECT key, url, fetched_at, CASE WHEN json_valid(body) THEN body END AS b FROM l WHERE status = 200),
 o AS (SELECT key, url, fetched_at, b, TRY_CAST(b->>'resultCount' AS BIGINT) AS rc FROM u

@@ -81,17 +81,17 @@ u AS (
   SELECT provider, key, fetched_at, 1, response_id, 'response', body FROM responses
   WHERE status = 200 AND body IS NOT NULL AND NOT regexp_full_match(body, '\s*'))
 SELECT provider, key,
-  arg_max(captured, (coalesce(captured, '-infinity'::TIMESTAMPTZ), rnk, rid, record)) AS captured,
-  arg_max(origin, (coalesce(captured, '-infinity'::TIMESTAMPTZ), rnk, rid, record)) AS origin,
-  arg_max(record, (coalesce(captured, '-infinity'::TIMESTAMPTZ), rnk, rid, record)) AS record
+  arg_max_null(captured, (coalesce(captured, '-infinity'::TIMESTAMPTZ), rnk, rid, record)) AS captured,
+  arg_max_null(origin, (coalesce(captured, '-infinity'::TIMESTAMPTZ), rnk, rid, record)) AS origin,
+  arg_max_null(record, (coalesce(captured, '-infinity'::TIMESTAMPTZ), rnk, rid, record)) AS record
 FROM u GROUP BY provider, key
 """
 
 BOX_OFFICE_STATE_READ_SQL = r"""
 WITH s AS (SELECT DISTINCT key, captured_ms, record FROM saved_state WHERE provider = 'boxoffice' AND key IS NOT NULL),
 v AS (SELECT * FROM s WHERE json_valid(record) AND json_type(CASE WHEN json_valid(record) THEN record END) = 'OBJECT'),
-w AS (SELECT key, arg_max(record, (coalesce(captured_ms, -9223372036854775808), record)) AS record,
-             arg_max(captured_ms, (coalesce(captured_ms, -9223372036854775808), record)) AS captured_ms
+w AS (SELECT key, arg_max_null(record, (coalesce(captured_ms, -9223372036854775808), record)) AS record,
+             arg_max_null(captured_ms, (coalesce(captured_ms, -9223372036854775808), record)) AS captured_ms
       FROM v GROUP BY key)
 SELECT key AS tconst, record->>'Release Group' AS release_group,
   CASE WHEN regexp_full_match(regexp_replace(record->>'Domestic', '[$,\-]', '', 'g'), '[0-9]+')

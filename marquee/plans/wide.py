@@ -144,7 +144,7 @@ ENRICHMENT_COVERAGE_SQL = """
 WITH held AS (SELECT provider, key FROM saved_state
               WHERE provider IN ('ratings', 'search', 'boxoffice') AND key IS NOT NULL),
 ok AS (SELECT provider, key FROM responses WHERE provider IN ('ratings', 'search', 'boxoffice')
-       GROUP BY provider, key HAVING arg_max(status, (fetched_at, response_id)) = 200),
+       GROUP BY provider, key HAVING arg_max_null(status, (fetched_at, response_id)) = 200),
 c AS (SELECT key, max(CASE WHEN provider = 'ratings' THEN 1 ELSE 0 END) AS r,
              max(CASE WHEN provider = 'search' THEN 1 ELSE 0 END) AS s,
              max(CASE WHEN provider = 'boxoffice' THEN 1 ELSE 0 END) AS b

@@ -231,8 +231,8 @@ WITH u AS (SELECT key, response_id, fetched_at, CASE WHEN json_valid(body) THEN
            FROM responses WHERE provider = 'ratings' AND status = 200),
 o AS (SELECT * FROM u WHERE json_type(b) = 'OBJECT' AND coalesce(json_type(b, '$.Title'), 'NULL') <> 'NULL'
         AND coalesce(json_type(b, '$.imdbID'), 'NULL') <> 'NULL'),
-w AS (SELECT key, arg_max(response_id, (fetched_at, response_id)) AS response_id,
-             arg_max(b, (fetched_at, response_id)) AS b, max(fetched_at) AS fetched_at FROM o GROUP BY key)
+w AS (SELECT key, arg_max_null(response_id, (fetched_at, response_id)) AS response_id,
+             arg_max_null(b, (fetched_at, response_id)) AS b, max(fetched_at) AS fetched_at FROM o GROUP BY key)
 SELECT key, response_id, b->>'imdbID' AS imdbID, b->>'Title' AS Title, b->>'Year' AS Year,
   CASE WHEN regexp_full_match(regexp_replace(b->>'BoxOffice', '[$,\-]', '', 'g'), '[0-9]+')
        THEN TRY_CAST(regexp_replace(b->>'BoxOffice', '[$,\-]', '', 'g') AS BIGINT) END AS BoxOffice_usd,
