@@ -31,8 +31,8 @@ def split_recipes(recipe_lines: DataFrame) -> DataFrame:
     parts = F.split("line", r"\|", 3)
     parsed = lines.select(
         "line_no", "line", F.size(parts).alias("_n"),
-        trim_space(parts.getItem(0)).alias("_id"), parts.getItem(1).alias("recipe_name"),
-        trim_space(parts.getItem(2)).alias("_json"))
+        trim_space(F.get(parts, 0)).alias("_id"), F.get(parts, 1).alias("recipe_name"),
+        trim_space(F.get(parts, 2)).alias("_json"))
     is_array = F.json_array_length("_json").isNotNull()
     ingredients = F.when(is_array, F.from_json("_json", INGREDIENTS))
     parsed = parsed.select("*", strict_long("_id").alias("recipe_id"), ingredients.alias("ingredients"))

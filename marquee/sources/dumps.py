@@ -71,9 +71,18 @@ def write_tsv_subset(df: DataFrame, path: str) -> None:
      .option("quoteAll", "false").option("emptyValue", '""').csv(path))
 
 
+# A quoted empty field reads as this marker, so it can be told apart from an empty
+# (missing) field and turned back into an empty string.
+_QUOTED_EMPTY = "\u0001"
+
+
 def scan_tsv_subset(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a saved subset back: all columns text, an empty field NULL."""
-    reader = spark.read.options(**_SUBSET_OPTIONS)
+    """Read a saved subset back: all columns text, an empty field NULL, ``""`` an empty string."""
+    reader = spark.read.options(**_SUBSET_OPTIONS).option("emptyValue", _QUOTED_EMPTY)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select([
+        F.when(F.col(f"`{f.name}`") == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f"`{f.name}`"))
+        .alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields])
