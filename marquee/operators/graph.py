@@ -43,15 +43,15 @@ def hop_closure(links: DataFrame, seeds: DataFrame, max_hops: int = 3,
     return reached
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), which converge
-    in a logarithmic number of rounds. Every step is a grouped ``min`` (combined
-    map-side) and a join, so a hub node with millions of links costs no more
-    than its share of the shuffle. Returns ``(node, component)``.
+    "Connected Components in MapReduce and Beyond" (SoCC 2014), until the edge
+    set stops changing; the steps converge in a logarithmic number of rounds.
+    Every step is a grouped ``min`` (combined map-side) and a join, so a hub node
+    with millions of links costs no more than its share of the shuffle. Returns
+    ``(node, component)``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -76,17 +76,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         keep = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
         out = moved.unionByName(keep).where(F.col("a") != F.col("b"))
         out = out.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-        return out.unionByName(out.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        return both_ways(out)
 
-    directed = e
-    for _ in range(max_rounds):
-        ls = large_star(directed)
-        ls = ls.unionByName(ls.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-        ss = small_star(ls).distinct().checkpoint()
-        changed = (ss.exceptAll(directed).limit(1).count() + directed.exceptAll(ss).limit(1).count())
-        directed = ss
-        if changed == 0:
+    def both_ways(ed: DataFrame) -> DataFrame:
+        # Edges arrive oriented (larger, smaller), so they and their mirrors never overlap.
+        return ed.unionByName(ed.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+    directed, size = e, e.count()
+    while True:
+        ss = small_star(both_ways(large_star(directed))).checkpoint()
+        new_size = ss.count()
+        if new_size == size and ss.subtract(directed).isEmpty():
             break
+        directed, size = ss, new_size
     # Converged: every node links to its component's minimum (or is it).
     labels = directed.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return labels.select(F.col("u").alias("node"), "component")

@@ -34,15 +34,22 @@ REQUEST_URLS = {
 }
 
 
-def candidates(title_basics: DataFrame, catalog_exports: DataFrame) -> DataFrame:
-    """``(provider, key)`` of every key a provider could be asked about."""
-    titles = title_basics.select(F.lit("ratings").alias("provider"), F.col("tconst").alias("key"))
+def candidates(title_basics: DataFrame, catalog_exports: DataFrame,
+               providers: list[str] | None = None) -> DataFrame:
+    """``(provider, key)`` of every key a provider could be asked about (all providers by default)."""
+    providers = providers or PROVIDERS
     movies = title_basics.where(F.col("titleType") == "movie").select(F.col("tconst").alias("key"))
-    ids = title_catalog_candidates(title_basics, catalog_exports) \
-        .select(F.lit("catalog").alias("provider"), F.col("id").cast("string").alias("key"))
-    out = (titles.unionByName(movies.select(F.lit("search").alias("provider"), "key"))
-           .unionByName(movies.select(F.lit("boxoffice").alias("provider"), "key"))
-           .unionByName(ids))
+    parts = {
+        "ratings": lambda: title_basics.select(F.col("tconst").alias("key")),
+        "search": lambda: movies,
+        "boxoffice": lambda: movies,
+        "catalog": lambda: title_catalog_candidates(title_basics, catalog_exports)
+        .select(F.col("id").cast("string").alias("key")),
+    }
+    out = None
+    for p in providers:
+        part = parts[p]().select(F.lit(p).alias("provider"), "key")
+        out = part if out is None else out.unionByName(part)
     return out.where(F.col("key").isNotNull())
 
 
@@ -93,14 +100,17 @@ class Planner:
             return self.state.read().select("provider", "key")
         return self.tables.saved_state.select("provider", "key")
 
-    def pending(self) -> DataFrame:
+    def pending(self, providers: list[str] | None = None) -> DataFrame:
         t = self.tables
-        return pending_keys(candidates(t.title_basics, t.catalog_exports), self.held())
+        held = self.held()
+        if providers:
+            held = held.where(F.col("provider").isin(providers))
+        return pending_keys(candidates(t.title_basics, t.catalog_exports, providers), held)
 
     def budget(self, limits: dict[str, int] | None = None, provider: str | None = None) -> DataFrame:
         limits = {**DEFAULT_LIMITS, **(limits or {})}
         if provider is not None:
-            limits = {provider: limits[provider]}
+            return budget_keys(self.pending([provider]), {provider: limits[provider]})
         return budget_keys(self.pending(), limits)
 
 

@@ -35,7 +35,12 @@ def latest_usable_ratings(responses: DataFrame) -> DataFrame:
 def ratings_pairs(responses: DataFrame) -> DataFrame:
     """``(imdbID, Source, Value)`` of the newest usable answers; a repeated source keeps the
     greatest Value."""
-    pairs = (latest_usable_ratings(responses)
+    return pairs_of(latest_usable_ratings(responses))
+
+
+def pairs_of(usable: DataFrame) -> DataFrame:
+    """Rating pairs of parsed usable answers (``r`` as from ``usable_ratings``)."""
+    pairs = (usable
              .select(F.col("r.imdbID").alias("imdbID"), F.explode("r.Ratings").alias("p"))
              .select("imdbID", "p.Source", "p.Value")
              .where(F.col("Source").isNotNull() & F.col("Value").isNotNull()))

@@ -186,17 +186,19 @@ class Run:
         """Append the batches not saved yet (at most ``stop_after``); returns rows appended."""
         ensure_checkpoint_dir(self.spark)
         staged = self.state_rows(self.rows()).checkpoint()
-        n_keys = self.keys().count()
+        batches = sorted(r.batch for r in self.keys().select("batch").distinct().collect())
+        sizes = {r.batch: r["count"] for r in staged.groupBy("batch").count().collect()}
         done = self.state.saved_batches(self.provider, self.run_id)
         written, saved = 0, 0
-        for batch in range(math.ceil(n_keys / self.batch_size)):
+        for batch in batches:
             if batch in done:
                 continue
             if stop_after is not None and saved >= stop_after:
                 break
             part = staged.where(F.col("batch") == batch).drop("batch")
-            self.state.append_batch(part, self.provider, self.run_id, batch)
-            written += part.count()
+            self.state.append_batch(part, self.provider, self.run_id, batch,
+                                    empty=sizes.get(batch, 0) == 0)
+            written += sizes.get(batch, 0)
             saved += 1
         return written
 

@@ -19,7 +19,7 @@ from marquee.operators.latest import latest_per_key
 from marquee.operators.sketch import heavy_hitters
 from marquee.plans.boxoffice import box_office_page_parse, original_releases
 from marquee.plans.catalog import catalog_payload_flat, title_catalog_candidates
-from marquee.plans.ratings import latest_usable_ratings, ratings_pairs
+from marquee.plans.ratings import latest_usable_ratings, pairs_of
 from marquee.plans.search import search_hits_flat, strong_match_flags
 from marquee.sources.tables import Tables
 
@@ -30,10 +30,11 @@ def title_enrichment_wide(t: Tables) -> DataFrame:
     """One row per movie with its rating, box office, store match and catalogue match counts."""
     movies = t.title_basics.where(F.col("titleType") == "movie") \
         .select("tconst", dump_null("primaryTitle").alias("primaryTitle"))
-    ratings = latest_usable_ratings(t.responses).select(
+    usable = latest_usable_ratings(t.responses)
+    ratings = usable.select(
         F.col("key").alias("tconst"), F.col("r.imdbRating").try_cast("double").alias("imdb_rating"),
         usd_to_long("r.BoxOffice").alias("box_office_usd"))
-    sources = ratings_pairs(t.responses).groupBy(F.col("imdbID").alias("tconst")) \
+    sources = pairs_of(usable).groupBy(F.col("imdbID").alias("tconst")) \
         .agg(F.count("*").alias("rating_sources"))
     flags = strong_match_flags(search_hits_flat(t.responses), t.title_basics) \
         .select("tconst", F.col("strong").alias("strong_match"))

@@ -91,10 +91,17 @@ class StateStore:
         found = logged.select("batch").unionByName(written.select("batch")).distinct().collect()
         return {r.batch for r in found}
 
-    def append_batch(self, rows: DataFrame, provider: str, run_id: str, batch: int) -> None:
-        """Append one batch of state rows, then log the batch (empty batches too)."""
+    def append_batch(self, rows: DataFrame, provider: str, run_id: str, batch: int,
+                     empty: bool = False) -> None:
+        """Append one batch of state rows as one file; an empty batch is only logged.
+
+        A batch with rows is recorded by the rows themselves (they carry the run
+        id and batch number); the log keeps the batches that had nothing to save.
+        """
+        if empty:
+            log = self.spark.createDataFrame([(provider, run_id, batch)], BATCH_LOG_SCHEMA)
+            log.write.mode("append").parquet(self.log_path)
+            return
         staged = rows.select(*STATE_SCHEMA.fieldNames()).withColumn("run_id", F.lit(run_id)) \
             .withColumn("batch", F.lit(batch).cast("int"))
-        staged.write.mode("append").parquet(self.rows_path)
-        log = self.spark.createDataFrame([(provider, run_id, batch)], BATCH_LOG_SCHEMA)
-        log.write.mode("append").parquet(self.log_path)
+        staged.coalesce(1).write.mode("append").parquet(self.rows_path)

@@ -106,3 +106,12 @@ def test_latest_response_prefers_time_then_id(spark):
                                      "url string, body string, fetched_at timestamp")
     r = latest_per_key(df).where(F.col("key") == "k").first()
     assert (r.response_id, r.status) == (2, 200)
+
+
+def test_box_office_run_equals_page_parse_of_its_keys(spark, sf001):
+    from marquee.plans.boxoffice import box_office_page_parse
+    from marquee.sources.tables import Tables
+    got = sorted(tuple(r) for r in run_once(spark, sf001, "boxoffice", RUN_TS).collect())
+    keys = Planner(spark, sf001).budget(provider="boxoffice").select(F.col("key").alias("tconst"))
+    want = box_office_page_parse(Tables(spark, sf001).responses, RUN_TS).join(keys, "tconst", "left_semi")
+    assert got == sorted(tuple(r) for r in want.collect()) and got

@@ -61,7 +61,7 @@ def test_state_store_appends_and_logs_batches(spark, scratch):
     rows = spark.createDataFrame([("search", "tt2", 5, "{}")],
                                  "provider string, key string, captured_ms long, record string")
     store.append_batch(rows, "search", "run-1", 0)
-    store.append_batch(rows.limit(0), "search", "run-1", 1)
+    store.append_batch(rows.limit(0), "search", "run-1", 1, empty=True)
     assert store.saved_batches("search", "run-1") == {0, 1}
     assert {r.key for r in store.held_keys("search").collect()} == {"tt1", "tt2"}
     assert store.read("search").where(F.col("key").isNull()).count() == 1
