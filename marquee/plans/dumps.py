@@ -68,6 +68,18 @@ def integer_column_coercion_job(spark: SparkSession, folder: str) -> DataFrame:
     return integer_column_coercion({d: getattr(t, d) for d in DUMPS})
 
 
+def coerce_integer_columns(df: DataFrame, dump: str = "dump") -> DataFrame:
+    """Cast to 64-bit integers exactly the columns whose every present value is integral text.
+
+    The decision is one aggregate over all columns; only the list of column
+    names that convert comes back to the driver.
+    """
+    flags = integer_column_coercion({dump: df}).where(F.col("converts")).select("column").collect()
+    ints = {r["column"] for r in flags}
+    return df.select(*[strict_long(dump_null(f"`{c}`")).alias(c) if c in ints else F.col(f"`{c}`")
+                       for c in df.columns])
+
+
 def dump_column_stats(dumps: dict[str, DataFrame]) -> DataFrame:
     """Per dump column: rows, ``\\N`` markers, distinct other values, longest other value."""
     cells = None

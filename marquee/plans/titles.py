@@ -21,18 +21,25 @@ from marquee.sources.tables import Tables
 
 
 def known_for_entries(name_basics: DataFrame, keep_missing: bool = False) -> DataFrame:
-    """``(nconst, tconst)`` for every comma-separated entry of ``knownForTitles``, as written.
+    """``(nconst, tconst)`` for every distinct comma-separated entry of a person's list, as written.
 
-    A missing list (``\\N`` or NULL) gives no rows, or one NULL row with ``keep_missing``.
+    Entries are de-duplicated within each row; since ``nconst`` is unique in the
+    person dump, that makes the pairs distinct without a shuffle. A missing list
+    (``\\N`` or NULL) gives no rows, or one NULL row with ``keep_missing``.
     """
     lst = F.when(~is_missing("knownForTitles"), F.col("knownForTitles"))
     explode = F.explode_outer if keep_missing else F.explode
-    return name_basics.select("nconst", explode(F.split(lst, ",")).alias("tconst"))
+    return name_basics.select("nconst", explode(F.array_distinct(F.split(lst, ","))).alias("tconst"))
 
 
-def person_title_bridge(name_basics: DataFrame) -> DataFrame:
-    """One row per distinct ``(nconst, tconst)``; a person without a list keeps one NULL row."""
-    return known_for_entries(name_basics, keep_missing=True).distinct()
+def person_title_bridge(name_basics: DataFrame, unique_people: bool = True) -> DataFrame:
+    """One row per distinct ``(nconst, tconst)``; a person without a list keeps one NULL row.
+
+    With ``unique_people`` (the person dump has one row per ``nconst``) no shuffle
+    is needed; otherwise repeated person rows are collapsed with a ``distinct``.
+    """
+    entries = known_for_entries(name_basics, keep_missing=True)
+    return entries if unique_people else entries.distinct()
 
 
 def filmography(bridge: DataFrame, name_basics: DataFrame, title_basics: DataFrame) -> DataFrame:
@@ -64,7 +71,7 @@ def most_known_titles(name_basics: DataFrame, title_basics: DataFrame, k: int =
     People are counted per title before the join, so the join sees one row per
     title however hot it is; the ranking is a top-k, not a full sort.
     """
-    counts = (known_for_entries(name_basics).distinct()
+    counts = (known_for_entries(name_basics)
               .groupBy("tconst").agg(F.count("*").alias("people")))
     titles = title_basics.select("tconst", dump_null("primaryTitle").alias("primaryTitle"))
     top = (counts.join(titles, "tconst")
@@ -81,7 +88,7 @@ def most_known_titles_job(spark: SparkSession, folder: str, k: int = 100) -> Dat
 def orphan_title_refs(name_basics: DataFrame, title_basics: DataFrame, title_akas: DataFrame,
                       title_episode: DataFrame) -> DataFrame:
     """References to titles that have no title row, counted per source and title."""
-    known = (known_for_entries(name_basics).distinct()
+    known = (known_for_entries(name_basics)
              .groupBy("tconst").agg(F.count("*").alias("n_refs"))
              .select(F.lit("known_for").alias("source"), "tconst", "n_refs"))
     akas = (title_akas.groupBy(F.col("titleId").alias("tconst")).agg(F.count("*").alias("n_refs"))

@@ -65,3 +65,32 @@ def test_state_store_appends_and_logs_batches(spark, scratch):
     assert store.saved_batches("search", "run-1") == {0, 1}
     assert {r.key for r in store.held_keys("search").collect()} == {"tt1", "tt2"}
     assert store.read("search").where(F.col("key").isNull()).count() == 1
+
+
+def test_file_readers(spark, scratch):
+    import gzip
+    import json
+
+    from marquee.functions.payloads import EXPORT_SCHEMA
+    from marquee.operators.reshape import project_rename
+    from marquee.plans.dumps import coerce_integer_columns
+    from marquee.sources.files import (newest_snapshot_path, scan_json_lines, scan_lines,
+                                       scan_seed_list)
+    for name, ids in [("movie_ids_12_01_2025.json.gz", [1]), ("movie_ids_03_15_2026.json.gz", [2, 3])]:
+        with gzip.open(os.path.join(scratch, name), "wt") as f:
+            for i in ids:
+                f.write(json.dumps({"id": i, "original_title": f"T{i}"}) + "\n")
+    newest = newest_snapshot_path(spark, scratch)
+    assert newest.endswith("movie_ids_03_15_2026.json.gz")
+    assert sorted(r.id for r in scan_json_lines(spark, newest, EXPORT_SCHEMA).collect()) == [2, 3]
+    seeds = os.path.join(scratch, "wanted.json")
+    with open(seeds, "w") as f:
+        json.dump([{"tconst": "tt1"}, {"tconst": "tt2"}], f)
+    assert [r.wanted_value for r in scan_seed_list(spark, seeds).collect()] == ["tt1", "tt2"]
+    text = os.path.join(scratch, "lines.txt")
+    with open(text, "w") as f:
+        f.write("a|b\nc|d\n")
+    assert [r.line for r in scan_lines(spark, text).orderBy("line_no").collect()] == ["a|b", "c|d"]
+    df = spark.createDataFrame([("1", "x", "\\N"), ("2", "y", "7")], "a string, b string, c string")
+    assert coerce_integer_columns(df).dtypes == [("a", "bigint"), ("b", "string"), ("c", "bigint")]
+    assert project_rename(df, drop=["b"], rename={"a": "id", "zz": "q"}).columns == ["id", "c"]
