@@ -189,3 +189,20 @@ SELECT imdbID, j->>'Title' AS Title, j->>'Year' AS Year,
   make_timestamp(captured_ms * 1000) AS captured
 FROM x
 """
+
+
+def _column_profile_sql() -> str:
+    parts = []
+    for f in RATINGS_TEXT_FIELDS:
+        v = f"(b->>'{f}')"
+        parts.append(
+            f"SELECT '{f}' AS \"column\", CASE "
+            f"WHEN coalesce(bool_or(contains({v}, 'http')), false) THEN 'url' "
+            f"WHEN coalesce(bool_or(regexp_full_match({v}, '\\$[0-9,]*')), false) THEN 'usd' "
+            f"WHEN coalesce(bool_or(regexp_full_match({v}, '/.*\\.jpg')), false) THEN 'artwork' "
+            f"ELSE 'string' END AS type FROM a")
+    body = "\nUNION ALL\n".join(parts)
+    return f"WITH a AS ({_RATINGS_ANSWERS_SQL})\n{body}\nUNION ALL\nSELECT 'Ratings', 'list'"
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()

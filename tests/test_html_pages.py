@@ -119,3 +119,42 @@ def test_page_links_and_manifest(spark):
     assert set(m) == {"name.basics", "title.akas"}
     assert m["name.basics"].url == "https://m.example/name.basics.tsv.gz"
     assert (m["name.basics"].is_missing, m["title.akas"].is_missing) == (True, False)
+
+
+def blocks_by_regex(html):
+    """Independent reading of the landed pages' totals and details blocks."""
+    summary, details = {}, {}
+    heading = re.search(r"<h2>[^<]*All Releases[^<]*</h2>(.*?)(?:</section>|$)", html, re.S)
+    if heading:
+        for first, last in re.findall(r"<div><span>(.*?)</span>.*?<span>([^<]*)</span></div>",
+                                      heading.group(1), re.S):
+            label = first.strip()
+            letters = re.match(r"[A-Za-z]+", label)
+            summary.setdefault("All" + (letters.group(0) if letters else label), last.strip())
+    anchor = re.search(r"<section>((?:(?!<section>).)*?<span>Earliest Release Date</span>.*?)"
+                       r"(?:</section>|$)", html, re.S)
+    if heading and anchor:
+        for name, value in re.findall(r"<div><span>(.*?)</span><span>(.*?)</span></div>",
+                                      anchor.group(1), re.S):
+            name = name.replace("\n", "").strip()
+            value = re.sub(" +", " ", value.replace("\n", "")).strip()
+            if name == "Domestic Distributor":
+                value = value.replace("See full company information", "")
+            if name != "IMDbPro":
+                details.setdefault(name, value)
+    else:
+        details = {"Domestic Distributor": "not found"}
+    return summary, details
+
+
+def test_totals_and_details_match_independent_reading(spark, sf001):
+    pages = boxoffice.latest_pages(Tables(spark, sf001).responses)
+    rows = boxoffice.parsed_rows(pages)
+    got_s = {(r.key, r.name, r.value) for r in boxoffice.box_office_summary(rows).collect()}
+    got_d = {(r.key, r.name, r.value) for r in boxoffice.box_office_details(rows).collect()}
+    want_s, want_d = set(), set()
+    for p in pages.collect():
+        s, d = blocks_by_regex(p.body or "")
+        want_s |= {(p.key, k, v) for k, v in s.items()}
+        want_d |= {(p.key, k, v) for k, v in d.items()}
+    assert got_s == want_s and got_d == want_d
