@@ -117,3 +117,26 @@ def test_known_title_heavy_hitters_on_landed_dump(spark, sf001):
     got = {r.tconst: r.people_estimate for r in known_title_heavy_hitters(nb).collect()}
     assert all(t in got for t, c in counts.items() if c >= 0.01 * n)
     assert all(counts[t] >= 0.005 * n and abs(e - counts[t]) <= 0.005 * n for t, e in got.items())
+
+
+def test_approximate_gross_quantiles_within_rank_tolerance(spark, sf001):
+    from marquee.plans.boxoffice import approx_gross_quantiles, box_office_page_parse
+    parsed = box_office_page_parse(Tables(spark, sf001).responses)
+    values = sorted(r.all_worldwide for r in parsed.where(
+        "release_group = 'Original Release' and all_worldwide is not null").collect())
+    n = len(values)
+    for r in approx_gross_quantiles(parsed).collect():
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
+        assert ranks and min(abs(k - r.q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_approximate_distinct_keys_within_five_percent(spark, sf001):
+    from marquee.plans.responses import approx_distinct_keys
+    resp = Tables(spark, sf001).responses
+    exact = {}
+    for r in resp.select("provider", "key", "status").distinct().collect():
+        exact.setdefault((r.provider, r.status == 200), set()).add(r.key)
+    got = {(r.provider, r.ok): r.keys_estimate for r in approx_distinct_keys(resp).collect()}
+    assert set(got) == set(exact)
+    for k, keys in exact.items():
+        assert abs(got[k] - len(keys)) <= 0.05 * len(keys)

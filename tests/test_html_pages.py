@@ -158,3 +158,81 @@ def test_totals_and_details_match_independent_reading(spark, sf001):
         want_s |= {(p.key, k, v) for k, v in s.items()}
         want_d |= {(p.key, k, v) for k, v in d.items()}
     assert got_s == want_s and got_d == want_d
+
+
+def money(v):
+    if v is None:
+        return None
+    digits = re.sub(r"[$,\-]", "", v)
+    return int(digits) if re.fullmatch(r"[0-9]+", digits) and int(digits) < 2 ** 63 else None
+
+
+def parse_by_regex(key, url, body):
+    """Release rows of one page assembled from the independent readings."""
+    stem = re.sub(r"(?<=.)\.[^.]*$", "", re.search(r"([^/]+)/*$", re.sub(
+        r"[?#].*$", "", re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", "", url))).group(1))
+    rows = {}
+    if stem == key:
+        cells = {}
+        for t_no, r_no, h, v in cells_by_regex(body):
+            cells.setdefault((t_no, r_no), {}).setdefault(h, v)
+        for pos in sorted(cells):
+            c = cells[pos]
+            rows.setdefault(c.get("Release Group"), (c.get("Rollout"), c.get("Domestic")))
+    rows.setdefault("Original Release", (None, None))
+    summary, details = blocks_by_regex(body)
+
+    def dash(v):
+        return None if v == "–" else v
+    out = set()
+    for group, (rollout, domestic) in rows.items():
+        orig = group == "Original Release"
+        s = summary if orig else {}
+        d = details if orig else {}
+        out.add((key, group, dash(rollout), money(dash(domestic)),
+                 money(dash(s.get("AllDomestic"))), money(dash(s.get("AllInternational"))),
+                 money(dash(s.get("AllWorldwide"))), dash(d.get("Domestic Distributor")),
+                 money(dash(d.get("Domestic Opening"))), dash(d.get("Earliest Release Date")),
+                 dash(d.get("MPAA")), dash(d.get("Running Time")), url))
+    return out
+
+
+def test_page_parse_matches_independent_assembly(spark, sf001):
+    t = Tables(spark, sf001)
+    got = {tuple(r)[:-1] for r in boxoffice.box_office_page_parse(t.responses).collect()}
+    want = set()
+    for p in boxoffice.latest_pages(t.responses).collect():
+        want |= parse_by_regex(p.key, p.url, p.body or "")
+    assert got == want
+
+
+def hrefs_by_parser(html):
+    """Independent reading of link targets with the standard parser."""
+    from html.parser import HTMLParser
+
+    found = []
+
+    class Links(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            if tag == "a":
+                found.extend(v for k, v in attrs if k == "href" and v is not None)
+
+    p = Links()
+    p.feed(html)
+    p.close()
+    return found
+
+
+def test_links_and_manifest_on_landed_index_pages(spark, sf001):
+    pages = Tables(spark, sf001).dump_index
+    got = {(r.page_id, r.pos, r.href) for r in page_links(pages).collect()}
+    want, last = set(), {}
+    for p in pages.orderBy("page_id").collect():
+        hrefs = hrefs_by_parser(p.html)
+        want |= {(p.page_id, i, h) for i, h in enumerate(hrefs)}
+        for h in (h for h in hrefs if h.endswith("gz")):
+            file_name = re.sub(r"[?#].*$", "", h).rstrip("/").split("/")[-1]
+            last[re.sub(r"\.[^.]*\.[^.]*$", "", file_name)] = (file_name, h)
+    assert got == want
+    manifest = {r.dataset: (r.file_name, r.url, r.is_missing) for r in dump_manifest(pages).collect()}
+    assert manifest == {d: (f, u, True) for d, (f, u) in last.items()}
