@@ -72,6 +72,28 @@ def ambiguous_title_matches_job(spark: SparkSession, folder: str) -> DataFrame:
     return ambiguous_title_matches(t.title_basics, t.catalog_exports)
 
 
+def catalog_match_conflicts(title_basics: DataFrame, catalog_exports: DataFrame) -> DataFrame:
+    """Catalogue ids whose name match reaches titles of more than one type or start year.
+
+    Such matches need a second key (type or year) before they can be trusted. Titles are
+    summarised per name first, so the join sees one row per name however common it is.
+    """
+    per_name = (title_basics.where(F.col("primaryTitle") != DUMP_NULL)
+                .groupBy("primaryTitle").agg(
+                    F.count("*").alias("n_titles"),
+                    F.countDistinct("titleType").alias("n_types"),
+                    F.countDistinct(F.when(F.col("startYear") != DUMP_NULL, F.col("startYear")))
+                    .alias("n_years")))
+    return (title_catalog_candidates(title_basics, catalog_exports).join(per_name, "primaryTitle")
+            .where((F.col("n_types") > 1) | (F.col("n_years") > 1))
+            .select("id", "primaryTitle", "n_titles", "n_types", "n_years"))
+
+
+def catalog_match_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return catalog_match_conflicts(t.title_basics, t.catalog_exports)
+
+
 def catalog_export_diff(catalog_exports: DataFrame) -> DataFrame:
     """Ids added, removed or retitled in each export against the one before it by date."""
     lines = export_lines(catalog_exports)
@@ -204,3 +226,13 @@ SELECT TRY_CAST(key AS BIGINT) AS key, response_id, b->>'imdb_id' AS imdb_id, b-
        fetched_at AS captured
 FROM o
 """
+
+
+CATALOG_MATCH_CONFLICTS_SQL = f"""
+WITH c AS ({TITLE_CATALOG_CANDIDATES_SQL}),
+n AS (SELECT primaryTitle, count(*) AS n_titles, count(DISTINCT titleType) AS n_types,
+             count(DISTINCT CASE WHEN startYear <> '{DUMP_NULL}' THEN startYear END) AS n_years
+      FROM title_basics WHERE primaryTitle <> '{DUMP_NULL}' GROUP BY 1)
+SELECT c.id, c.primaryTitle, n.n_titles, n.n_types, n.n_years FROM c JOIN n USING (primaryTitle)
+WHERE n.n_types > 1 OR n.n_years > 1
+"""

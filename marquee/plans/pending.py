@@ -128,6 +128,25 @@ def latest_response_per_key_job(spark: SparkSession, folder: str) -> DataFrame:
         .select("provider", "key", "outcome", "response_id", "status", "fetched_at")
 
 
+def pending_fill_forecast(outcomes: DataFrame, spark: SparkSession) -> DataFrame:
+    """Per provider: pending keys, and how many already have a 200, a failure or no landed
+    response, so the next runs can be sized before anything is fetched."""
+    counts = outcomes.groupBy("provider").agg(
+        F.count("*").alias("pending"),
+        F.count_if(F.col("outcome") == "ok").alias("landed_ok"),
+        F.count_if(F.col("outcome") == "error").alias("landed_error"),
+        F.count_if(F.col("outcome") == "missing").alias("not_landed"))
+    providers = spark.createDataFrame([(p,) for p in PROVIDERS], "provider string")
+    return providers.join(counts, "provider", "left").select(
+        "provider", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                      for c in ["pending", "landed_ok", "landed_error", "not_landed"]])
+
+
+def pending_fill_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    planner = Planner(spark, folder)
+    return pending_fill_forecast(with_outcome(planner.pending(), planner.tables.responses), spark)
+
+
 def request_urls(keys: DataFrame, title_basics: DataFrame) -> DataFrame:
     """The request URL of every ``(provider, key)``; searches send the title's name."""
     names = title_basics.select(F.col("tconst").alias("key"), "primaryTitle")
@@ -245,3 +264,12 @@ SELECT p.provider, count(a.seq) AS attempts, count(*) FILTER (WHERE outcome = 'o
        count(*) FILTER (WHERE outcome = 'error') AS errors, count(*) FILTER (WHERE outcome = 'missing') AS missing
 FROM p LEFT JOIN a ON a.provider = p.provider GROUP BY p.provider
 """
+
+PENDING_FILL_FORECAST_SQL = f"""
+WITH o AS ({LATEST_RESPONSE_PER_KEY_SQL}),
+p AS (SELECT unnest(['ratings', 'catalog', 'search', 'boxoffice']) AS provider)
+SELECT p.provider, count(o.key) AS pending, count(*) FILTER (WHERE outcome = 'ok') AS landed_ok,
+       count(*) FILTER (WHERE outcome = 'error') AS landed_error,
+       count(*) FILTER (WHERE outcome = 'missing') AS not_landed
+FROM p LEFT JOIN o ON o.provider = p.provider GROUP BY p.provider
+"""

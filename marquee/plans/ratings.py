@@ -97,6 +97,26 @@ def ratings_wide_read_job(spark: SparkSession, folder: str) -> DataFrame:
     return ratings_wide_read(Tables(spark, folder).saved_state)
 
 
+def rating_source_drift(responses: DataFrame) -> DataFrame:
+    """Per UTC month and rating source: usable answers carrying the source, and their share of
+    that month's usable answers, to see sources appear and vanish."""
+    answers = (responses.where((F.col("provider") == "ratings") & (F.col("status") == 200))
+               .dropDuplicates(["response_id"])
+               .select("response_id", F.trunc(F.to_date("fetched_at"), "month").alias("month"),
+                       parse("body", RATINGS_SCHEMA).alias("r"))
+               .where(F.col("r.Title").isNotNull() & F.col("r.imdbID").isNotNull()))
+    totals = answers.groupBy("month").agg(F.count("*").alias("_total"))
+    sources = answers.select("month", "response_id", F.explode(F.array_distinct(
+        F.transform("r.Ratings", lambda x: x["Source"]))).alias("source")).where(F.col("source").isNotNull())
+    counts = sources.groupBy("month", "source").agg(F.count("*").alias("answers"))
+    return counts.join(totals, "month").select(
+        "month", "source", "answers", (F.col("answers") / F.col("_total")).alias("share"))
+
+
+def rating_source_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_source_drift(Tables(spark, folder).responses)
+
+
 def ratings_answers(responses: DataFrame) -> DataFrame:
     """Every distinct 200 ratings response whose body is a JSON object, parsed."""
     r = responses.where((F.col("provider") == "ratings") & (F.col("status") == 200)) \
@@ -206,3 +226,17 @@ def _column_profile_sql() -> str:
 
 
 COLUMN_PROFILE_SQL = _column_profile_sql()
+
+
+RATING_SOURCE_DRIFT_SQL = """
+WITH d AS (SELECT DISTINCT ON (response_id) response_id, fetched_at, CASE WHEN json_valid(body) THEN body END AS b
+           FROM responses WHERE provider = 'ratings' AND status = 200),
+a AS (SELECT response_id, CAST(date_trunc('month', fetched_at) AS DATE) AS month, b FROM d
+      WHERE json_type(b) = 'OBJECT' AND coalesce(json_type(b, '$.Title'), 'NULL') <> 'NULL'
+        AND coalesce(json_type(b, '$.imdbID'), 'NULL') <> 'NULL'),
+t AS (SELECT month, count(*) AS total FROM a GROUP BY 1),
+s AS (SELECT DISTINCT month, response_id, unnest(from_json(b->'Ratings', '[{"Source":"VARCHAR"}]')).Source AS source
+      FROM a WHERE json_type(b, '$.Ratings') = 'ARRAY'),
+c AS (SELECT month, source, count(*) AS answers FROM s WHERE source IS NOT NULL GROUP BY 1, 2)
+SELECT c.month, c.source, c.answers, c.answers / t.total AS share FROM c JOIN t USING (month)
+"""
