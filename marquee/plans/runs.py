@@ -25,7 +25,6 @@ is broadcast to cut the landed responses down before they are aggregated.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -135,6 +134,9 @@ class Run:
         self.run_ts = run_ts
         self.batch_size = batch_size
         self._keys: DataFrame | None = None
+        # True when this run recorded its key list just now: keys are written before any
+        # batch, so such a run has no saved batches to look up.
+        self._fresh = False
 
     # Key list -------------------------------------------------------------------------------
     @property
@@ -152,6 +154,7 @@ class Run:
                                          .cast("int"))
                 taken.write.mode("errorifexists").parquet(self.keys_path)
                 saved = self.spark.read.schema(KEYS_SCHEMA).parquet(self.keys_path)
+                self._fresh = True
             self._keys = saved
         return self._keys
 
@@ -188,7 +191,7 @@ class Run:
         staged = self.state_rows(self.rows()).checkpoint()
         batches = sorted(r.batch for r in self.keys().select("batch").distinct().collect())
         sizes = {r.batch: r["count"] for r in staged.groupBy("batch").count().collect()}
-        done = self.state.saved_batches(self.provider, self.run_id)
+        done = set() if self._fresh else self.state.saved_batches(self.provider, self.run_id)
         written, saved = 0, 0
         for batch in batches:
             if batch in done:
