@@ -189,6 +189,7 @@ def box_office_details_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_office_page_parse_job(spark: SparkSession, folder: str,
                               run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Every box-office key's newest page as release rows, totals and details on the original."""
     return box_office_page_parse(Tables(spark, folder).responses, run_ts)
 
 

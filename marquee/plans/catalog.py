@@ -38,6 +38,7 @@ def newest_export(catalog_exports: DataFrame) -> DataFrame:
 
 
 def catalog_snapshot_pick_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest dated catalogue export's lines, read with the export schema."""
     return newest_export(Tables(spark, folder).catalog_exports) \
         .select("export_file", "id", "original_title", "adult", "popularity", "video")
 

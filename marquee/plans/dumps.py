@@ -32,6 +32,7 @@ def typed_title_dump(title_basics: DataFrame) -> DataFrame:
 
 
 def dump_typed_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The title dump with markers as NULL and its flag, year and runtime columns as integers."""
     return typed_title_dump(Tables(spark, folder).title_basics)
 
 

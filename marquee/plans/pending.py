@@ -115,14 +115,17 @@ class Planner:
 
 
 def pending_keys_by_provider_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys each provider still has to fetch: candidates minus saved state."""
     return Planner(spark, folder).pending()
 
 
 def run_budget_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first pending keys per provider that one budgeted run takes, in key order."""
     return Planner(spark, folder).budget()
 
 
 def latest_response_per_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pending key with its newest landed response and whether it succeeded."""
     planner = Planner(spark, folder)
     return with_outcome(planner.pending(), planner.tables.responses) \
         .select("provider", "key", "outcome", "response_id", "status", "fetched_at")

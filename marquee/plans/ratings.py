@@ -59,6 +59,7 @@ def pivot_ratings(pairs: DataFrame, sources: list[str] | None = None) -> DataFra
 
 
 def ratings_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per title with a text column per rating source."""
     return pivot_ratings(ratings_pairs(Tables(spark, folder).responses))
 
 

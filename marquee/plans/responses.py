@@ -115,6 +115,7 @@ def approx_distinct_keys(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_keys_per_provider_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct keys per provider and success flag over the whole landing table."""
     return approx_distinct_keys(Tables(spark, folder).responses)
 
 

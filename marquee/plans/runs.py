@@ -330,28 +330,34 @@ def run_once(spark: SparkSession, folder: str, provider: str, run_ts: dt.datetim
 
 
 def ratings_halt_cut_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of a ratings run before its first failing answer, with their responses."""
     state = new_state(spark, folder, "ratings_state")
     run = RatingsRun(spark, folder, state, "ratings-halt")
     return run.cut().select("key", "seq", "response_id")
 
 
 def ratings_enrichment_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One budgeted ratings run: pending titles gain their detail records, appended to state."""
     return run_once(spark, folder, "ratings")
 
 
 def catalog_enrichment_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One budgeted catalogue run: matched ids not held yet gain flattened detail records."""
     return run_once(spark, folder, "catalog").select(*CATALOG_COLUMNS)
 
 
 def store_search_enrichment_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One budgeted store-search run: pending movies gain hits or a not-found row."""
     return run_once(spark, folder, "search")
 
 
 def box_office_enrichment_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One budgeted box-office run: pending movies gain parsed release rows, saved in batches."""
     return run_once(spark, folder, "boxoffice")
 
 
 def search_batches_job(spark: SparkSession, folder: str, size: int = BATCH_SIZE) -> DataFrame:
+    """The keys of one search run split into save batches."""
     keys = Planner(spark, folder).budget(provider="search")
     return keys.select("key", "seq", ((F.col("seq") - 1) / size).cast("int").alias("batch"))
 
@@ -368,6 +374,7 @@ def resume_after_stop(spark: SparkSession, folder: str, run_ts: dt.datetime = DE
 
 
 def enrichment_resume_after_stop_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A search run stopped after two saved batches and restarted; every row it appended."""
     return resume_after_stop(spark, folder)
 
 
@@ -390,6 +397,7 @@ def until_complete(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAU
 
 
 def enrichment_until_complete_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Search runs repeated until one adds nothing, with the run that added each row."""
     return until_complete(spark, folder)
 
 

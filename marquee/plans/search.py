@@ -53,6 +53,7 @@ def search_hits_flat(responses: DataFrame) -> DataFrame:
 
 
 def search_hits_flat_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movie's newest usable store search as one row per hit or a not-found row."""
     return search_hits_flat(Tables(spark, folder).responses)
 
 

@@ -21,6 +21,7 @@ from marquee.sources.tables import Tables
 
 
 def saved_state_load_job(spark: SparkSession, folder: str, provider: str = "ratings") -> DataFrame:
+    """One provider's saved state with capture times restored (empty when it has none)."""
     return load_state(Tables(spark, folder).saved_state, provider)
 
 

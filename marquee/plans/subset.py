@@ -55,11 +55,13 @@ def select_people(name_basics: DataFrame, wanted: DataFrame, exact: bool = False
 
 
 def subset_people_job(spark: SparkSession, folder: str) -> DataFrame:
+    """People with a wanted name, or a wanted title inside their known-for list."""
     t = Tables(spark, folder)
     return select_people(t.name_basics, t.wanted).select(*PEOPLE_COLUMNS)
 
 
 def subset_people_exact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """People with a wanted name, or a wanted title as a whole known-for entry."""
     t = Tables(spark, folder)
     return select_people(t.name_basics, t.wanted, exact=True).select(*PEOPLE_COLUMNS)
 

@@ -89,6 +89,7 @@ def known_title_heavy_hitters(name_basics: DataFrame, support: float = 0.01) ->
 
 
 def approx_known_title_heavy_hitters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles that a large share of known-for entries point to, estimated in one pass."""
     return known_title_heavy_hitters(Tables(spark, folder).name_basics)
 
 
@@ -138,6 +139,7 @@ def flattened_payloads(responses: DataFrame) -> list[DataFrame]:
 
 
 def payload_union_evolving_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened payloads of every JSON provider stacked by column name."""
     return union_evolving(*flattened_payloads(Tables(spark, folder).responses))
 
 

@@ -182,26 +182,31 @@ def streaming_box_office_pages(spark: SparkSession, stream: DataFrame, out: str)
 
 # Jobs over a landing folder ---------------------------------------------------------------
 def streaming_response_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses with repeated landings dropped as they stream in."""
     return streaming_response_dedup(spark, responses_stream(spark, folder),
                                     work_dir(spark, "stream_dedup"))
 
 
 def streaming_search_hits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of every successful search appended once as responses land."""
     return streaming_search_hits(spark, responses_stream(spark, folder),
                                  work_dir(spark, "stream_search_hits"))
 
 
 def streaming_ratings_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The current ratings table kept up to date as answers land, late rows included."""
     return streaming_ratings_ingest(spark, responses_stream(spark, folder),
                                     work_dir(spark, "stream_ratings"))
 
 
 def streaming_provider_status_windows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly response counts per provider and status, updated as responses land."""
     return streaming_provider_status_windows(spark, responses_stream(spark, folder),
                                              work_dir(spark, "stream_status_windows"))
 
 
 def streaming_box_office_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed box-office rows kept current as pages land; a newer page replaces a key's rows."""
     return streaming_box_office_pages(spark, responses_stream(spark, folder),
                                       work_dir(spark, "stream_box_office"))
 
