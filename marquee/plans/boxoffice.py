@@ -207,7 +207,7 @@ def box_office_gross_by_year(parsed: DataFrame, title_basics: DataFrame) -> Data
     """Movies and summed domestic and worldwide gross per release year of the title."""
     years = title_basics.select("tconst", strict_long(F.when(F.col("startYear") != DUMP_NULL,
                                                              F.col("startYear")))
-                                .cast("int").alias("year"))
+                                .try_cast("int").alias("year"))
     return (original_releases(parsed).join(years, "tconst")
             .groupBy("year").agg(F.countDistinct("tconst").alias("movies"),
                                  F.sum("all_domestic").alias("domestic"),

@@ -67,7 +67,7 @@ def budget_keys(pending: DataFrame, limits: dict[str, int] | None = None) -> Dat
     limits = DEFAULT_LIMITS if limits is None else limits
     parts = []
     for provider, n in limits.items():
-        order = F.col("key").cast("long") if provider == "catalog" else F.col("key")
+        order = F.col("key").try_cast("long") if provider == "catalog" else F.col("key")
         taken = pending.where(F.col("provider") == provider).withColumn("_order", order) \
             .orderBy("_order").limit(max(int(n), 0))
         seq = F.row_number().over(Window.orderBy("_order")).cast("int")

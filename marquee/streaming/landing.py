@@ -102,7 +102,8 @@ def ratings_updates(stream: DataFrame) -> DataFrame:
         "fetched_at", "response_id", F.col("r.imdbID").alias("imdbID"),
         F.col("r.Title").alias("Title"), F.col("r.Year").alias("Year"),
         usd_to_long("r.BoxOffice").alias("BoxOffice_usd"),
-        F.coalesce(F.size("r.Ratings"), F.lit(0)).cast("int").alias("rating_sources")))
+        F.when(F.col("r.Ratings").isNull(), F.lit(0)).otherwise(F.size("r.Ratings"))
+        .cast("int").alias("rating_sources")))
     return r.groupBy("key").agg(best.alias("w"))
 
 

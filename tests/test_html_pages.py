@@ -236,3 +236,23 @@ def test_links_and_manifest_on_landed_index_pages(spark, sf001):
     assert got == want
     manifest = {r.dataset: (r.file_name, r.url, r.is_missing) for r in dump_manifest(pages).collect()}
     assert manifest == {d: (f, u, True) for d, (f, u) in last.items()}
+
+
+def test_gross_by_year_matches_independent_assembly(spark, sf001):
+    t = Tables(spark, sf001)
+    years = {r.tconst: (int(r.startYear) if re.fullmatch(r"[+-]?[0-9]+", r.startYear or "") else None)
+             for r in t.title_basics.select("tconst", "startYear").collect()}
+    totals = {}
+    for p in boxoffice.latest_pages(t.responses).collect():
+        for row in parse_by_regex(p.key, p.url, p.body or ""):
+            if row[1] != "Original Release" or row[0] not in years:
+                continue
+            movies, dom, ww = totals.get(years[row[0]], (set(), None, None))
+            movies.add(row[0])
+            dom = dom if row[4] is None else (dom or 0) + row[4]
+            ww = ww if row[6] is None else (ww or 0) + row[6]
+            totals[years[row[0]]] = (movies, dom, ww)
+    want = {y: (len(m), d, w) for y, (m, d, w) in totals.items()}
+    got = {r.year: (r.movies, r.domestic, r.worldwide)
+           for r in boxoffice.box_office_gross_by_year_job(spark, sf001).collect()}
+    assert got == want
