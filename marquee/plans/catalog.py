@@ -43,12 +43,22 @@ def catalog_snapshot_pick_job(spark: SparkSession, folder: str) -> DataFrame:
         .select("export_file", "id", "original_title", "adult", "popularity", "video")
 
 
-def title_catalog_candidates(title_basics: DataFrame, catalog_exports: DataFrame) -> DataFrame:
-    """Distinct ``(primaryTitle, id)`` where the id's original title equals the title name exactly."""
-    names = (title_basics.where(F.col("primaryTitle") != DUMP_NULL)
-             .select(F.col("primaryTitle").alias("name")).distinct())
+def title_catalog_candidates(title_basics: DataFrame, catalog_exports: DataFrame,
+                             keep_key: bool = False) -> DataFrame:
+    """Distinct ``(primaryTitle, id)`` where the id's original title equals the title name exactly.
+
+    With ``keep_key`` the matched title's ``tconst`` is kept too, one row per
+    ``(tconst, primaryTitle, id)``; that output multiplies titles sharing a name
+    by ids sharing it, as name matching does.
+    """
     ids = (newest_export(catalog_exports).where(F.col("original_title").isNotNull())
            .select(F.col("original_title").alias("primaryTitle"), "id").distinct())
+    titles = title_basics.where(F.col("primaryTitle") != DUMP_NULL)
+    if keep_key:
+        keyed = titles.select("tconst", F.col("primaryTitle").alias("name")).distinct()
+        return ids.join(keyed, ids["primaryTitle"] == keyed["name"]) \
+            .select("tconst", "primaryTitle", "id")
+    names = titles.select(F.col("primaryTitle").alias("name")).distinct()
     return ids.join(names, ids["primaryTitle"] == names["name"], "left_semi")
 
 

@@ -89,6 +89,9 @@ def test_catalogue_candidates_fan_out_once(spark):
     ex = spark.createDataFrame(lines, "export_file string, line_no long, line string")
     rows = {tuple(r) for r in title_catalog_candidates(titles(spark), ex).collect()}
     assert rows == {("Harbour", 10), ("Harbour", 11)}
+    keyed = {tuple(r) for r in title_catalog_candidates(titles(spark), ex, keep_key=True).collect()}
+    assert keyed == {("tt1", "Harbour", 10), ("tt1", "Harbour", 11),
+                     ("tt12", "Harbour", 10), ("tt12", "Harbour", 11)}
 
 
 def test_pending_ignores_null_state_keys(spark):
