@@ -41,6 +41,29 @@ def compact_state(saved_state: DataFrame, responses: DataFrame) -> DataFrame:
     return best.select("provider", "key", "w.captured", "w.origin", "w.record")
 
 
+def compact_into(version: DataFrame, responses: DataFrame, since=None) -> DataFrame:
+    """Fold responses landed after ``since`` into a compacted version, by the same rules.
+
+    ``version`` is an earlier output of ``compact_state`` (or of this function)
+    that already holds every response up to ``since``, so a daily compaction
+    reads one version and one day of responses instead of all of them.
+    """
+    new = responses.where((F.col("status") == 200) & ~blank("body"))
+    if since is not None:
+        new = new.where(F.col("fetched_at") > F.lit(since))
+    old_rank = F.when(F.col("origin") == "response", F.lit(1)).otherwise(F.lit(0))
+    rows = version.select("provider", "key", "captured", old_rank.alias("_rank"),
+                          F.lit(None).cast("long").alias("_rid"), "origin", "record")
+    # Responses after ``since`` are strictly later than any response the version kept, so
+    # the version's rows need no response id to break ties.
+    fresh = new.select("provider", "key", F.col("fetched_at").alias("captured"),
+                       F.lit(1).alias("_rank"), F.col("response_id").alias("_rid"),
+                       F.lit("response").alias("origin"), F.col("body").alias("record"))
+    best = rows.unionByName(fresh).groupBy("provider", "key").agg(
+        F.max(F.struct("captured", "_rank", "_rid", "record", "origin")).alias("w"))
+    return best.select("provider", "key", "w.captured", "w.origin", "w.record")
+
+
 def state_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Compact saved state with landed responses and save it as a new state version."""
     t = Tables(spark, folder)

@@ -94,3 +94,18 @@ def test_file_readers(spark, scratch):
     df = spark.createDataFrame([("1", "x", "\\N"), ("2", "y", "7")], "a string, b string, c string")
     assert coerce_integer_columns(df).dtypes == [("a", "bigint"), ("b", "string"), ("c", "bigint")]
     assert project_rename(df, drop=["b"], rename={"a": "id", "zz": "q"}).columns == ["id", "c"]
+
+
+def test_incremental_compaction_equals_full(spark, sf001):
+    import datetime as dt
+
+    from marquee.plans.state import compact_into, compact_state
+    from marquee.sources.tables import Tables
+    t = Tables(spark, sf001)
+    cut = dt.datetime(2026, 7, 1)
+    before = t.responses.where(F.col("fetched_at") <= F.lit(cut))
+    step = compact_into(compact_state(t.saved_state, before), t.responses, since=cut)
+    full = compact_state(t.saved_state, t.responses)
+    assert sorted(tuple(r) for r in step.collect()) == sorted(tuple(r) for r in full.collect())
+    again = compact_into(full, t.responses, since=cut)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in full.collect())
