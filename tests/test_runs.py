@@ -115,3 +115,30 @@ def test_box_office_run_equals_page_parse_of_its_keys(spark, sf001):
     keys = Planner(spark, sf001).budget(provider="boxoffice").select(F.col("key").alias("tconst"))
     want = box_office_page_parse(Tables(spark, sf001).responses, RUN_TS).join(keys, "tconst", "left_semi")
     assert got == sorted(tuple(r) for r in want.collect()) and got
+
+
+def test_until_complete_matches_simulated_runs(spark, sf001):
+    from marquee.plans.search import SEARCH_HITS_FLAT_SQL
+    from tests.oracle import duckdb_rows
+    _, movies = duckdb_rows(sf001, "SELECT DISTINCT tconst FROM title_basics WHERE titleType = 'movie'")
+    _, held = duckdb_rows(sf001, "SELECT DISTINCT key FROM saved_state "
+                                 "WHERE provider = 'search' AND key IS NOT NULL")
+    _, hits = duckdb_rows(sf001, f"SELECT tconst, count(*) FROM ({SEARCH_HITS_FLAT_SQL}) GROUP BY 1")
+    rows_of = dict(hits)
+    done = {k for (k,) in held}
+    pending = sorted({m for (m,) in movies} - done)
+    want, run = {}, 1
+    while True:
+        taken = pending[:500]
+        added = [k for k in taken if k in rows_of]
+        if not added:
+            break
+        for k in added:
+            want[k] = (run, rows_of[k])
+        pending = [k for k in pending if k not in set(added)]
+        run += 1
+    got = {}
+    for r in until_complete(spark, sf001, RUN_TS).collect():
+        n = got.get(r.tconst, (r.run, 0))[1]
+        got[r.tconst] = (r.run, n + 1)
+    assert got == want
