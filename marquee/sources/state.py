@@ -7,9 +7,10 @@ new files next to the old ones and never touches the table it reads. Money
 stays text in state; jobs convert it on read.
 
 A ``StateStore`` combines a base table (for example the state landed from
-earlier systems) with an append-only folder of this library's runs. Each
-appended batch is also logged in ``<folder>/batches`` so a stopped run can
-tell which of its batches are already saved.
+earlier systems) with an append-only folder of this library's runs. Appended
+rows carry their run id and batch number, and batches that had nothing to save
+are logged in ``<folder>/batches``, so a stopped run can tell which of its
+batches are already saved.
 """
 
 from __future__ import annotations
