@@ -125,8 +125,11 @@ class Run:
 
     def __init__(self, spark: SparkSession, folder: str, state: StateStore, run_id: str,
                  limit: int | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                 batch_size: int = BATCH_SIZE):
+                 batch_size: int = BATCH_SIZE, answers: DataFrame | None = None):
         self.spark = spark
+        # Newest response per key of this provider, when the caller computed it once for
+        # several runs over the same landed responses.
+        self.answers = answers
         self.tables = Tables(spark, folder)
         self.state = state
         self.run_id = run_id
@@ -160,9 +163,13 @@ class Run:
 
     def latest(self, payload=("status", "url", "body")) -> DataFrame:
         """The run's keys with their newest response (NULL status when none landed)."""
-        mine = self.tables.responses.join(F.broadcast(self.keys().select("provider", "key")),
-                                          ["provider", "key"], "left_semi")
-        latest = latest_per_key(mine, payload=payload, provider=self.provider)
+        keys = F.broadcast(self.keys().select("provider", "key"))
+        if self.answers is not None:
+            latest = self.answers.join(keys, ["provider", "key"], "left_semi") \
+                .select("provider", "key", "fetched_at", "response_id", *payload)
+        else:
+            mine = self.tables.responses.join(keys, ["provider", "key"], "left_semi")
+            latest = latest_per_key(mine, payload=payload, provider=self.provider)
         return self.keys().join(latest, ["provider", "key"], "left")
 
     def outcomes(self) -> DataFrame:
@@ -386,8 +393,12 @@ def until_complete(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAU
     shrinks and the loop ends. Returns every appended row with its 1-based ``run``.
     """
     state = new_state(spark, folder, "search_until_complete")
+    # The landed responses do not change between runs: pick each key's newest answer once.
+    ensure_checkpoint_dir(spark)
+    answers = latest_per_key(Tables(spark, folder).responses, provider="search").checkpoint()
     n = 1
-    while SearchRun(spark, folder, state, f"run-{n:05d}", limit, run_ts).execute() > 0:
+    while SearchRun(spark, folder, state, f"run-{n:05d}", limit, run_ts,
+                    answers=answers).execute() > 0:
         n += 1
     appended = state.appended().where(F.col("provider") == "search")
     r = decode(appended, SEARCH_RECORD)
