@@ -7,10 +7,10 @@ that runs per row is the small HTML reader in ``operators.html``.
 
 Layout:
 
-- ``sources``   readers and writers (dumps, exports, state, delimited text, streams)
+- ``sources``   readers and writers (dumps, subset files, export and text files, state, sinks)
 - ``functions`` column expressions (null markers, money text, URLs, JSON payloads)
-- ``operators`` reusable DataFrame operators (latest response, matching, budgets,
-  reshaping, profiling, HTML extraction, graph search)
+- ``operators`` reusable DataFrame operators (latest response, matching, reshaping,
+  profiling, HTML extraction, graph search, heavy hitters)
 - ``plans``     the jobs themselves, one module per family
 - ``streaming`` Structured Streaming versions of the landing jobs
 """
