@@ -18,3 +18,14 @@ def test_page_readings_on_odd_rows(spark, odd):
 
 def test_wide_view_on_odd_rows(spark, odd):
     wide.test_wide_view_matches_parts(spark, odd)
+
+
+def test_streams_in_shuffled_waves_on_odd_rows(spark, odd, scratch):
+    import os
+
+    from tests import test_streaming as streams
+    from tests.oracle import compare
+    for i, (job, sql) in enumerate(streams.CASES):
+        assert compare(streams.run_in_waves(spark, odd, os.path.join(scratch, str(i)), job),
+                       odd, sql) is None
+    streams.test_box_office_stream_matches_batch_parse(spark, odd, os.path.join(scratch, "pages"))
