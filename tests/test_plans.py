@@ -44,3 +44,19 @@ def test_budget_is_a_top_k_with_pushed_filters(spark, sf001):
 def test_newest_response_combines_map_side(spark, sf001):
     p = plan_of(latest_per_key(Tables(spark, sf001).responses))
     assert "Partial" in p or "partial_max" in p
+
+
+def test_provider_partitioned_landing_prunes_and_agrees(spark, sf001, scratch):
+    import os
+    import shutil
+
+    from marquee.plans import ratings
+    from tests.oracle import compare
+    for f in os.listdir(sf001):
+        if f.endswith(".parquet") and f != "responses.parquet":
+            shutil.copy(os.path.join(sf001, f), scratch)
+    spark.read.parquet(f"{sf001}/responses.parquet").write.partitionBy("provider") \
+        .parquet(f"{scratch}/responses.parquet")
+    df = ratings.ratings_pairs_job(spark, scratch)
+    assert "PartitionFilters: [isnotnull(provider" in plan_of(df)
+    assert compare(df, sf001, ratings.RATINGS_PAIRS_SQL) is None
