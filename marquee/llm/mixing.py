@@ -79,6 +79,15 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights:
     return unpacked(taken, docs, added)
 
 
+def draw_mix(docs: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id", **options) -> DataFrame:
+    """The documents as the mix takes them: each row as often as ``copies`` says."""
+    rows = docs.select(F.struct(*[named(c) for c in docs.columns]).alias("row"), named(source).alias("source"),
+                       named(key).alias("doc_id"), F.xxhash64(named(text)).alias("text"),
+                       F.regexp_count(named(text), F.lit(WORD)).alias("words"))
+    taken = mix_sources(rows, size="words", **options)
+    return unpacked(taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))), docs, [])
+
+
 def mix_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix takes in which sources weigh 5, 2 and 1 in turn."""
     docs = Tables(spark, folder).documents

@@ -231,6 +231,12 @@ def score_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFra
     return unpacked(scored.select("row", "s.score", "s.evidence"), docs, added)
 
 
+def drop_toxic(docs: DataFrame, model: Model, text: str = "text", limit: float = 0.5) -> DataFrame:
+    """The documents that score below ``limit``."""
+    rows = docs.select(F.struct(*[named(c) for c in docs.columns]).alias("row"), named(text).alias("text"))
+    return unpacked(score_toxicity(rows, model).where(F.col("score") < limit), docs, [])
+
+
 def held_out(key: str = "doc_id") -> Column:
     """True for the fifth of all ids whose labels are kept for tests."""
     return F.crc32(named(key).cast("string").cast("binary")) % 5 == 0
