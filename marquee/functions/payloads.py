@@ -83,8 +83,14 @@ EXPORT_SCHEMA = T.StructType([
 
 
 def is_json_object(body: str | Column) -> Column:
-    """True when the text parses as a JSON object; false for arrays, scalars, bad or empty text."""
-    return F.coalesce(F.json_object_keys(col(body)).isNotNull(), F.lit(False))
+    """True when the text is one JSON object; false for arrays, scalars, bad or empty text.
+
+    The object is also read as the only element of an array, which fails when
+    anything follows it.
+    """
+    b = col(body)
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(b).isNotNull() & alone & b.rlike(r"\}\s*$"), F.lit(False))
 
 
 def parse(body: str | Column, schema: T.StructType) -> Column:

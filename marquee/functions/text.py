@@ -116,6 +116,11 @@ def hour_of(ts: str | Column) -> Column:
     return F.date_trunc("hour", col(ts))
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / 86_400_000_000).cast("int"))
+
+
 def export_date(file_name: str | Column) -> Column:
     """The date in a catalogue export name ``movie_ids_MM_DD_YYYY.json.gz``."""
     part = F.regexp_extract(col(file_name), r"([0-9]{2}_[0-9]{2}_[0-9]{4})", 1)

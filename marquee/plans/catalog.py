@@ -32,9 +32,11 @@ def export_lines(catalog_exports: DataFrame) -> DataFrame:
 
 def newest_export(catalog_exports: DataFrame) -> DataFrame:
     """Lines of the export whose file name carries the latest date; other exports are dropped."""
-    lines = export_lines(catalog_exports)
-    latest = catalog_exports.select(F.max(export_date("export_file")).alias("export_day"))
-    return lines.join(F.broadcast(latest), "export_day", "left_semi")
+    # File names are read first, so that only the newest export's lines are scanned and parsed.
+    names = catalog_exports.select("export_file", export_date("export_file").alias("day")).distinct()
+    newest = names.groupBy("day").agg(F.collect_list("export_file").alias("files")) \
+        .where(F.col("day").isNotNull()).orderBy(F.desc("day")).first()
+    return export_lines(catalog_exports.where(F.col("export_file").isin(newest.files if newest else [])))
 
 
 def catalog_snapshot_pick_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +113,8 @@ def catalog_export_diff(catalog_exports: DataFrame) -> DataFrame:
     titles = lines.groupBy("export_file", "export_day", "id") \
         .agg(F.max("original_title").alias("title"))
     # The export sequence is one row per export file.
-    exports = lines.select("export_file", "export_day").distinct()
+    exports = catalog_exports.select("export_file", export_date("export_file").alias("export_day")).distinct() \
+        .where(F.col("export_day").isNotNull())
     exports = exports.withColumn("seq", F.row_number().over(Window.orderBy("export_day", "export_file")))
     numbered = titles.join(F.broadcast(exports.select("export_file", "seq")), "export_file")
     newer = numbered.select("seq", "id", F.col("title").alias("new_title"), F.lit(True).alias("_in_new"))

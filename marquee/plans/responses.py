@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.payloads import is_json_object
-from marquee.functions.text import url_path_stem
+from marquee.functions.text import url_path_stem, utc_date
 from marquee.operators.latest import distinct_responses
 from marquee.session import work_dir
 from marquee.sources.sinks import save_table
@@ -100,7 +100,7 @@ def persistent_failures_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_daily_status(responses: DataFrame) -> DataFrame:
     """Distinct responses per provider, UTC day and status."""
-    return (responses.groupBy("provider", F.to_date("fetched_at").alias("day"), "status")
+    return (responses.groupBy("provider", utc_date("fetched_at").alias("day"), "status")
             .agg(F.countDistinct("response_id").alias("responses")))
 
 

@@ -155,7 +155,8 @@ class Run:
                     .budget({self.provider: self.limit}, provider=self.provider)
                 taken = taken.withColumn("batch", ((F.col("seq") - 1) / self.batch_size)
                                          .cast("int"))
-                taken.write.mode("errorifexists").parquet(self.keys_path)
+                # Appending also restarts a run whose list was empty or never committed.
+                taken.write.mode("append").parquet(self.keys_path)
                 saved = self.spark.read.schema(KEYS_SCHEMA).parquet(self.keys_path)
                 self._fresh = True
             self._keys = saved

@@ -25,43 +25,46 @@ def saved_state_load_job(spark: SparkSession, folder: str, provider: str = "rati
     return load_state(Tables(spark, folder).saved_state, provider)
 
 
+VERSION_COLUMNS = ["provider", "key", "captured", "origin", "record", "response_id"]
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """The current row of every ``(provider, key)``: newest time, then a response, its id, the record."""
+    rank = F.when(F.col("origin") == "response", F.lit(1)).otherwise(F.lit(0)).alias("_rank")
+    best = rows.groupBy("provider", "key").agg(
+        F.max(F.struct("captured", rank, "response_id", "record", "origin")).alias("w"))
+    return best.select("provider", "key", "w.captured", "w.origin", "w.record", "w.response_id")
+
+
+def _answers(responses: DataFrame) -> DataFrame:
+    """Successful responses in the layout of a state version."""
+    return (responses.where((F.col("status") == 200) & ~blank("body"))
+            .select("provider", "key", F.col("fetched_at").alias("captured"), F.lit("response").alias("origin"),
+                    F.col("body").alias("record"), "response_id"))
+
+
+def state_version(saved_state: DataFrame, responses: DataFrame) -> DataFrame:
+    """``compact_state`` with the kept response's id, which ``compact_into`` needs to decide ties."""
+    old = (saved_state.where(F.col("key").isNotNull()).distinct()
+           .select("provider", "key", F.timestamp_millis("captured_ms").alias("captured"),
+                   F.lit("state").alias("origin"), "record", F.lit(None).cast("long").alias("response_id")))
+    return _newest(old.unionByName(_answers(responses)))
+
+
 def compact_state(saved_state: DataFrame, responses: DataFrame) -> DataFrame:
     """One current row per ``(provider, key)``: newest time wins; a response beats a saved row
     of the same time; among saved rows the greatest record wins."""
-    old = (saved_state.where(F.col("key").isNotNull()).distinct()
-           .select("provider", "key", F.timestamp_millis("captured_ms").alias("captured"),
-                   F.lit(0).alias("_rank"), F.lit(None).cast("long").alias("_rid"),
-                   F.lit("state").alias("origin"), F.col("record")))
-    new = (responses.where((F.col("status") == 200) & ~blank("body"))
-           .select("provider", "key", F.col("fetched_at").alias("captured"),
-                   F.lit(1).alias("_rank"), F.col("response_id").alias("_rid"),
-                   F.lit("response").alias("origin"), F.col("body").alias("record")))
-    best = old.unionByName(new).groupBy("provider", "key").agg(
-        F.max(F.struct("captured", "_rank", "_rid", "record", "origin")).alias("w"))
-    return best.select("provider", "key", "w.captured", "w.origin", "w.record")
-
-
-def compact_into(version: DataFrame, responses: DataFrame, since=None) -> DataFrame:
-    """Fold responses landed after ``since`` into a compacted version, by the same rules.
-
-    ``version`` is an earlier output of ``compact_state`` (or of this function)
-    that already holds every response up to ``since``, so a daily compaction
-    reads one version and one day of responses instead of all of them.
+    return state_version(saved_state, responses).drop("response_id")
+
+
+def compact_into(version: DataFrame, landed: DataFrame) -> DataFrame:
+    """Fold newly landed responses into a version from ``state_version`` (or of this function).
+
+    ``landed`` holds what has landed since the version was made, whenever it was
+    fetched, so late responses count. Folding a response twice changes nothing.
+    A daily compaction so reads one version and one day's landings.
     """
-    new = responses.where((F.col("status") == 200) & ~blank("body"))
-    if since is not None:
-        new = new.where(F.col("fetched_at") > F.lit(since))
-    old_rank = F.when(F.col("origin") == "response", F.lit(1)).otherwise(F.lit(0))
-    rows = version.select("provider", "key", "captured", old_rank.alias("_rank"),
-                          F.lit(None).cast("long").alias("_rid"), "origin", "record")
-    # Responses after ``since`` are strictly later than any response the version kept, so
-    # the version's rows need no response id to break ties.
-    fresh = new.select("provider", "key", F.col("fetched_at").alias("captured"),
-                       F.lit(1).alias("_rank"), F.col("response_id").alias("_rid"),
-                       F.lit("response").alias("origin"), F.col("body").alias("record"))
-    best = rows.unionByName(fresh).groupBy("provider", "key").agg(
-        F.max(F.struct("captured", "_rank", "_rid", "record", "origin")).alias("w"))
-    return best.select("provider", "key", "w.captured", "w.origin", "w.record")
+    return _newest(version.select(*VERSION_COLUMNS).unionByName(_answers(landed)))
 
 
 def state_compaction_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,10 @@ Two kinds of sink:
 
 - Append-only outputs (de-duplicated responses, search hits) use the Parquet
   file sink, whose commit log makes every micro-batch land exactly once.
+- Hourly counts save a few fields of every response the same way and count on
+  read, so rows may land in any order and however late.
 - Outputs where a newer row replaces an older one (ratings per key, box-office
-  rows per movie, hourly counts) run a streaming aggregation in update mode:
+  rows per movie) run a streaming aggregation in update mode:
   the state store holds the current row of every key, and each micro-batch
   appends the keys it changed to a change log, tagged with its batch id. The
   current table is the change log reduced to the newest row per key; that read
@@ -32,18 +34,18 @@ from marquee.plans import boxoffice
 from marquee.plans.search import hit_rows
 from marquee.session import work_dir
 
-# Rows may land up to this long after rows with later fetch times.
-LATENESS = "21 days"
-
 
 def responses_stream(spark: SparkSession, folder: str, glob: str = "responses.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed responses in ``folder`` (files matching ``glob``) as a stream."""
-    sample = spark.read.parquet(f"{folder.rstrip('/')}/{glob}")
-    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", glob)
+    """Landed responses in ``folder`` as a stream: files matching ``glob``, or the table folder of that name."""
+    path = f"{folder.rstrip('/')}/{glob}"
+    sample = spark.read.parquet(path)
+    reader = spark.readStream.schema(sample.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if all(f"/{glob}/" in file for file in sample.inputFiles()):  # saved by Spark, maybe partitioned
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", glob).parquet(folder)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -124,27 +126,23 @@ def streaming_ratings_ingest(spark: SparkSession, stream: DataFrame, out: str) -
 
 
 # Hourly status counts ---------------------------------------------------------------------
-def status_window_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Distinct responses per provider, status and UTC hour, kept open for ``lateness``."""
-    s = (stream.withWatermark("fetched_at", lateness)
-         .dropDuplicatesWithinWatermark(["response_id"]))
-    return s.groupBy("provider", F.window("fetched_at", "1 hour").alias("w"), "status") \
-        .agg(F.count("*").alias("responses"))
+def status_rows(stream: DataFrame) -> DataFrame:
+    """What the hourly counts need of each response; no state is kept, so no row can be too late."""
+    return stream.select("response_id", "provider", F.window("fetched_at", "1 hour")["start"].alias("window_start"), "status")
 
 
-def current_status_windows(spark: SparkSession, changelog: str) -> DataFrame:
-    log = spark.read.parquet(changelog)
-    best = log.groupBy("provider", F.col("w.start").alias("window_start"), "status") \
-        .agg(F.max(F.struct("batch_id", "responses")).alias("v"))
-    return best.select("provider", "window_start", "status", F.col("v.responses").alias("responses"))
+def current_status_windows(rows: DataFrame) -> DataFrame:
+    """Distinct responses per provider, UTC hour and status."""
+    return (rows.dropDuplicates(["response_id"]).groupBy("provider", "window_start", "status")
+            .agg(F.count("*").alias("responses")))
 
 
 def streaming_provider_status_windows(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    q = (status_window_updates(stream).writeStream.outputMode("update")
-         .foreachBatch(_to_changelog(f"{out}/changes"))
-         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    q = (status_rows(stream).writeStream.format("parquet")
+         .option("path", f"{out}/rows").option("checkpointLocation", f"{out}/checkpoint")
+         .trigger(availableNow=True).start())
     run_to_end(q)
-    return current_status_windows(spark, f"{out}/changes")
+    return current_status_windows(spark.read.parquet(f"{out}/rows"))
 
 
 # Box-office pages -------------------------------------------------------------------------

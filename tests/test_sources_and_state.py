@@ -97,15 +97,32 @@ def test_file_readers(spark, scratch):
 
 
 def test_incremental_compaction_equals_full(spark, sf001):
-    import datetime as dt
-
-    from marquee.plans.state import compact_into, compact_state
+    """Responses land in two parts at random, so many of the second part are older than the first's."""
+    from marquee.plans.state import compact_into, state_version
     from marquee.sources.tables import Tables
     t = Tables(spark, sf001)
-    cut = dt.datetime(2026, 7, 1)
-    before = t.responses.where(F.col("fetched_at") <= F.lit(cut))
-    step = compact_into(compact_state(t.saved_state, before), t.responses, since=cut)
-    full = compact_state(t.saved_state, t.responses)
-    assert sorted(tuple(r) for r in step.collect()) == sorted(tuple(r) for r in full.collect())
-    again = compact_into(full, t.responses, since=cut)
-    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in full.collect())
+    late = F.xxhash64("response_id") % 2 == 0
+    full = sorted(tuple(r) for r in state_version(t.saved_state, t.responses).collect())
+    step = compact_into(state_version(t.saved_state, t.responses.where(~late)), t.responses.where(late))
+    assert sorted(tuple(r) for r in step.collect()) == full
+    again = compact_into(state_version(t.saved_state, t.responses), t.responses)
+    assert sorted(tuple(r) for r in again.collect()) == full
+
+
+def test_utc_dates_ignore_the_session_zone(spark):
+    from marquee.functions.text import utc_date
+    df = spark.sql("SELECT timestamp_seconds(s) AS t FROM VALUES (0L), (86399L), (86400L), (-1L) AS v(s)")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        days = [str(r[0]) for r in df.select(utc_date("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert days == ["1970-01-01", "1970-01-01", "1970-01-02", "1969-12-31"]
+
+
+def test_text_after_a_json_object_is_rejected(spark):
+    from marquee.functions.payloads import is_json_object
+    bodies = ['{"a": 1}', ' {"a": {"b": []}} \n', '{}', '{"a": 1} junk', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '[{"a": 1}]', '1', '', None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in df.select(is_json_object("body")).collect()] == [True] * 3 + [False] * 7

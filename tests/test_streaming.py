@@ -4,10 +4,6 @@ The landed table is split at random into two waves (repeated landings may fall
 into different waves). Each wave is written as several files; the stream reads
 one file per micro-batch, stops after the first wave and restarts from its
 checkpoint for the second. The final tables must equal the batch results.
-
-Hourly counts only promise to count rows up to 21 days late, so that job is fed
-in landing order instead: contiguous waves of one file each, in several
-micro-batches, with a restart between waves.
 """
 
 import os
@@ -30,22 +26,11 @@ def waves(spark, folder, landing_dir):
     yield lambda: second.orderBy(F.rand(5)).repartition(4).write.mode("append").parquet(landing_dir)
 
 
-def ordered_waves(spark, folder, landing_dir, n=4):
-    responses = Tables(spark, folder).responses
-    qs = ", ".join(str(i / n) for i in range(1, n))
-    cuts = responses.selectExpr(f"percentile(response_id, array({qs}))").first()[0]
-    bounds = [float("-inf")] + list(cuts) + [float("inf")]
-    for lo, hi in zip(bounds, bounds[1:]):
-        part = responses.where((F.col("response_id") > lo) & (F.col("response_id") <= hi))
-        yield lambda part=part: part.orderBy("response_id").coalesce(1).write.mode("append") \
-            .parquet(landing_dir)
-
-
-def run_in_waves(spark, folder, scratch, job, make_waves=None):
+def run_in_waves(spark, folder, scratch, job):
     land = os.path.join(scratch, "landing")
     out = os.path.join(scratch, "out")
     result = None
-    for write in (make_waves or waves)(spark, folder, land):
+    for write in waves(spark, folder, land):
         write()
         stream = landing.responses_stream(spark, land, glob="*.parquet", max_files_per_trigger=1)
         result = job(spark, stream, out)
@@ -56,6 +41,7 @@ CASES = [
     (landing.streaming_response_dedup, landing.STREAMING_RESPONSE_DEDUP_SQL),
     (landing.streaming_search_hits, landing.STREAMING_SEARCH_HITS_SQL),
     (landing.streaming_ratings_ingest, landing.STREAMING_RATINGS_INGEST_SQL),
+    (landing.streaming_provider_status_windows, landing.STREAMING_PROVIDER_STATUS_WINDOWS_SQL),
 ]
 
 
@@ -64,10 +50,12 @@ def test_stream_in_waves_matches_batch(spark, tiny, scratch, job, sql):
     assert compare(run_in_waves(spark, tiny, scratch, job), tiny, sql) is None
 
 
-def test_status_windows_in_landing_order_match_batch(spark, sf001, scratch):
-    got = run_in_waves(spark, sf001, scratch, landing.streaming_provider_status_windows,
-                       ordered_waves)
-    assert compare(got, sf001, landing.STREAMING_PROVIDER_STATUS_WINDOWS_SQL) is None
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_streams_read_table_folders(spark, tiny, scratch, partitioned):
+    writer = Tables(spark, tiny).responses.repartition(3).write
+    (writer.partitionBy("provider") if partitioned else writer).parquet(f"{scratch}/responses.parquet")
+    got = landing.streaming_response_dedup(spark, landing.responses_stream(spark, scratch), f"{scratch}/out")
+    assert compare(got.select(*Tables(spark, tiny).responses.columns), tiny, landing.STREAMING_RESPONSE_DEDUP_SQL) is None
 
 
 def test_box_office_stream_matches_batch_parse(spark, tiny, scratch):
