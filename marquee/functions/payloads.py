@@ -94,9 +94,28 @@ def is_json_object(body: str | Column) -> Column:
 
 
 def parse(body: str | Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct of ``schema``; a JSON object that is not one gives NULL."""
+    """Parse JSON text into a struct of ``schema``; text that is not a JSON object gives NULL.
+
+    Elements of its arrays of objects are parsed one by one, so that a malformed
+    element becomes a struct of NULLs and the others stay.
+    """
     b = col(body)
-    return F.when(is_json_object(b), F.from_json(b, schema))
+    inner = {f.name: f.dataType.elementType for f in schema.fields
+             if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType)}
+    if not inner:
+        return F.when(is_json_object(b), F.from_json(b, schema))
+    raw = T.StructType([T.StructField(f.name, T.ArrayType(T.StringType()) if f.name in inner else f.dataType)
+                        for f in schema.fields])
+
+    def each(array: Column, element: T.StructType) -> Column:
+        return F.transform(array, lambda x: F.from_json(x, element))
+
+    def typed(r: Column) -> Column:
+        return F.struct(*[(each(r[f.name], inner[f.name]) if f.name in inner else r[f.name]).alias(f.name)
+                          for f in schema.fields])
+
+    # The parsed text is bound to a lambda's variable, so it is parsed once for all fields.
+    return F.when(is_json_object(b), F.get(F.transform(F.array(F.from_json(b, raw)), typed), F.lit(0)))
 
 
 def flatten_struct(struct_col: str, schema: T.StructType, sep: str = "_") -> list[Column]:

@@ -126,3 +126,14 @@ def test_text_after_a_json_object_is_rejected(spark):
     bodies = ['{"a": 1}', ' {"a": {"b": []}} \n', '{}', '{"a": 1} junk', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '[{"a": 1}]', '1', '', None]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert [r[0] for r in df.select(is_json_object("body")).collect()] == [True] * 3 + [False] * 7
+
+
+def test_one_malformed_element_costs_only_itself(spark):
+    from marquee.functions.payloads import RATINGS_SCHEMA, SEARCH_SCHEMA, parse
+    from marquee.plans.search import hit_rows
+    good = '{"Source": "A", "Value": "7/10"}'
+    df = spark.createDataFrame([(f'{{"Title": "t", "Ratings": [{good}, "x", 3, null]}}', '{"resultCount": 2, "results": [5, {"trackName": "n", "trackId": 7}]}')], "r string, s string")
+    ratings = df.select(F.explode(parse("r", RATINGS_SCHEMA)["Ratings"]).alias("p")).where("p.Source IS NOT NULL").collect()
+    assert [tuple(r.p) for r in ratings] == [("A", "7/10")]
+    hits = df.select(parse("s", SEARCH_SCHEMA).alias("rec")).select(F.inline(hit_rows(F.col("rec")))).collect()
+    assert [(h.hit, h.trackName, h.trackId) for h in hits] == [(0, None, None), (1, "n", 7)]
