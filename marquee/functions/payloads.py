@@ -53,8 +53,9 @@ GENRE = T.StructType([
     T.StructField("name", T.StringType()),
 ])
 
+# Any non-null id makes a catalogue payload usable, so it is read as text.
 CATALOG_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
+    T.StructField("id", T.StringType()),
     T.StructField("imdb_id", T.StringType()),
     T.StructField("title", T.StringType()),
     T.StructField("original_title", T.StringType()),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import (DUMP_NULL, dash_null, hour_of, leading_label,
                                     strict_long, url_path_stem, usd_to_long)
 from marquee.operators.html import extract_page_rows
-from marquee.operators.latest import latest_per_key
+from marquee.operators.latest import latest_per_key, newest_answers
 from marquee.session import ensure_checkpoint_dir
 from marquee.sources.tables import Tables
 
@@ -58,9 +58,14 @@ def redirected(url: str = "url", key: str = "key") -> F.Column:
 def latest_pages(responses: DataFrame) -> DataFrame:
     """Each box-office key's newest response when it is a 200: ``key, response_id, url, body,
     fetched_at, redirected``."""
+    return newest_answers(responses, "boxoffice", "body") \
+        .select("key", "response_id", "url", "body", "fetched_at", redirected().alias("redirected"))
+
+
+def latest_page_index(responses: DataFrame) -> DataFrame:
+    """``latest_pages`` without the bodies, for the steps that follow the parsing."""
     latest = latest_per_key(responses, provider="boxoffice").where(F.col("status") == 200)
-    return latest.select("key", "response_id", "url", "body", "fetched_at",
-                         redirected().alias("redirected"))
+    return latest.select("key", "response_id", "url", "fetched_at", redirected().alias("redirected"))
 
 
 def parsed_rows(pages: DataFrame) -> DataFrame:
@@ -72,8 +77,8 @@ def parsed_rows(pages: DataFrame) -> DataFrame:
 def box_office_redirects(responses: DataFrame) -> DataFrame:
     """Every distinct 200 box-office response with its redirect flag."""
     pages = responses.where((F.col("provider") == "boxoffice") & (F.col("status") == 200)) \
-        .dropDuplicates(["response_id"])
-    return pages.select("response_id", "key", redirected().alias("redirected"))
+        .select("response_id", "key", redirected().alias("redirected"))
+    return pages.distinct()
 
 
 def box_office_redirects_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,13 +172,13 @@ def page_parse(pages: DataFrame, rows: DataFrame, captured: F.Column,
 
 
 def box_office_page_parse(responses: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    pages = latest_pages(responses)
-    return page_parse(pages, parsed_rows(pages), hour_of(F.lit(run_ts)))
+    rows = parsed_rows(latest_pages(responses))
+    return page_parse(latest_page_index(responses), rows, hour_of(F.lit(run_ts)))
 
 
 def box_office_tables_job(spark: SparkSession, folder: str) -> DataFrame:
-    pages = latest_pages(Tables(spark, folder).responses)
-    return box_office_tables(parsed_rows(pages), pages) \
+    responses = Tables(spark, folder).responses
+    return box_office_tables(parsed_rows(latest_pages(responses)), latest_page_index(responses)) \
         .select("key", "table_no", "row_no", "header", "value")
 
 
@@ -193,12 +198,6 @@ def box_office_page_parse_job(spark: SparkSession, folder: str,
     return box_office_page_parse(Tables(spark, folder).responses, run_ts)
 
 
-def money_to_long(parsed_text: DataFrame) -> DataFrame:
-    """Release rows with money text converted to whole dollars, value by value."""
-    return parsed_text.select(*[usd_to_long(c).alias(c) if c in MONEY_COLUMNS else F.col(c)
-                                for c in parsed_text.columns])
-
-
 def original_releases(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("release_group") == ORIGINAL_RELEASE)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.payloads import CATALOG_SCHEMA, EXPORT_SCHEMA, parse
 from marquee.functions.text import DUMP_NULL, export_date
-from marquee.operators.latest import latest_per_key
+from marquee.operators.latest import newest_answers
 from marquee.sources.tables import Tables
 
 
@@ -140,9 +140,12 @@ CATALOG_COLUMNS = ["key", "response_id", "imdb_id", "title", "original_title", "
 
 def flatten_catalog(latest: DataFrame) -> DataFrame:
     """Typed columns of usable catalogue payloads (JSON objects with an id); others dropped."""
-    rec = parse("body", CATALOG_SCHEMA)
-    return (latest.select("key", "response_id", "fetched_at", rec.alias("r"))
-            .where(F.col("r.id").isNotNull())
+    return catalog_columns(latest.select("key", "response_id", "fetched_at", parse("body", CATALOG_SCHEMA).alias("r")))
+
+
+def catalog_columns(parsed: DataFrame) -> DataFrame:
+    """``flatten_catalog`` of payloads already parsed into ``r``."""
+    return (parsed.where(F.col("r.id").isNotNull())
             .select(F.col("key").try_cast("long").alias("key"), "response_id",
                     "r.imdb_id", "r.title", "r.original_title", "r.release_date", "r.runtime",
                     "r.budget", "r.revenue", "r.vote_average", "r.vote_count", "r.popularity",
@@ -153,8 +156,7 @@ def flatten_catalog(latest: DataFrame) -> DataFrame:
 
 def catalog_payload_flat(responses: DataFrame) -> DataFrame:
     """Every catalogue id's newest response, when it is a 200 with a usable body, flattened."""
-    latest = latest_per_key(responses, provider="catalog").where(F.col("status") == 200)
-    return flatten_catalog(latest)
+    return catalog_columns(newest_answers(responses, "catalog", parse("body", CATALOG_SCHEMA).alias("r")))
 
 
 def catalog_payload_flat_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +229,7 @@ WITH l AS (
          max(fetched_at) AS fetched_at
   FROM responses WHERE provider = 'catalog' GROUP BY key),
 u AS (SELECT key, response_id, fetched_at, CASE WHEN json_valid(body) THEN body END AS b FROM l WHERE status = 200),
-o AS (SELECT * FROM u WHERE json_type(b) = 'OBJECT' AND json_type(b, '$.id') IN ('UBIGINT', 'BIGINT'))
+o AS (SELECT * FROM u WHERE json_type(b) = 'OBJECT' AND coalesce(json_type(b, '$.id'), 'NULL') <> 'NULL')
 SELECT TRY_CAST(key AS BIGINT) AS key, response_id, b->>'imdb_id' AS imdb_id, b->>'title' AS title,
        b->>'original_title' AS original_title, b->>'release_date' AS release_date,
        {_json_long('runtime')} AS runtime, {_json_long('budget')} AS budget, {_json_long('revenue')} AS revenue,

@@ -11,31 +11,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.payloads import (DEFAULT_RATING_SOURCES, RATINGS_SCHEMA,
                                         RATINGS_TEXT_FIELDS, is_json_object, parse)
-from marquee.functions.text import rating_column, usd_to_long
-from marquee.operators.latest import latest_per_key
+from marquee.functions.text import rating_column, usd_to_long, utc_date
+from marquee.operators.latest import newest_answers
 from marquee.operators.profile import profile_columns
 from marquee.sources.tables import Tables
 
 
+def is_usable(r: str = "r") -> F.Column:
+    """Whether a parsed ratings answer is a record: it has a Title and an imdbID."""
+    return F.col(f"{r}.Title").isNotNull() & F.col(f"{r}.imdbID").isNotNull()
+
+
 def usable_ratings(latest: DataFrame) -> DataFrame:
     """Parsed ratings answers with a non-NULL Title and imdbID: ``key, response_id, fetched_at, r``."""
     return (latest.select("key", "response_id", "fetched_at", parse("body", RATINGS_SCHEMA).alias("r"))
-            .where(F.col("r.Title").isNotNull() & F.col("r.imdbID").isNotNull()))
+            .where(is_usable()))
+
+
+def ratings_fields(*names: str) -> T.StructType:
+    """Schema of the named fields of a ratings answer, besides its Title and imdbID."""
+    return T.StructType([f for f in RATINGS_SCHEMA.fields if f.name in {"Title", "imdbID", *names}])
 
 
-def latest_usable_ratings(responses: DataFrame) -> DataFrame:
-    """Each ratings key's newest response, when it is a 200 with a usable answer."""
-    latest = latest_per_key(responses, provider="ratings").where(F.col("status") == 200)
-    return usable_ratings(latest)
+def latest_usable_ratings(responses: DataFrame, schema: T.StructType = RATINGS_SCHEMA) -> DataFrame:
+    """Each ratings key's newest response, when it is a 200 with a usable answer: its fields in ``r``."""
+    return newest_answers(responses, "ratings", parse("body", schema).alias("r")) \
+        .where(is_usable()).select("key", "response_id", "fetched_at", "r")
 
 
 def ratings_pairs(responses: DataFrame) -> DataFrame:
     """``(imdbID, Source, Value)`` of the newest usable answers; a repeated source keeps the
     greatest Value."""
-    return pairs_of(latest_usable_ratings(responses))
+    return pairs_of(latest_usable_ratings(responses, ratings_fields("Ratings")))
 
 
 def pairs_of(usable: DataFrame) -> DataFrame:
@@ -102,13 +113,14 @@ def rating_source_drift(responses: DataFrame) -> DataFrame:
     """Per UTC month and rating source: usable answers carrying the source, and their share of
     that month's usable answers, to see sources appear and vanish."""
     answers = (responses.where((F.col("provider") == "ratings") & (F.col("status") == 200))
-               .dropDuplicates(["response_id"])
-               .select("response_id", F.trunc(F.to_date("fetched_at"), "month").alias("month"),
-                       parse("body", RATINGS_SCHEMA).alias("r"))
-               .where(F.col("r.Title").isNotNull() & F.col("r.imdbID").isNotNull()))
+               .select("response_id", F.trunc(utc_date("fetched_at"), "month").alias("month"),
+                       parse("body", ratings_fields("Ratings")).alias("r"))
+               .where(is_usable())
+               .select("month", "response_id", F.array_distinct(
+                   F.transform("r.Ratings", lambda x: x["Source"])).alias("sources"))
+               .distinct())
     totals = answers.groupBy("month").agg(F.count("*").alias("_total"))
-    sources = answers.select("month", "response_id", F.explode(F.array_distinct(
-        F.transform("r.Ratings", lambda x: x["Source"]))).alias("source")).where(F.col("source").isNotNull())
+    sources = answers.select("month", F.explode("sources").alias("source")).where(F.col("source").isNotNull())
     counts = sources.groupBy("month", "source").agg(F.count("*").alias("answers"))
     return counts.join(totals, "month").select(
         "month", "source", "answers", (F.col("answers") / F.col("_total")).alias("share"))
@@ -119,9 +131,8 @@ def rating_source_drift_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_answers(responses: DataFrame) -> DataFrame:
-    """Every distinct 200 ratings response whose body is a JSON object, parsed."""
-    r = responses.where((F.col("provider") == "ratings") & (F.col("status") == 200)) \
-        .dropDuplicates(["response_id"])
+    """Every landed 200 ratings response whose body is a JSON object, parsed; copies stay."""
+    r = responses.where((F.col("provider") == "ratings") & (F.col("status") == 200))
     return r.where(is_json_object("body")).select("response_id", F.from_json("body", RATINGS_SCHEMA)
                                                   .alias("r"))
 
@@ -139,9 +150,8 @@ def column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def money_text_to_long(responses: DataFrame) -> DataFrame:
     """The BoxOffice text of every ratings answer, and the whole dollars it reads as."""
-    return ratings_answers(responses).select(
-        "response_id", F.col("r.BoxOffice").alias("BoxOffice"),
-        usd_to_long("r.BoxOffice").alias("BoxOffice_usd"))
+    texts = ratings_answers(responses).select("response_id", F.col("r.BoxOffice").alias("BoxOffice")).distinct()
+    return texts.select("response_id", "BoxOffice", usd_to_long("BoxOffice").alias("BoxOffice_usd"))
 
 
 def money_text_to_long_job(spark: SparkSession, folder: str) -> DataFrame:

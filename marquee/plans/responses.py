@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.payloads import is_json_object
 from marquee.functions.text import url_path_stem, utc_date
-from marquee.operators.latest import distinct_responses
 from marquee.session import work_dir
 from marquee.sources.sinks import save_table
 from marquee.sources.tables import Tables
@@ -43,7 +42,6 @@ def has_record(provider: Column, body: Column) -> Column:
 
 def validate_responses(responses: DataFrame) -> DataFrame:
     """One reason per distinct response: status, empty, bad_json, no_record, redirect or ok."""
-    r = distinct_responses(responses)
     p, b = F.col("provider"), F.col("body")
     reason = (F.when(F.col("status") != 200, "status")
               .when(blank(b), "empty")
@@ -51,7 +49,7 @@ def validate_responses(responses: DataFrame) -> DataFrame:
               .when(p.isin(JSON_PROVIDERS) & ~has_record(p, b), "no_record")
               .when((p == "boxoffice") & (url_path_stem("url") != F.col("key")), "redirect")
               .otherwise("ok"))
-    return r.select("response_id", "provider", "key", reason.alias("reason"))
+    return responses.select("response_id", "provider", "key", reason.alias("reason")).distinct()
 
 
 def response_validation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,10 +57,8 @@ def response_validation_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out = work_dir(spark, "response_validation")
     checked = save_table(validate_responses(t.responses), f"{out}/checked")
-    quarantine = t.responses.join(checked.where(F.col("reason") != "ok")
-                                  .select("response_id", "reason"), "response_id", "left_semi")
-    save_table(quarantine.dropDuplicates(["response_id"])
-               .join(checked.select("response_id", "reason"), "response_id"), f"{out}/quarantine")
+    bad = checked.where(F.col("reason") != "ok").select("response_id", "reason")
+    save_table(t.responses.join(bad.hint("shuffle_hash"), "response_id").distinct(), f"{out}/quarantine")
     return checked
 
 
@@ -71,7 +67,8 @@ def duplicate_responses(responses: DataFrame) -> DataFrame:
     agg = responses.groupBy("provider", "key").agg(
         F.count("*").alias("n_rows"),
         F.countDistinct("response_id").alias("n_responses"),
-        (F.countDistinct("body") + F.max(F.col("body").isNull().cast("long"))).alias("n_bodies"),
+        # Digests stand for the bodies, which so stay out of the shuffle.
+        (F.countDistinct(F.sha2("body", 256)) + F.max(F.col("body").isNull().cast("long"))).alias("n_bodies"),
     )
     return agg.where(F.col("n_rows") > 1)
 

@@ -396,7 +396,7 @@ def until_complete(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAU
     state = new_state(spark, folder, "search_until_complete")
     # The landed responses do not change between runs: pick each key's newest answer once.
     ensure_checkpoint_dir(spark)
-    answers = latest_per_key(Tables(spark, folder).responses, provider="search").checkpoint()
+    answers = latest_per_key(Tables(spark, folder).responses, ("status", "url", "body"), provider="search").checkpoint()
     n = 1
     while SearchRun(spark, folder, state, f"run-{n:05d}", limit, run_ts,
                     answers=answers).execute() > 0:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.payloads import SEARCH_SCHEMA, parse
 from marquee.functions.text import trim_space
-from marquee.operators.latest import latest_per_key
+from marquee.operators.latest import newest_answers
 from marquee.sources.tables import Tables
 
 NOT_FOUND = "not found"
@@ -36,18 +36,22 @@ def hit_rows(rec: Column) -> Column:
 
 def search_hits(answers: DataFrame) -> DataFrame:
     """Rows of answers ``(key, response_id, url, fetched_at, body)``: one per hit or not-found."""
-    parsed = answers.select("*", parse("body", SEARCH_SCHEMA).alias("_rec"))
-    usable = parsed.where(F.col("_rec.resultCount").isNotNull())
-    return usable.select("key", "response_id", "url", "fetched_at", F.inline(hit_rows(F.col("_rec"))))
+    return hits_of(answers.select("key", "response_id", "url", "fetched_at", parse("body", SEARCH_SCHEMA).alias("r")))
+
+
+def hits_of(parsed: DataFrame) -> DataFrame:
+    """``search_hits`` of answers already parsed into ``r``."""
+    usable = parsed.where(F.col("r.resultCount").isNotNull())
+    return usable.select("key", "response_id", "url", "fetched_at", F.inline(hit_rows(F.col("r"))))
 
 
 def latest_search_answers(responses: DataFrame) -> DataFrame:
-    """Each search key's newest response when it is a 200."""
-    return latest_per_key(responses, provider="search").where(F.col("status") == 200)
+    """Each search key's newest response when it is a 200, parsed into ``r``."""
+    return newest_answers(responses, "search", parse("body", SEARCH_SCHEMA).alias("r"))
 
 
 def search_hits_flat(responses: DataFrame) -> DataFrame:
-    hits = search_hits(latest_search_answers(responses))
+    hits = hits_of(latest_search_answers(responses))
     return hits.select(F.col("key").alias("tconst"), "hit", "trackName", "trackId", "artistName",
                        "trackPrice", "releaseDate", F.col("url").alias("search"), "fetched_at")
 

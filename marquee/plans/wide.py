@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.payloads import RATINGS_TEXT_FIELDS, SEARCH_SCHEMA, parse
-from marquee.functions.text import dump_null, usd_to_long
+from marquee.functions.payloads import RATINGS_TEXT_FIELDS
+from marquee.functions.text import decimal_text, dump_null, usd_to_long
 from marquee.operators.latest import latest_per_key
 from marquee.operators.sketch import heavy_hitters
 from marquee.plans.boxoffice import box_office_page_parse, original_releases
 from marquee.plans.catalog import catalog_payload_flat, title_catalog_candidates
-from marquee.plans.ratings import latest_usable_ratings, pairs_of
-from marquee.plans.search import search_hits_flat, strong_match_flags
+from marquee.plans.ratings import latest_usable_ratings, pairs_of, ratings_fields
+from marquee.plans.search import latest_search_answers, search_hits_flat, strong_match_flags
 from marquee.sources.tables import Tables
 
 COVERED_PROVIDERS = ["ratings", "search", "boxoffice"]
@@ -30,9 +30,9 @@ def title_enrichment_wide(t: Tables) -> DataFrame:
     """One row per movie with its rating, box office, store match and catalogue match counts."""
     movies = t.title_basics.where(F.col("titleType") == "movie") \
         .select("tconst", dump_null("primaryTitle").alias("primaryTitle"))
-    usable = latest_usable_ratings(t.responses)
+    usable = latest_usable_ratings(t.responses, ratings_fields("imdbRating", "BoxOffice", "Ratings"))
     ratings = usable.select(
-        F.col("key").alias("tconst"), F.col("r.imdbRating").try_cast("double").alias("imdb_rating"),
+        F.col("key").alias("tconst"), decimal_text("r.imdbRating").alias("imdb_rating"),
         usd_to_long("r.BoxOffice").alias("box_office_usd"))
     sources = pairs_of(usable).groupBy(F.col("imdbID").alias("tconst")) \
         .agg(F.count("*").alias("rating_sources"))
@@ -127,11 +127,9 @@ def flattened_payloads(responses: DataFrame) -> list[DataFrame]:
     ratings = latest_usable_ratings(responses).select(
         F.lit("ratings").alias("provider"), "key", "response_id",
         *[F.col(f"r.{f}").alias(f) for f in RATINGS_TEXT_FIELDS], F.col("r.Ratings").alias("Ratings"))
-    latest = latest_per_key(responses, provider="search").where(F.col("status") == 200)
-    search = latest.select("key", "response_id", parse("body", SEARCH_SCHEMA).alias("s")) \
-        .where(F.col("s.resultCount").isNotNull()) \
+    search = latest_search_answers(responses).where(F.col("r.resultCount").isNotNull()) \
         .select(F.lit("search").alias("provider"), "key", "response_id",
-                F.col("s.resultCount").alias("resultCount"), F.col("s.results").alias("results"))
+                F.col("r.resultCount").alias("resultCount"), F.col("r.results").alias("results"))
     catalog = catalog_payload_flat(responses).select(
         F.lit("catalog").alias("provider"), F.col("key").cast("string").alias("key"),
         *[c for c in catalog_payload_flat(responses).columns if c not in ("key", "captured")])

@@ -10,8 +10,10 @@ Two kinds of sink:
   file sink, whose commit log makes every micro-batch land exactly once.
 - Hourly counts save a few fields of every response the same way and count on
   read, so rows may land in any order and however late.
-- Outputs where a newer row replaces an older one (ratings per key, box-office
-  rows per movie) run a streaming aggregation in update mode:
+- Box-office pages are too large for streaming state: each micro-batch appends
+  the parsed rows of its pages, and the newest page's rows are picked on read.
+- Ratings, where a newer row replaces a key's older one, run a streaming
+  aggregation in update mode:
   the state store holds the current row of every key, and each micro-batch
   appends the keys it changed to a change log, tagged with its batch id. The
   current table is the change log reduced to the newest row per key; that read
@@ -146,16 +148,13 @@ def streaming_provider_status_windows(spark: SparkSession, stream: DataFrame, ou
 
 
 # Box-office pages -------------------------------------------------------------------------
-def page_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: each box-office key's newest 200 page."""
-    p = stream.where((F.col("provider") == "boxoffice") & (F.col("status") == 200))
-    return p.groupBy("key").agg(F.max(F.struct("fetched_at", "response_id", "url", "body")).alias("p"))
-
-
-def _parse_changed_pages(path: str):
+def _parse_landed_pages(path: str):
+    """Append the rows of each key's newest 200 page of a batch, with the page they come from."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.select("key", "p.*").withColumn("redirected", boxoffice.redirected())
-        rows = boxoffice.page_parse(pages, boxoffice.parsed_rows(pages), hour_of("fetched_at"))
+        landed = batch.where(F.col("status") == 200)
+        pages = boxoffice.latest_page_index(landed)
+        rows = boxoffice.page_parse(pages, boxoffice.parsed_rows(boxoffice.latest_pages(landed)),
+                                    hour_of("fetched_at"))
         version = pages.select(F.col("key").alias("tconst"), F.struct("fetched_at", "response_id")
                                .alias("page"))
         rows.join(version, "tconst").withColumn("batch_id", F.lit(batch_id)) \
@@ -172,8 +171,8 @@ def current_box_office(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def streaming_box_office_pages(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    q = (page_updates(stream).writeStream.outputMode("update")
-         .foreachBatch(_parse_changed_pages(f"{out}/changes"))
+    # No page is kept in streaming state: the newest one is picked when the rows are read.
+    q = (stream.writeStream.foreachBatch(_parse_landed_pages(f"{out}/changes"))
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
     return current_box_office(spark, f"{out}/changes")

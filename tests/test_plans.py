@@ -3,7 +3,7 @@
 import re
 
 from marquee.operators.latest import latest_per_key
-from marquee.plans import catalog, pending, responses, titles
+from marquee.plans import boxoffice, catalog, pending, ratings, responses, search, titles
 from marquee.sources.tables import Tables
 
 
@@ -46,11 +46,23 @@ def test_newest_response_combines_map_side(spark, sf001):
     assert "Partial" in p or "partial_max" in p
 
 
+def test_bodies_are_neither_sorted_nor_aggregated(spark, sf001):
+    r = Tables(spark, sf001).responses
+    plans = [ratings.ratings_pairs(r), search.search_hits_flat(r), catalog.catalog_payload_flat(r),
+             responses.validate_responses(r), responses.duplicate_responses(r), ratings.column_profile(r),
+             ratings.money_text_to_long(r), ratings.rating_source_drift(r)]
+    for df in plans:
+        moved = [line for line in plan_of(df).splitlines() if re.search(r"Exchange|Sort |SortAggregate|keys=", line)]
+        assert moved and not any(re.search(r"\bbody#\d+(?!.*sha2)", line) for line in moved)
+    pages = plan_of(boxoffice.latest_pages(r))
+    assert "ShuffledHashJoin" in pages
+    assert not any("body#" in line for line in pages.splitlines() if "Sort" in line)
+
+
 def test_provider_partitioned_landing_prunes_and_agrees(spark, sf001, scratch):
     import os
     import shutil
 
-    from marquee.plans import ratings
     from tests.oracle import compare
     for f in os.listdir(sf001):
         if f.endswith(".parquet") and f != "responses.parquet":
