@@ -40,6 +40,12 @@ def strict_long(c: str | Column) -> Column:
     return F.when(c.rlike(INTEGRAL_TEXT), c.try_cast("long"))
 
 
+def digits_to_long(c: str | Column) -> Column:
+    """Text to a 64-bit integer only when it is ASCII digits and fits; else NULL."""
+    c = col(c)
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
+
+
 def decimal_text(c: str | Column) -> Column:
     """Text to a double only when it is a plain decimal number; ``NaN`` and ``7.5d`` give NULL."""
     c = col(c)

@@ -18,6 +18,8 @@ from marquee.functions.payloads import (DEFAULT_RATING_SOURCES, RATINGS_SCHEMA,
 from marquee.functions.text import rating_column, usd_to_long, utc_date
 from marquee.operators.latest import newest_answers
 from marquee.operators.profile import profile_columns
+from marquee.session import work_dir
+from marquee.sources.sinks import save_table
 from marquee.sources.tables import Tables
 
 
@@ -79,9 +81,10 @@ def drop_columns_like(df: DataFrame, fragment: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if fragment in c])
 
 
-def replace_rating_columns(titles: DataFrame, wide: DataFrame) -> DataFrame:
-    """Swap a table's old ``Rating_`` columns for new ones; unrated titles keep NULLs."""
-    return drop_columns_like(titles, "Rating_").join(wide, "imdbID", "left")
+def replace_rating_columns(titles: DataFrame, ratings: str, sources: list[str] | None = None) -> DataFrame:
+    """Swap a table's old ``Rating_`` columns for those of its ``ratings`` array; unrated titles get NULLs."""
+    new = [rating_of(F.col(ratings), s).alias(rating_column(s)) for s in sources or DEFAULT_RATING_SOURCES]
+    return drop_columns_like(titles, "Rating_").select("*", *new).drop(ratings)
 
 
 def rating_of(ratings: F.Column, source: str) -> F.Column:
@@ -105,6 +108,37 @@ def ratings_wide_read(saved_state: DataFrame, sources: list[str] | None = None)
         F.timestamp_millis("w.captured_ms").alias("captured"))
 
 
+def refreshed_ratings(saved_state: DataFrame, responses: DataFrame, sources: list[str] | None = None) -> DataFrame:
+    """The ratings table over saved and landed answers: each title's newest usable answer, alone.
+
+    At equal times a landed answer beats a saved one, then the greatest response
+    id or record text decides.
+    """
+    r = parse("text", ratings_fields("Year", "BoxOffice", "Ratings")).alias("r")
+    saved = (saved_state.where(F.col("provider") == "ratings")
+             .select(F.timestamp_millis("captured_ms").alias("captured"), F.lit(0).alias("rank"),
+                     F.lit(None).cast("long").alias("response_id"), F.col("record").alias("text"))
+             .select("captured", "rank", "response_id", "text", r))
+    landed = (responses.where((F.col("provider") == "ratings") & (F.col("status") == 200))
+              .select(F.col("fetched_at").alias("captured"), F.lit(1).alias("rank"), "response_id",
+                      F.col("body").alias("text"))
+              # The id decides between landed answers, so their text needn't be carried.
+              .select("captured", "rank", "response_id", F.lit(None).cast("string").alias("text"), r))
+    best = saved.unionByName(landed).where(is_usable()).groupBy(F.col("r.imdbID").alias("imdbID")).agg(
+        F.max(F.struct("captured", "rank", "response_id", "text", "r")).alias("w"))
+    titles = best.select("imdbID", F.col("w.r.Title").alias("Title"), F.col("w.r.Year").alias("Year"),
+                         usd_to_long("w.r.BoxOffice").alias("BoxOffice"), F.col("w.r.Ratings").alias("ratings"),
+                         F.col("w.captured").alias("captured"))
+    table = replace_rating_columns(titles, "ratings", sources)
+    return table.select(*[c for c in table.columns if c != "captured"], "captured")
+
+
+def ratings_table_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the ratings table after a refresh as a new table, beside the state it was read from."""
+    t = Tables(spark, folder)
+    return save_table(refreshed_ratings(t.saved_state, t.responses), work_dir(spark, "ratings_table") + "/ratings")
+
+
 def ratings_wide_read_job(spark: SparkSession, folder: str) -> DataFrame:
     return ratings_wide_read(Tables(spark, folder).saved_state)
 
@@ -200,16 +234,16 @@ SELECT response_id, BoxOffice,
 FROM m
 """
 
-RATINGS_WIDE_READ_SQL = """
-WITH s AS (SELECT DISTINCT provider, key, captured_ms, record FROM saved_state WHERE provider = 'ratings'),
-v AS (SELECT captured_ms, record, CASE WHEN json_valid(record) THEN record END AS j FROM s),
+_RATINGS_TABLE_SQL = """
+WITH s AS ({candidates}),
+v AS (SELECT captured_us, rnk, rid, record, CASE WHEN json_valid(record) THEN record END AS j FROM s),
 r AS (SELECT * FROM v WHERE json_type(j) = 'OBJECT'
         AND coalesce(json_type(j, '$.Title'), 'NULL') <> 'NULL' AND coalesce(json_type(j, '$.imdbID'), 'NULL') <> 'NULL'),
-w AS (SELECT j->>'imdbID' AS imdbID, arg_max_null(j, (coalesce(captured_ms, -9223372036854775808), record)) AS j,
-             arg_max_null(captured_ms, (coalesce(captured_ms, -9223372036854775808), record)) AS captured_ms
+w AS (SELECT j->>'imdbID' AS imdbID, arg_max_null(j, (coalesce(captured_us, -9223372036854775808), rnk, rid, record)) AS j,
+             arg_max_null(captured_us, (coalesce(captured_us, -9223372036854775808), rnk, rid, record)) AS captured_us
       FROM r GROUP BY 1),
 x AS (SELECT *, CASE WHEN json_type(j, '$.Ratings') = 'ARRAY'
-                     THEN from_json(j->'Ratings', '[{"Source":"VARCHAR","Value":"VARCHAR"}]') END AS ratings FROM w)
+                     THEN from_json(j->'Ratings', '[{{"Source":"VARCHAR","Value":"VARCHAR"}}]') END AS ratings FROM w)
 SELECT imdbID, j->>'Title' AS Title, j->>'Year' AS Year,
   CASE WHEN regexp_full_match(regexp_replace(j->>'BoxOffice', '[$,\\-]', '', 'g'), '[0-9]+')
        THEN TRY_CAST(regexp_replace(j->>'BoxOffice', '[$,\\-]', '', 'g') AS BIGINT) END AS BoxOffice,
@@ -217,10 +251,18 @@ SELECT imdbID, j->>'Title' AS Title, j->>'Year' AS Year,
   list_max([e.Value FOR e IN ratings IF e.Source = 'Audience Meter']) AS Rating_AudienceMeter,
   list_max([e.Value FOR e IN ratings IF e.Source = 'Review Index']) AS Rating_ReviewIndex,
   list_max([e.Value FOR e IN ratings IF e.Source = 'Film Ledger']) AS Rating_FilmLedger,
-  make_timestamp(captured_ms * 1000) AS captured
+  make_timestamp(captured_us) AS captured
 FROM x
 """
 
+_SAVED_RATINGS_SQL = """SELECT DISTINCT captured_ms * 1000 AS captured_us, 0 AS rnk, 0 AS rid, record
+FROM saved_state WHERE provider = 'ratings'"""
+
+RATINGS_WIDE_READ_SQL = _RATINGS_TABLE_SQL.format(candidates=_SAVED_RATINGS_SQL)
+
+RATINGS_TABLE_REFRESH_SQL = _RATINGS_TABLE_SQL.format(candidates=f"""{_SAVED_RATINGS_SQL} UNION ALL
+SELECT epoch_us(fetched_at), 1, response_id, body FROM responses WHERE provider = 'ratings' AND status = 200""")
+
 
 def _column_profile_sql() -> str:
     parts = []

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "title_basics", "title_akas", "title_episode", "name_basics", "wanted", "catalog_exports",
-    "responses", "saved_state", "dump_index", "recipe_lines",
+    "responses", "saved_state", "title_principals", "dump_index", "recipe_lines",
 ]
 
 
