@@ -117,22 +117,3 @@ def parse(body: str | Column, schema: T.StructType) -> Column:
 
     # The parsed text is bound to a lambda's variable, so it is parsed once for all fields.
     return F.when(is_json_object(b), F.get(F.transform(F.array(F.from_json(b, raw)), typed), F.lit(0)))
-
-
-def flatten_struct(struct_col: str, schema: T.StructType, sep: str = "_") -> list[Column]:
-    """Leaf columns of a parsed struct, nested names joined with ``sep``; arrays stay whole."""
-    out: list[Column] = []
-
-    def walk(prefix: list[str], st: T.StructType):
-        for f in st.fields:
-            path = prefix + [f.name]
-            if isinstance(f.dataType, T.StructType):
-                walk(path, f.dataType)
-            else:
-                ref = F.col(struct_col)
-                for p in path:
-                    ref = ref.getField(p)
-                out.append(ref.alias(sep.join(path)))
-
-    walk([], schema)
-    return out

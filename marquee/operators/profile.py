@@ -16,6 +16,8 @@ Rules, first match wins, and one matching value classifies the whole column:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,20 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return flags.select(F.inline(F.array(*pairs)))
 
 
-def columns_of_type(profile: DataFrame, kind: str) -> list[str]:
-    """Names of the columns profiled as ``kind`` (a handful of names, read on the driver)."""
-    return [r["column"] for r in profile.where(F.col("type") == kind).collect()]
+def heavy_hitters(items: DataFrame, column: str, support: float = 0.01,
+                  error: float = 0.0025) -> DataFrame:
+    """Items whose share of all non-NULL values is at least ``support``, with estimated counts.
+
+    Every item with count >= ``support * N`` is returned and none with count
+    < ``(support - 2 * error) * N``; estimates are at most ``error * N`` off.
+    One pass: each partition sends a sketch of fixed size, whatever its rows hold.
+    Returns ``(item, estimate, n)``.
+    """
+    k = math.ceil(1 / (support - error))
+    # The sketch errs by 3.5 / m of the rows; m, its table, is a third larger than what it tracks.
+    tracked = max(k, math.ceil(0.75 * 3.5 / error))
+    value = F.col(column).cast("string").alias("v")
+    top = items.select(value).where(F.col("v").isNotNull()).agg(
+        F.expr(f"approx_top_k(v, {k}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return (top.select("n", F.inline("top").alias("item", "estimate"))
+            .where(F.col("estimate") >= (support - error) * F.col("n")).select("item", "estimate", "n"))

@@ -12,14 +12,20 @@ distinct ``(original_title, id)`` pairs against distinct title names.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.payloads import CATALOG_SCHEMA, EXPORT_SCHEMA, parse
-from marquee.functions.text import DUMP_NULL, export_date
+from marquee.functions.text import DUMP_NULL, export_date, snapshot_name
 from marquee.operators.latest import newest_answers
+from marquee.sources.files import export_lines_of_files
 from marquee.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def export_lines(catalog_exports: DataFrame) -> DataFrame:
     """Lines that parse as JSON objects with an integer id, with their export's date."""
@@ -133,6 +139,41 @@ def catalog_export_diff_job(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_export_diff(Tables(spark, folder).catalog_exports)
 
 
+def popularity_history(catalog_exports: DataFrame) -> DataFrame:
+    """Per catalogue id: the dates that list it, its last title, and how its popularity moved.
+
+    Lines are first reduced to one row per id and export date, so repeated lines
+    and several files of one date count once.
+    """
+    newest = catalog_exports.agg(F.max(export_date("export_file")).alias("day")).first().day
+    days = (export_lines(catalog_exports).where(F.col("export_day").isNotNull()).groupBy("id", "export_day")
+            .agg(F.max("original_title").alias("title"), F.max("popularity").alias("popularity")))
+    ids = days.groupBy("id").agg(
+        F.max(F.struct("export_day", "title", "popularity")).alias("last"),
+        F.min(F.struct("export_day", "popularity")).alias("first"), F.count("*").alias("exports"))
+    return ids.select(
+        "id", F.col("last.title").alias("original_title"), F.col("first.export_day").alias("first_export"),
+        F.col("last.export_day").alias("last_export"), "exports", F.col("first.popularity").alias("first_popularity"),
+        F.col("last.popularity").alias("last_popularity"),
+        (F.col("last.popularity") - F.col("first.popularity")).alias("change"),
+        (F.col("last.export_day") == F.lit(newest)).alias("listed"))
+
+
+def expected_export(catalog_exports: DataFrame, day: dt.date) -> DataFrame:
+    """The name of the export that a run on ``day`` expects, dated the day before, and whether it is there."""
+    name = snapshot_name(F.lit(day))
+    return catalog_exports.agg(name.alias("export_file"), F.coalesce(
+        F.bool_or(F.col("export_file") == name), F.lit(False)).alias("present"))
+
+
+def popularity_history_of_files(spark: SparkSession, files: str, day: dt.date | None = None) -> DataFrame:
+    """``popularity_history`` of a folder of export files; logs whether the export due on ``day`` (today) is there."""
+    exports = export_lines_of_files(spark, files)
+    due = expected_export(exports, day or dt.datetime.now(dt.timezone.utc).date()).first()
+    log.info("Catalogue export %s is %s", due.export_file, "present" if due.present else "missing")
+    return popularity_history(exports)
+
+
 CATALOG_COLUMNS = ["key", "response_id", "imdb_id", "title", "original_title", "release_date",
                    "runtime", "budget", "revenue", "vote_average", "vote_count", "popularity",
                    "belongs_to_collection_id", "belongs_to_collection_name", "genres", "captured"]

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import DUMP_NULL, INTEGRAL_TEXT, dump_null, is_missing, strict_long
-from marquee.sources.tables import Tables
+from marquee.sources.dumps import scan_dump
+from marquee.sources.tables import Tables, table_path
 
 DUMPS = ["title_basics", "title_akas", "title_episode", "name_basics"]
 
@@ -33,7 +34,7 @@ def typed_title_dump(title_basics: DataFrame) -> DataFrame:
 
 def dump_typed_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """The title dump with markers as NULL and its flag, year and runtime columns as integers."""
-    return typed_title_dump(Tables(spark, folder).title_basics)
+    return typed_title_dump(scan_dump(spark, table_path(folder, "title_basics")))
 
 
 def stacked(df: DataFrame, dump: str) -> DataFrame:

@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.text import DUMP_NULL, is_missing
+from marquee.functions.text import DUMP_NULL, dump_null, is_missing, strict_long
 from marquee.operators.graph import connected_components, hop_closure
 from marquee.operators.matching import contains_any
 from marquee.plans.titles import known_for_entries
 from marquee.session import work_dir
-from marquee.sources.dumps import scan_tsv_subset, write_tsv_subset
+from marquee.sources.dumps import scan_dump, scan_tsv_subset, write_tsv_subset
+from marquee.sources.files import scan_seed_list
+from marquee.sources.sinks import save_table
 from marquee.sources.tables import Tables
 
 PEOPLE_COLUMNS = ["nconst", "primaryName", "birthYear", "deathYear", "primaryProfession",
@@ -66,6 +68,33 @@ def subset_people_exact_job(spark: SparkSession, folder: str) -> DataFrame:
     return select_people(t.name_basics, t.wanted, exact=True).select(*PEOPLE_COLUMNS)
 
 
+def study_subset(people: DataFrame, title_basics: DataFrame) -> DataFrame:
+    """The chosen people joined to their known-for titles, with numbers for years and runtimes."""
+    entries = known_for_entries(people).distinct()
+    persons = people.select("nconst", dump_null("primaryName").alias("primaryName"),
+                            strict_long("birthYear").alias("birthYear"),
+                            dump_null("primaryProfession").alias("primaryProfession"))
+    titles = title_basics.select(
+        "tconst", *[dump_null(c).alias(c) for c in ("titleType", "primaryTitle", "originalTitle")],
+        *[strict_long(c).alias(c) for c in ("startYear", "runtimeMinutes")], dump_null("genres").alias("genres"))
+    return entries.join(persons, "nconst").join(titles, "tconst").select(
+        "nconst", "primaryName", "birthYear", "primaryProfession", "tconst", "titleType", "primaryTitle",
+        "originalTitle", "startYear", "runtimeMinutes", "genres")
+
+
+def build_study_subset(spark: SparkSession, people_dump: str, titles_dump: str, seed_list: str,
+                       names: DataFrame) -> DataFrame:
+    """Build the study subset from downloaded files: two gzipped dumps and a JSON list of titles.
+
+    ``names`` holds further wanted people as ``(wanted_kind, wanted_value)``. The
+    chosen people are saved first, for later runs; the subset is made from them.
+    """
+    wanted = scan_seed_list(spark, seed_list).unionByName(names.select("wanted_kind", "wanted_value"))
+    out = work_dir(spark, "study_subset")
+    people = save_table(select_people(scan_dump(spark, people_dump), wanted), f"{out}/people")
+    return save_table(study_subset(people, scan_dump(spark, titles_dump)), f"{out}/subset")
+
+
 # The key column each title dump is cut on.
 CUT_KEYS = {"title_basics": "tconst", "title_akas": "titleId", "title_episode": "parentTconst"}
 

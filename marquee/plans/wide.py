@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from marquee.functions.payloads import RATINGS_TEXT_FIELDS
 from marquee.functions.text import decimal_text, dump_null, usd_to_long
 from marquee.operators.latest import latest_per_key
-from marquee.operators.sketch import heavy_hitters
+from marquee.operators.profile import heavy_hitters
 from marquee.plans.boxoffice import box_office_page_parse, original_releases
 from marquee.plans.catalog import catalog_payload_flat, title_catalog_candidates
 from marquee.plans.ratings import latest_usable_ratings, pairs_of, ratings_fields

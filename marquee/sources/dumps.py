@@ -3,7 +3,7 @@
 The published dumps are gzipped tab-separated text with a header line, where
 ``\\N`` marks a missing value. They are read with quoting off: a title such as
 ``"Open Quote`` would otherwise swallow the fields after it. A gzip file is a
-single task, so large dumps are converted to Parquet once (``convert_dump``)
+single task, so what several jobs need of a large dump is saved as Parquet once
 and read from there.
 
 Subsets cut from the dumps are saved as tab-separated text with a header, a
@@ -50,12 +50,6 @@ def scan_dump(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.csv(path)
 
 
-def convert_dump(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Convert a gzipped dump to Parquet once, keeping the text as published."""
-    scan_dump(spark, path, null_marker=False).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
-
-
 def missing_to_null(df: DataFrame) -> DataFrame:
     """Turn the ``\\N`` marker into NULL in every text column."""
     return df.select([

@@ -38,7 +38,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 def export_lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     """Catalogue export files as ``(export_file, line_no, line)``, the landing table's shape."""
     lines = spark.read.text(path).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("export_file"),
+        F.col("_metadata.file_name").alias("export_file"),
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
     return lines
 

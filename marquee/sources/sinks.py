@@ -16,11 +16,6 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the Parquet table at ``path`` (created on first use)."""
-    df.write.mode("append").parquet(path)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or an empty table of ``schema`` when none was written yet."""
     jvm = spark.sparkContext._jvm

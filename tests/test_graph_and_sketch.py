@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 
 from marquee.operators.graph import connected_components
-from marquee.operators.sketch import heavy_hitters
+from marquee.operators.profile import heavy_hitters
 from marquee.plans.subset import credit_graph_components, seed_hop_closure, select_people
 from marquee.sources.tables import Tables
 
