@@ -3,8 +3,7 @@
 The package turns film-catalogue landing data (bulk title and person dumps,
 catalogue id exports, landed API and web responses, saved enrichment state)
 into analysis-ready tables. Every job is a DataFrame plan; Python runs inside
-tasks only in ``operators.html`` (the box-office page reader) and
-``operators.sketch`` (heavy-hitter summaries), both over Arrow batches.
+tasks only in ``operators.html`` (the box-office page reader), over Arrow batches.
 
 Layout:
 

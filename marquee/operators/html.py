@@ -179,8 +179,8 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, rid, body in zip(batch["key"], batch["response_id"], batch["body"]):
             try:
                 rows = page_rows(body if isinstance(body, str) else "")
-            except Exception:  # an unreadable page yields only its flags
-                rows = [("flags", None, None, 0, "details_found", "false")]
+            except Exception as e:  # an unreadable page yields one row that says why
+                rows = [("error", None, None, 0, type(e).__name__, str(e))]
             out.extend((key, rid) + r for r in rows)
         frame = pd.DataFrame(out, columns=cols)
         for c in ("table_no", "row_no", "pos"):

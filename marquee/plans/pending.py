@@ -173,13 +173,17 @@ def request_urls_job(spark: SparkSession, folder: str) -> DataFrame:
     return request_urls(planner.budget(), planner.tables.title_basics)
 
 
-def run_report(outcomes: DataFrame, spark: SparkSession) -> DataFrame:
-    """Attempts and outcomes per provider; the ratings run stops at its first error."""
+def up_to_first_error(outcomes: DataFrame) -> DataFrame:
+    """The keys a run tries: a ratings run stops at its first error, other runs go on."""
     first_error = F.min(F.when(F.col("outcome") == "error", F.col("seq"))).over(
         Window.partitionBy("provider"))
-    attempted = outcomes.withColumn("_halt", first_error).where(
-        (F.col("provider") != "ratings") | F.col("_halt").isNull() | (F.col("seq") <= F.col("_halt")))
-    counts = attempted.groupBy("provider").agg(
+    return outcomes.withColumn("_halt", first_error).where(
+        (F.col("provider") != "ratings") | F.col("_halt").isNull() | (F.col("seq") <= F.col("_halt"))).drop("_halt")
+
+
+def run_report(outcomes: DataFrame, spark: SparkSession) -> DataFrame:
+    """Attempts and outcomes per provider; the ratings run stops at its first error."""
+    counts = up_to_first_error(outcomes).groupBy("provider").agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("outcome") == "ok").alias("ok"),
         F.count_if(F.col("outcome") == "error").alias("errors"),

@@ -35,7 +35,7 @@ from marquee.functions.text import hour_of, usd_to_long
 from marquee.operators.latest import latest_per_key
 from marquee.plans import boxoffice
 from marquee.plans.catalog import CATALOG_COLUMNS, flatten_catalog
-from marquee.plans.pending import DEFAULT_LIMITS, Planner
+from marquee.plans.pending import DEFAULT_LIMITS, Planner, up_to_first_error
 from marquee.plans.ratings import usable_ratings
 from marquee.plans.search import search_hits
 from marquee.session import ensure_checkpoint_dir, work_dir
@@ -180,6 +180,10 @@ class Run:
         return self.latest(payload=("status",)).select("provider", "key", "seq",
                                                        outcome.alias("outcome"))
 
+    def attempted(self) -> DataFrame:
+        """The outcomes of the keys that the run tried."""
+        return self.outcomes()
+
     # Provider specifics ---------------------------------------------------------------------
     def rows(self) -> DataFrame:
         """The run's output rows, with ``batch``."""
@@ -211,6 +215,8 @@ class Run:
                                     empty=sizes.get(batch, 0) == 0)
             written += sizes.get(batch, 0)
             saved += 1
+        if len(done) + saved >= len(batches):
+            self.state.save_outcomes(self.attempted(), self.provider, self.run_id)
         return written
 
     def appended(self) -> DataFrame:
@@ -228,6 +234,10 @@ class RatingsRun(Run):
         # A ratings run saves once, at its end.
         self.batch_size = max(self.limit, 1)
 
+    def attempted(self) -> DataFrame:
+        """Keys up to the first failure, at which the run stops."""
+        return up_to_first_error(self.outcomes())
+
     def cut(self) -> DataFrame:
         return halt_cut(self.latest(payload=("status", "url", "body")))
 
@@ -302,7 +312,10 @@ class BoxOfficeRun(Run):
         latest = self.latest().where(F.col("status") == 200)
         pages = latest.select("key", "response_id", "url", "body", "fetched_at",
                               boxoffice.redirected().alias("redirected"))
-        parsed = boxoffice.page_parse(pages, boxoffice.parsed_rows(pages),
+        found = boxoffice.parsed_rows(pages)
+        # Pages that can't be read save nothing, so their keys stay pending.
+        unread = found.where(F.col("kind") == "error").select("key")
+        parsed = boxoffice.page_parse(pages.join(unread, "key", "left_anti"), found,
                                       hour_of(F.lit(self.run_ts)), money_as_text=True)
         return parsed.join(self.keys().select(F.col("key").alias("tconst"), "batch"), "tconst")
 

@@ -33,6 +33,13 @@ RUN_STATE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [
     T.StructField("batch", T.IntegerType()),
 ])
 
+OUTCOMES_SCHEMA = T.StructType([
+    T.StructField("provider", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("keys", T.LongType()),
+])
+
 BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("provider", T.StringType()),
     T.StructField("run_id", T.StringType()),
@@ -66,6 +73,10 @@ class StateStore:
     def log_path(self) -> str:
         return f"{self.folder}/batches"
 
+    @property
+    def outcomes_path(self) -> str:
+        return f"{self.folder}/outcomes"
+
     def appended(self) -> DataFrame:
         """Rows appended by runs, with their run id and batch."""
         return read_or_empty(self.spark, self.rows_path, RUN_STATE_SCHEMA)
@@ -92,6 +103,18 @@ class StateStore:
         found = logged.select("batch").unionByName(written.select("batch")).distinct().collect()
         return {r.batch for r in found}
 
+    def save_outcomes(self, outcomes: DataFrame, provider: str, run_id: str) -> None:
+        """Save how many keys of a run ended in each ``outcome``; a restarted run counts once."""
+        mine = (F.col("provider") == provider) & (F.col("run_id") == run_id)
+        if self.outcomes().where(mine).isEmpty():
+            counts = outcomes.groupBy("outcome").agg(F.count("*").alias("keys"))
+            counts.select(F.lit(provider).alias("provider"), F.lit(run_id).alias("run_id"), "outcome", "keys") \
+                .coalesce(1).write.mode("append").parquet(self.outcomes_path)
+
+    def outcomes(self) -> DataFrame:
+        """Keys per run and outcome: ``ok``, ``error`` (not a 200) or ``missing`` (nothing landed)."""
+        return read_or_empty(self.spark, self.outcomes_path, OUTCOMES_SCHEMA)
+
     def append_batch(self, rows: DataFrame, provider: str, run_id: str, batch: int,
                      empty: bool = False) -> None:
         """Append one batch of state rows as one file; an empty batch is only logged.

@@ -142,3 +142,15 @@ def test_until_complete_matches_simulated_runs(spark, sf001):
         n = got.get(r.tconst, (r.run, 0))[1]
         got[r.tconst] = (r.run, n + 1)
     assert got == want
+
+
+def test_runs_save_their_outcome_counts_once(spark, sf001):
+    from marquee.plans.pending import run_report_job
+    want = {r.provider: (r.ok, r.errors, r.missing) for r in run_report_job(spark, sf001).collect()}
+    for provider, run in (("ratings", RatingsRun), ("search", SearchRun)):
+        state = new_state(spark, sf001, f"{provider}_counts")
+        for _ in range(2):
+            run(spark, sf001, state, "one").execute()
+        kept = state.outcomes().collect()
+        n = {r.outcome: r["keys"] for r in kept}
+        assert len(kept) == len(n) and tuple(n.get(o, 0) for o in ("ok", "error", "missing")) == want[provider]
