@@ -1,21 +1,24 @@
 """Toxicity scores by votes of the nearest labelled examples.
 
 Terms are whole words in lower case and the first four or five letters of
-longer ones, which catch inflected and compounded forms. The vocabulary holds
-the terms that labelled texts show to speak for toxicity. A text is the TF-IDF
-vector of its vocabulary terms, with document frequencies counted over all
-texts, and its neighbours are the examples of greatest cosine.
-
-The examples lie in an inverted index cut into blocks, and each block keeps the
-greatest weight of every term. The sum of these, weighted by the query, bounds
-the cosine of any example in the block, so blocks are searched from the greatest
-bound down until no bound can reach the k-th best cosine found. The result is
-exact (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes",
-2011). Examples with the same vector share an entry with their label counts.
-
-The score is the mean label of the neighbours, weighted by cosine; the rate of
-toxic examples without any vocabulary term enters it with weight ``PRIOR`` and
-alone decides texts without terms. ``evidence`` lists the nearest examples.
+longer ones, which catch inflected and compounded forms. A text is the vector of
+all its terms that any example has. A term's weight is its TF-IDF, with document
+frequencies counted over all texts, raised by how clearly the labels show that it
+speaks for toxicity; no term is left out for lack of evidence, so rare words
+count too. A text's neighbours are the examples of greatest cosine.
+
+The examples lie in an index cut into blocks, and each block keeps the greatest
+weight of every common term. The sum of these, weighted by the query, and the
+greatest share that rare terms have in the cosines bound the cosine of any
+example in the block, so a block is skipped when its bound can't reach the k-th
+best cosine found. The result is exact but for rounding to 32 bits (Ding and Suel,
+"Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). Examples with
+the same vector share an entry with their label counts.
+
+The score is the mean label of the neighbours. A neighbour of cosine c has the
+weight c / (1 - c), so an example that equals the text decides. The rate of toxic
+examples enters with weight ``PRIOR`` and alone decides texts without terms.
+``evidence`` lists the nearest examples.
 
 Defined results: null and empty texts have no terms; unlabelled rows are never
 examples; if a document has several labels the greatest counts; without any
@@ -24,11 +27,12 @@ labels, every score is 0.
 
 from __future__ import annotations
 
-import math
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +40,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import named, row_struct, unpacked
-from marquee.session import ensure_checkpoint_dir
 from marquee.sources.tables import Tables
 
 LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
-BLOCK = 64
+BLOCK = 512
+COMMON = 512  # terms with dense rows in the index
+QUERIES = 128  # texts searched at a time
+ROUNDING = 1e-5  # more than the rounding error of a cosine
 PRIOR = 3.0
 RESULT = "score double, evidence array<struct<doc_id: string, similarity: double, toxic: double>>"
 
@@ -52,178 +58,234 @@ def terms(text: str) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in STEMS if len(w) > n}
 
 
-@dataclass
 class Vocabulary:
-    """The terms that count, by number, with the first letters that any of them begins with."""
+    """Terms by number. With a word, its stems must be given too."""
+
+    def __init__(self, words: list[str]):
+        self.numbers = {t: i for i, t in enumerate(words)}
+        self.stems = [np.array([self.numbers[t[:n] + "*"] if len(t) > n and t[-1] != "*" else -1 for t in words], np.int32) for n in STEMS]
+
+    def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a text's terms, rising, and how often it has each."""
+        found, get = Counter(LETTERS.findall(text.lower())), self.numbers.get
+        ids, times = np.fromiter(map(get, found, repeat(-1)), np.int32, len(found)), np.fromiter(found.values(), np.int32, len(found))
+        new = [(i, n) for (w, n), known in zip(found.items(), (ids >= 0).tolist()) if not known
+               for k in STEMS if len(w) > k and (i := get(w[:k] + "*")) is not None]
+        held = np.concatenate([ids, *(np.where(ids >= 0, s[ids], -1) if len(s) else ids for s in self.stems), np.array([i for i, _ in new], np.int32)])
+        times = np.concatenate([times] * (1 + len(STEMS)) + [np.array([n for _, n in new], np.int32)])
+        numbers, place = np.unique(held[held >= 0], return_inverse=True)
+        return numbers, np.bincount(place, times[held >= 0], len(numbers)).astype(np.int32)
+
+
+@dataclass
+class Vectors:
+    """Sparse vectors one after another: vector ``i`` has the places from ``starts[i]`` to ``starts[i + 1]``."""
 
-    numbers: dict[str, int]
-    heads: set[str] = field(init=False)
+    starts: np.ndarray
+    numbers: np.ndarray
+    values: np.ndarray
 
-    def __post_init__(self):
-        self.heads = {t.rstrip("*")[:STEMS[0]] for t in self.numbers}
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
 
-    def counts(self, text: str) -> Counter:
-        heads, numbers, n = self.heads, self.numbers, STEMS[0]
-        found: Counter = Counter()
-        for w in [w for w in LETTERS.findall(text.lower()) if w[:n] in heads]:
-            for t in (w, *(w[:k] + "*" for k in STEMS if len(w) > k)):
-                if t in numbers:
-                    found[numbers[t]] += 1
-        return found
+    def weighted(self, scale: np.ndarray) -> Vectors:
+        """From counts of terms to weights, each vector of length 1."""
+        raw, owners = np.log(self.values, dtype=np.float32), self.owners()
+        raw += 1
+        raw *= scale.astype(np.float32, copy=False)[self.numbers]
+        raw /= np.sqrt(np.bincount(owners, raw * raw, len(self.starts) - 1)).astype(np.float32)[owners]
+        return Vectors(self.starts, self.numbers, raw)
 
 
 class BlockMaxIndex:
-    """Unit vectors in blocks of ``BLOCK``, each with the greatest weight of every term."""
-
-    def __init__(self, vectors: list[dict[int, float]], size: int, toxic: list[float], weight: list[int], ids: list[str]):
-        # Vectors with the same strongest term stand together, which keeps the bounds tight.
-        order = sorted(range(len(vectors)), key=lambda i: (max(vectors[i], key=lambda t: (vectors[i][t], t)), ids[i]))
-        self.toxic, self.weight = np.array([toxic[i] for i in order]), np.array([weight[i] for i in order])
-        self.ids = [ids[i] for i in order]
-        blocks = max(1, math.ceil(len(order) / BLOCK))
-        self.best = np.zeros((size, blocks))
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for at, i in enumerate(order):
-            for t, x in vectors[i].items():
-                postings.setdefault((t, at // BLOCK), []).append((at % BLOCK, x))
-                self.best[t, at // BLOCK] = max(self.best[t, at // BLOCK], x)
-        self.postings = {k: (np.array([a for a, _ in v]), np.array([x for _, x in v])) for k, v in postings.items()}
-
-    def nearest(self, query: dict[int, float], k: int) -> list[tuple[int, float]]:
-        """Entries by falling cosine, until they stand for ``k`` examples."""
-        numbers, weights = list(query), np.array(list(query.values()))
-        bounds = weights @ self.best[numbers]
-        found: list[tuple[float, int]] = []
-        least = 0.0
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or bounds[b] < least - 1e-12:
-                break
-            cosine = np.zeros(BLOCK)
-            for t, x in query.items():
-                if (t, b) in self.postings:
-                    at, y = self.postings[t, b]
-                    cosine[at] += x * y
-            found += [(-cosine[i], int(b) * BLOCK + int(i)) for i in np.flatnonzero((cosine > 0) & (cosine >= least - 1e-12))]
-            found.sort()
-            have = 0
-            for n, (c, i) in enumerate(found):
-                have += int(self.weight[i])
-                if have >= k:
-                    found, least = found[:n + 1], -c
-                    break
-        return [(i, -c) for c, i in found]
+    """Unit vectors in blocks of ``BLOCK``, each with the greatest weight of every common term.
+
+    The ``common`` terms that most vectors have are dense rows; each other term
+    is a list of the vectors that have it.
+    """
+
+    def __init__(self, vectors: Vectors, size: int, common: int = COMMON):
+        self.blocks = -(-(len(vectors.starts) - 1) // BLOCK)
+        owners, numbers = vectors.owners(), vectors.numbers
+        most = np.argsort(-np.bincount(numbers, minlength=size), kind="stable")[:common]
+        self.row = np.full(size, -1, np.int32)
+        self.row[most] = np.arange(len(most))
+        dense = self.row[numbers] >= 0
+        self.dense = np.zeros((self.blocks, len(most), BLOCK), np.float32)
+        for start in range(0, len(numbers), 1 << 20):  # in parts, to save memory
+            at = start + np.flatnonzero(dense[start:start + (1 << 20)])
+            self.dense[owners[at] // BLOCK, self.row[numbers[at]], owners[at] % BLOCK] = vectors.values[at]
+        self.best = self.dense.max(axis=2).T.copy()
+        order = np.flatnonzero(~dense)
+        order = order[np.argsort(numbers[order], kind="stable")]
+        self.at, self.weight = owners[order], vectors.values[order]
+        self.first = np.append(0, np.cumsum(np.bincount(numbers[order], minlength=size)))
+
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[int, float]]]:
+        """For each query, given as term numbers and weights, the ``k`` entries of greatest cosine above 0."""
+        every = np.arange(len(queries))
+        rare, asked = np.zeros((len(queries), self.blocks * BLOCK), np.float32), np.zeros((len(queries), len(self.best)), np.float32)
+        for q, (numbers, weights) in enumerate(queries):
+            dense = self.row[numbers] >= 0
+            asked[q, self.row[numbers[dense]]] = weights[dense]
+            few = numbers[~dense]
+            begin, end = self.first[few], self.first[few + 1]
+            if len(few):
+                lists = [slice(a, b) for a, b in zip(begin.tolist(), end.tolist())]
+                rare[q] = np.bincount(np.concatenate([self.at[s] for s in lists]), np.concatenate([self.weight[s] for s in lists])
+                                      * np.repeat(weights[~dense], end - begin), rare.shape[1])
+        rare = rare.reshape(len(queries), self.blocks, BLOCK)
+        bounds = rare.max(axis=2) + asked @ self.best
+        top, where = np.zeros((len(queries), k), np.float32), np.full((len(queries), k), -1)  # the best so far, by falling cosine
+        for b in np.argsort(-bounds.sum(axis=0), kind="stable"):
+            live = every[(bounds[:, b] > 0) & (bounds[:, b] >= top[:, -1] - ROUNDING)]
+            if not len(live):
+                continue
+            cosine = rare[live, b] + asked[live] @ self.dense[b]
+            for q, row, least in zip(live.tolist(), cosine, top[live, -1]):
+                better = np.flatnonzero(row > least)
+                if len(better):
+                    found, places = np.append(top[q], row[better]), np.append(where[q], b * BLOCK + better)
+                    order = np.lexsort((places, -found))[:k]
+                    top[q], where[q] = found[order], places[order]
+        return [[(i, min(1.0, c)) for i, c in zip(w, t) if c > 0] for w, t in zip(where.tolist(), top.tolist())]
 
 
 @dataclass
 class Model:
+    """The index of examples, with each entry's share of toxic labels, number of examples and first id."""
+
     vocabulary: Vocabulary
-    idf: np.ndarray
+    scale: np.ndarray
     index: BlockMaxIndex | None
+    toxic: list[float]
+    weight: list[int]
+    ids: list[str]
     prior: float
     neighbours: int
 
-    def vector(self, counts: Counter) -> dict[int, float]:
-        raw = {t: (1 + math.log(n)) * self.idf[t] for t, n in sorted(counts.items())}
-        norm = math.sqrt(sum(x * x for x in raw.values()))
-        return {t: x / norm for t, x in raw.items()} if norm else {}
+    def score(self, texts: list[str | None]) -> list[dict]:
+        out: list[dict] = []
+        for start in range(0, len(texts), QUERIES):
+            part = texts[start:start + QUERIES]
+            if not self.index:
+                out += [self.vote([]) for _ in part]
+                continue
+            counted = [self.vocabulary.counts(t or "") for t in part]
+            queries = [(n, Vectors(np.array([0, len(n)]), n, times).weighted(self.scale).values) for n, times in counted]
+            out += [self.vote(near) for near in self.index.nearest(queries, self.neighbours)]
+        return out
+
+    def vote(self, near: list[tuple[int, float]]) -> dict:
+        """The score by entries of falling cosine, until they stand for enough examples."""
+        total, toxic, have, evidence = PRIOR, PRIOR * self.prior, 0, []
+        for i, c in near:
+            if have >= self.neighbours:
+                break
+            have += self.weight[i]
+            vote = self.weight[i] * c / (1 - c + 1e-3)
+            total, toxic = total + vote, toxic + vote * self.toxic[i]
+            evidence.append({"doc_id": self.ids[i], "similarity": c, "toxic": self.toxic[i]})
+        return {"score": toxic / total, "evidence": evidence}
+
+
+def clarity(numbers: np.ndarray, toxic: np.ndarray, base: float, size: int) -> np.ndarray:
+    """How clearly each term speaks for toxicity, given the label of each example that has it.
 
-    def score(self, text: str | None) -> dict:
-        query = self.vector(self.vocabulary.counts(text or "")) if self.index else {}
-        near = self.index.nearest(query, self.neighbours) if query else []
-        votes = [(c * self.index.weight[i], self.index.toxic[i]) for i, c in near]
-        total = sum(w for w, _ in votes) + PRIOR
-        return {"score": float((sum(w * y for w, y in votes) + PRIOR * self.prior) / total),
-                "evidence": [{"doc_id": self.index.ids[i], "similarity": float(c), "toxic": float(self.index.toxic[i])} for i, c in near]}
+    This is Chernoff's bound for the chance to see so many toxic texts by luck, as
+    a negative logarithm; 0 for terms that are no more toxic than all examples.
+    """
+    n, bad = np.bincount(numbers, minlength=size), np.bincount(numbers, toxic, size)
+    if not 0 < base < 1:
+        return np.zeros(size)
+    share = bad / np.maximum(n, 1)
+    part = lambda p, q: p * np.log(np.maximum(p, 1e-300) / q)
+    return np.where(share > base, n * (part(share, base) + part(1 - share, 1 - base)), 0.0)
+
+
+def learn(words: Vocabulary, idf: np.ndarray, examples: Vectors, toxic: np.ndarray, ids: list[str], neighbours: int) -> Model:
+    """A model from the term counts and labels of examples."""
+    grouped: dict[bytes, list[int]] = {}
+    for i, (a, b) in enumerate(zip(examples.starts[:-1].tolist(), examples.starts[1:].tolist())):
+        if a < b:
+            entry = grouped.setdefault(hashlib.sha256(examples.numbers[a:b].tobytes() + examples.values[a:b].tobytes()).digest(), [0, 0, i])
+            entry[0], entry[1] = entry[0] + 1, entry[1] + int(toxic[i])
+    entries = list(grouped.values())
+    share, kept = np.array([bad / n for n, bad, _ in entries]), np.zeros(len(ids), bool)
+    kept[[i for *_, i in entries]] = True
+    base = float(np.mean(toxic)) if len(ids) else 0.0
+    model = Model(words, idf, None, share.tolist(), [n for n, *_ in entries], [ids[i] for *_, i in entries], base, neighbours)
+    if entries:
+        held, sizes = kept[examples.owners()], np.diff(examples.starts)[kept]
+        distinct = Vectors(np.append(0, np.cumsum(sizes)), examples.numbers[held], examples.values[held])
+        del examples, held  # the largest arrays here
+        # Squared, so that one clear term outweighs the hundreds of others in a long text.
+        model.scale = (idf * (1 + clarity(distinct.numbers, np.repeat(share, sizes), float(share.mean()), len(idf)) ** 2)).astype(np.float32)
+        model.index = BlockMaxIndex(distinct.weighted(model.scale), len(idf))
+    return model
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-        examples: int = 20_000, vocabulary: int = 2_000, neighbours: int = 15) -> Model:
+        examples: int = 20_000, neighbours: int = 15) -> Model:
     """Learn from up to ``examples`` labelled rows, chosen by a hash of their id.
 
-    A term joins the vocabulary when over half of the distinct examples with it
-    are toxic and luck would give less than one such term in all; the clearest
-    ``vocabulary`` terms stay. These two numbers bound all that reaches the
-    driver. Document frequencies are counted over all of ``docs``.
+    The vocabulary is all terms of these rows, so their number bounds all that
+    reaches the driver. Document frequencies are counted over all of ``docs``.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     marked = labels.where(named(label).isNotNull() & named(key).isNotNull()) \
         .groupBy(named(key).alias("id")).agg(F.max(named(label)).cast("int").alias("toxic")) \
         .orderBy(F.xxhash64("id"), "id").limit(examples)
-    rows = docs.select(named(key).alias("id"), F.coalesce(named(text), F.lit("")).alias("text")) \
-        .join(F.broadcast(marked), "id")
+    texts = docs.select(named(key).alias("id"), F.coalesce(named(text), F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(marked), "id")
 
-    def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: set[str] = set()
         for batch in batches:
-            all_, bad = Counter(), Counter()
-            for text_, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-                found = terms(text_.as_py())
-                all_.update(found)
-                if toxic:
-                    bad.update(found)
-            yield pa.RecordBatch.from_pydict({"term": list(all_), "n": list(all_.values()), "bad": [bad[t] for t in all_]},
-                                             pa.schema([("term", pa.string()), ("n", pa.int64()), ("bad", pa.int64())]))
-
-    seen = rows.dropDuplicates(["text"]).select("text", "toxic").mapInArrow(term_counts, "term string, n long, bad long") \
-        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).checkpoint()
-    tests = seen.count()
-    base = labelled_rate(marked)
-    share = F.col("bad") / F.col("n")
-    part = lambda p, q: F.when(p > 0, p * F.log(p / q)).otherwise(0.0)
-    # Chernoff's bound for the log of the chance to see so many toxic texts by luck.
-    luck = -F.col("n") * (part(share, F.lit(base)) + part(1 - share, F.lit(1 - base)))
-    chosen = seen.where((share > 0.5) & (luck < -math.log(max(1, tests)))) \
-        .orderBy(luck, "term").limit(vocabulary).select("term").collect() if 0 < base < 1 else []
-    words = Vocabulary({t: i for i, t in enumerate(sorted(r.term for r in chosen))})
+            for text_ in batch.column(0):
+                found |= terms(text_.as_py())
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], ["term"])
+
+    words = Vocabulary(sorted(rows.select("text").mapInArrow(distinct_terms, "term string").distinct().toArrow()["term"].to_pylist()))
     size = len(words.numbers)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, per = 0, np.zeros(size, np.int64)
+        per = np.zeros(size + 1, np.int64)  # the last counts texts
         for batch in batches:
             for text_ in batch.column(0):
-                n += 1
-                if found := words.counts(text_.as_py()):
-                    per[list(found)] += 1
+                per[words.counts(text_.as_py())[0]] += 1
+                per[-1] += 1
         held = np.flatnonzero(per)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(per[held], n))], ["term", "n"])
-
-    found = {r.term: r.n for r in docs.select(F.coalesce(named(text), F.lit("")).alias("text"))
-             .mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    total = found.get(-1, 0)
-    idf = np.array([math.log((1 + total) / (1 + found.get(t, 0))) + 1 for t in range(size)])
-
-    counts = F.arrow_udf(_counter(words), "array<struct<term: int, n: int>>")
-    grouped: dict[tuple, list] = {}
-    none = [0, 0]
-    for r in rows.select("id", "toxic", counts("text").alias("terms")).orderBy("id", "toxic").collect():  # ``examples`` rows
-        if not r.terms:
-            none[0], none[1] = none[0] + 1, none[1] + r.toxic
-            continue
-        entry = grouped.setdefault(tuple((t.term, t.n) for t in r.terms), [0, 0, str(r.id)])
-        entry[0], entry[1] = entry[0] + 1, entry[1] + r.toxic
-    model = Model(words, idf, None, none[1] / none[0] if none[0] else 0.0, neighbours)
-    if grouped:
-        model.index = BlockMaxIndex([model.vector(Counter(dict(v))) for v in grouped], size, [b / n for n, b, _ in grouped.values()],
-                                    [n for n, _, _ in grouped.values()], [i for _, _, i in grouped.values()])
-    return model
-
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(per[held])], ["term", "n"])
 
-def labelled_rate(marked: DataFrame) -> float:
-    """The share of toxic rows, 0 if there are none."""
-    return marked.agg(F.avg("toxic")).first()[0] or 0.0
+    per = np.zeros(size + 1)
+    if size:
+        found = texts.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+        per[found["term"].to_numpy()] = found["n"].to_numpy()
+    idf = np.log((1 + per[-1]) / (1 + per[:-1])) + 1
 
-
-def _counter(words: Vocabulary):
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"term": t, "n": n} for t, n in sorted(words.counts(x.as_py()).items())] for x in texts],
-                        pa.list_(pa.struct([("term", pa.int32()), ("n", pa.int32())])))
-    return count
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [words.counts(t.as_py()) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("toxic"), pa.array([n.astype(np.int32).tobytes() for n, _ in found], pa.binary()),
+                                              pa.array([times.tobytes() for _, times in found], pa.binary())], ["id", "toxic", "terms", "times"])
+
+    held = rows.select(F.col("id").cast("string").alias("id"), "toxic", "text") \
+        .mapInArrow(counted, "id string, toxic int, terms binary, times binary").toArrow()  # ``examples`` rows
+    held = held.sort_by([("id", "ascending"), ("toxic", "ascending")])
+    joined = lambda name: np.frombuffer(b"".join(x.as_py() for x in held[name]), np.int32)
+    starts = np.append(0, np.cumsum([len(x.as_py()) // 4 for x in held["terms"]], dtype=np.int64))
+    found = [Vectors(starts, joined("terms"), joined("times"))]
+    toxic, ids = held["toxic"].to_pylist(), held["id"].to_pylist()
+    del held
+    pa.default_memory_pool().release_unused()
+    return learn(words, idf, found.pop(), np.array(toxic, np.int32), ids, neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, and ``evidence``, the nearest labelled examples."""
-    # The model travels with the function; the example and vocabulary limits of fit() bound its size.
+    # The model travels with the function; the limit of fit() on examples bounds its size.
     def batch(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t.as_py()) for t in texts], pa.struct([
+        return pa.array(model.score(texts.to_pylist()), pa.struct([
             ("score", pa.float64()), ("evidence", pa.list_(pa.struct([("doc_id", pa.string()), ("similarity", pa.float64()), ("toxic", pa.float64())])))]))
 
     added = ["score", "evidence"]

@@ -115,14 +115,26 @@ def test_toxicity_learns_marked_words(spark):
     assert toxicity.score_toxicity(frame(spark, ODD), toxicity.fit(docs, labels.where("false"))).where("score > 0").count() == 0
 
 
+def test_copy_of_an_example_with_rare_insults_is_toxic(spark):
+    rows = toxic_rows()
+    # Made-up insults, each in one example only.
+    rare = (1000, rows[1][1] + " wretchling mudbrain")
+    docs = frame(spark, rows + [rare, (1001, rare[1])])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows[:200] if i != 1] + [(1000, 1)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(docs.where("doc_id = 1001"), toxicity.fit(docs, labels)).first()
+    assert found.evidence[0].doc_id == "1000" and found.evidence[0].similarity > 0.999 and found.score >= 0.5
+
+
 def test_block_search_is_exact():
     import numpy as np
 
     rng = np.random.default_rng(3)
     unit = lambda: (lambda t, x: dict(zip(t.tolist(), (x / np.linalg.norm(x)).tolist())))(rng.choice(40, 4, replace=False), rng.random(4) + 0.01)
-    vectors = [unit() for _ in range(700)]
-    index = toxicity.BlockMaxIndex(vectors, 40, [0.0] * 700, [1] * 700, [str(i) for i in range(700)])
-    for _ in range(50):
-        query = unit()
-        want = sorted((sum(x * v.get(t, 0) for t, x in query.items()) for v in vectors), reverse=True)[:10]
-        assert np.allclose([c for _, c in index.nearest(query, 10)], [w for w in want if w > 0])
+    vectors = [unit() for _ in range(1700)]
+    flat = toxicity.Vectors(np.arange(0, 4 * 1700 + 1, 4), np.array([t for v in vectors for t in v]), np.array([x for v in vectors for x in v.values()], np.float32))
+    for common in (0, 15, 40):
+        index = toxicity.BlockMaxIndex(flat, 40, common)
+        queries = [unit() for _ in range(50)]
+        for query, found in zip(queries, index.nearest([(np.array(list(q)), np.array(list(q.values()))) for q in queries], 10)):
+            want = sorted((sum(x * v.get(t, 0) for t, x in query.items()) for v in vectors), reverse=True)[:10]
+            assert np.allclose([c for _, c in found], [w for w in want if w > 0], atol=1e-5)
