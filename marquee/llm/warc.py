@@ -21,6 +21,7 @@ the greatest; an empty table writes and reads no records.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -36,6 +37,7 @@ from marquee.sources.tables import Tables
 
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
+DIGESTS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 RECORD = ("file string, offset long, length long, gap string, type string, uri string, page_id string, refers_to string, "
           "payload_bytes long, payload_digest string, payload binary")
 NAMES = [c.split()[0] for c in RECORD.split(", ")]
@@ -56,6 +58,17 @@ def record(url: str | None, page: str | None, first: str | None, payload: bytes,
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def agrees(payload: bytes, label: str) -> bool:
+    """False if a payload differs from its digest, ``algorithm:value`` in hex or base32; labels of unknown form aren't checked."""
+    name, colon, value = label.rpartition(":")
+    name, value = name.strip().lower().replace("-", "") if colon else "sha256", value.strip().rstrip("=").lower()
+    if name not in DIGESTS:
+        return True
+    digest = hashlib.new(name, payload, usedforsecurity=False).digest()
+    forms = [digest.hex(), base64.b32encode(digest).decode().rstrip("=").lower()]
+    return value in forms or len(value) not in map(len, forms)
+
+
 def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
     """The record that starts at ``at``, and where it ends. Raises ``ValueError`` when a check fails."""
     if not VERSION.match(data, at):
@@ -77,7 +90,7 @@ def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
     block = data[start:end]
     payload = block.partition(b"\r\n\r\n")[2] if head.get("content-type", "").startswith("application/http") else block
     digest = head.get("warc-payload-digest", "").removeprefix("sha256:")
-    if head.get("warc-type") == "response" and digest and hashlib.sha256(payload).hexdigest() != digest:
+    if head.get("warc-type") == "response" and not agrees(payload, head.get("warc-payload-digest", "")):
         raise ValueError("payload differs from its digest")
     name = lambda field: m[1] if (m := re.fullmatch(r"<urn:page:(.*)>", head.get(field, ""))) else None
     return {"type": head.get("warc-type"), "uri": head.get("warc-target-uri"), "page_id": name("warc-record-id") or None, "refers_to": name("warc-refers-to"),

@@ -1,5 +1,6 @@
 """Sharding, mixing, near-duplicates, decontamination, URL verdicts, archives and the pipeline on small rows."""
 
+import base64
 import hashlib
 from collections import Counter
 
@@ -150,6 +151,21 @@ def test_damaged_archives_lose_only_damaged_records(packed):
     assert list(warc.salvage(b"")) == []
 
 
+def made_up_record(i, label, size=400):
+    """A response of ``size`` bytes, with a digest labelled by ``label(payload)``."""
+    body = (f"page {i} " * size).encode()[:size]
+    return warc.record(f"u{i}", str(i), None, body, size, "DIGEST").replace(b"sha256:DIGEST", label(body).encode())
+
+
+def test_digests_are_checked_by_their_own_label():
+    labels = [lambda b: "sha1:" + base64.b32encode(hashlib.sha1(b).digest()).decode(), lambda b: "md5:" + hashlib.md5(b).hexdigest(),
+              lambda b: "SHA-256:" + hashlib.sha256(b).hexdigest().upper(), lambda b: "blake9:abc"]
+    parts = [made_up_record(i, label) for i, label in enumerate(labels)]
+    assert [r.get("page_id") for r in warc.salvage(b"".join(parts))] == ["0", "1", "2", "3"]
+    changed = [p.replace(b"page ", b"pale ", 1) for p in parts]  # damaged on purpose
+    assert [r["page_id"] for r in warc.salvage(b"".join(changed)) if "gap" not in r] == ["3"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, tiny):
     import corpus_pipeline
 
