@@ -7,8 +7,8 @@ the others become ``revisit`` records that refer to it.
 
 The reader checks every member (gzip's checksum) and every record (version line,
 length, payload digest). After a failed check it searches for the next gzip
-member, or version line in an uncompressed file, that passes, goes on from there
-and reports the bytes between as a gap with the reason. Whatever is damaged, all
+member or version line that passes, goes on from there and reports the bytes
+between as a gap with the reason. Whatever is damaged, all
 whole records elsewhere in the file are returned.
 
 A file is read by one task, so files should stay well below a task's memory;
@@ -25,7 +25,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,7 @@ from marquee.sources.tables import Tables
 
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
+START = re.compile(VERSION.pattern + b"|" + re.escape(MEMBER))
 DIGESTS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 RECORD = ("file string, offset long, length long, gap string, type string, uri string, page_id string, refers_to string, "
           "payload_bytes long, payload_digest string, payload binary")
@@ -97,25 +98,6 @@ def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
             "payload_bytes": int(head.get("x-payload-length", len(payload))), "payload_digest": digest or None, "payload": payload}, end + 4
 
 
-def members(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """The gzip members of a file as ``(start, end, content)``; content is null for bytes that are none."""
-    at, bad = 0, None
-    while at < len(data):
-        content, end = member(data, at) if data.startswith(MEMBER, at) else (None, at)
-        if content is None:
-            bad = at if bad is None else bad
-            after = data.find(MEMBER, at + 1)
-            at = after if after >= 0 else len(data)
-            continue
-        if bad is not None:
-            yield bad, at, None
-            bad = None
-        yield at, end, content
-        at = end
-    if bad is not None:
-        yield bad, len(data), None
-
-
 def member(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes | None, int]:
     """The content of the gzip member at ``at`` and where it ends; null if it breaks off or fails its checksum."""
     unpack, parts = zlib.decompressobj(31), []
@@ -129,21 +111,43 @@ def member(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes | None, int
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Every whole record of an archive, and a row with ``gap`` for each stretch that holds none."""
-    if MEMBER in data[:1 << 16] and not VERSION.match(data):
-        for start, end, content in members(data):
-            place = {"offset": start, "length": end - start}
-            if content is None:
-                yield place | {"gap": "no whole gzip member"}
-                continue
-            for found in plain(content):
-                yield found | place
-    else:
-        yield from plain(data)
+    """Every whole record of an archive, and a row with ``gap`` for each stretch that holds none.
+
+    Each place is read as what it starts with, a gzip member or a version line, so
+    damage anywhere, also at the start of a file, hides nothing after it.
+    """
+    at, bad, why = 0, None, ""
+    while at < len(data):
+        rows: Iterable[dict] = ()
+        if data.startswith(MEMBER, at):
+            content, end = member(data, at)
+            # Payloads may be gzip files too; only members with records belong to the archive.
+            whole, reason = content is not None and bool(VERSION.search(content) or not content and bad is None), "no whole gzip member with records"
+            if whole:
+                rows = (found | {"offset": at, "length": end - at} for found in plain(content))
+        else:
+            try:
+                found, end = parse(data, at)
+                whole, rows = True, [found | {"offset": at, "length": end - at}]
+            except ValueError as error:
+                whole, reason = False, str(error)
+        if not whole:
+            if bad is None:
+                bad, why = at, reason
+            after = START.search(data, at + 1)
+            at = after.start() if after else len(data)
+            continue
+        if bad is not None:
+            yield {"offset": bad, "length": at - bad, "gap": why}
+            bad = None
+        yield from rows
+        at = end
+    if bad is not None:
+        yield {"offset": bad, "length": len(data) - bad, "gap": why}
 
 
 def plain(data: bytes) -> Iterator[dict]:
-    """``salvage`` for uncompressed bytes."""
+    """``salvage`` for the content of a gzip member."""
     at, bad, why = 0, None, ""
     while at < len(data):
         try:

@@ -1,6 +1,7 @@
 """Sharding, mixing, near-duplicates, decontamination, URL verdicts, archives and the pipeline on small rows."""
 
 import base64
+import gzip
 import hashlib
 from collections import Counter
 
@@ -135,8 +136,6 @@ def test_archives_round_trip_with_revisits(spark, scratch):
 @pytest.mark.parametrize("packed", [True, False])
 def test_damaged_archives_lose_only_damaged_records(packed):
     """The archive is damaged on purpose."""
-    import gzip
-
     body = lambda i: f"page {i} ".encode() * 40
     parts = [warc.record(f"u{i}", str(i), None, body(i), len(body(i)), hashlib.sha256(body(i)).hexdigest()) for i in range(6)]
     parts = [gzip.compress(p, mtime=0) for p in parts] if packed else parts
@@ -166,6 +165,22 @@ def test_digests_are_checked_by_their_own_label():
     assert [r["page_id"] for r in warc.salvage(b"".join(changed)) if "gap" not in r] == ["3"]
 
 
+def sha256(body):
+    return "sha256:" + hashlib.sha256(body).hexdigest()
+
+
+def test_damage_at_the_start_of_an_archive_hides_nothing():
+    """The archives are damaged on purpose."""
+    noise = np.random.default_rng(4).integers(0, 256, 100_000, np.uint8).tobytes().replace(warc.MEMBER, b"")
+    packed = noise + b"".join(gzip.compress(made_up_record(i, sha256), mtime=0) for i in range(3))
+    found = list(warc.salvage(packed))
+    assert [r.get("page_id") for r in found] == [None, "0", "1", "2"] and (found[0]["offset"], found[0]["length"]) == (0, len(noise))
+    file = gzip.compress(b"a page that is a gzip file", mtime=0)
+    first = warc.record("u", "9", None, file, len(file), hashlib.sha256(file).hexdigest())
+    found = list(warc.salvage(b"?" + first[1:] + made_up_record(1, sha256) + made_up_record(2, sha256)))
+    assert [r.get("page_id") for r in found] == [None, "1", "2"] and found[0]["length"] == len(first)
+
+
 def test_pipeline_stages_keep_the_columns(spark, tiny):
     import corpus_pipeline
 
