@@ -8,7 +8,10 @@ the others become ``revisit`` records that refer to it.
 The reader checks every member (gzip's checksum) and every record (version line,
 length, payload digest). After a failed check it searches for the next gzip
 member or version line that passes, goes on from there and reports the bytes
-between as a gap with the reason. Whatever is damaged, all
+between as a gap with the reason. Of a gzip member that is cut off, the whole
+records before the cut are returned; of one that fails its checksum, those before
+the damage whose payload or block agrees with its digest. Their headers have no
+check of their own. Whatever is damaged, all
 whole records elsewhere in the file are returned.
 
 A file is read by one task, so files should stay well below a task's memory;
@@ -59,19 +62,22 @@ def record(url: str | None, page: str | None, first: str | None, payload: bytes,
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def agrees(payload: bytes, label: str) -> bool:
-    """False if a payload differs from its digest, ``algorithm:value`` in hex or base32; labels of unknown form aren't checked."""
+def agrees(payload: bytes, label: str) -> bool | None:
+    """Whether bytes have this digest, ``algorithm:value`` in hex or base32; null for labels of unknown form."""
     name, colon, value = label.rpartition(":")
     name, value = name.strip().lower().replace("-", "") if colon else "sha256", value.strip().rstrip("=").lower()
     if name not in DIGESTS:
-        return True
+        return None
     digest = hashlib.new(name, payload, usedforsecurity=False).digest()
     forms = [digest.hex(), base64.b32encode(digest).decode().rstrip("=").lower()]
-    return value in forms or len(value) not in map(len, forms)
+    return value in forms if len(value) in map(len, forms) else None
 
 
-def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
-    """The record that starts at ``at``, and where it ends. Raises ``ValueError`` when a check fails."""
+def parse(data: bytes, at: int = 0, sure: bool = False) -> tuple[dict, int]:
+    """The record that starts at ``at``, and where it ends. Raises ``ValueError`` when a check fails.
+
+    With ``sure``, for bytes that failed another check, a digest must confirm the record.
+    """
     if not VERSION.match(data, at):
         raise ValueError("no version line")
     split = data.find(b"\r\n\r\n", at)
@@ -91,23 +97,45 @@ def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
     block = data[start:end]
     payload = block.partition(b"\r\n\r\n")[2] if head.get("content-type", "").startswith("application/http") else block
     digest = head.get("warc-payload-digest", "").removeprefix("sha256:")
-    if head.get("warc-type") == "response" and not agrees(payload, head.get("warc-payload-digest", "")):
+    confirmed = agrees(payload, head.get("warc-payload-digest", "")) if head.get("warc-type") == "response" else None
+    if confirmed is False:
         raise ValueError("payload differs from its digest")
+    if sure and not confirmed and not agrees(block, head.get("warc-block-digest", "")):
+        raise ValueError("damaged gzip member, and no digest that confirms the record")
     name = lambda field: m[1] if (m := re.fullmatch(r"<urn:page:(.*)>", head.get(field, ""))) else None
     return {"type": head.get("warc-type"), "uri": head.get("warc-target-uri"), "page_id": name("warc-record-id") or None, "refers_to": name("warc-refers-to"),
             "payload_bytes": int(head.get("x-payload-length", len(payload))), "payload_digest": digest or None, "payload": payload}, end + 4
 
 
-def member(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes | None, int]:
-    """The content of the gzip member at ``at`` and where it ends; null if it breaks off or fails its checksum."""
+def member(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int, str | None]:
+    """What can be unpacked of the gzip member at ``at``, where that ends, and what is wrong: null, ``cut off`` or ``damaged``."""
     unpack, parts = zlib.decompressobj(31), []
     while not unpack.eof and at < len(data):
+        before = unpack.copy()
         try:
             parts.append(unpack.decompress(data[at:at + step]))
         except zlib.error:
-            return None, at
+            if step == 1:
+                return b"".join(parts), at, "damaged"
+            unpack, step = before, step // 2  # a failed call returns nothing, so go on in smaller steps
+            continue
         at = min(at + step, len(data))
-    return (b"".join(parts), at - len(unpack.unused_data)) if unpack.eof else (None, at)
+    return b"".join(parts), at - len(unpack.unused_data), None if unpack.eof else "cut off"
+
+
+def begun(data: bytes, start: int, end: int, content: bytes, sure: bool) -> tuple[list[dict], int]:
+    """The whole records of a gzip member without a whole end, and the place in the file where the last of them ends."""
+    found = list(plain(content, sure))
+    if sure and found and "gap" not in found[-1]:
+        found.pop()  # the damage shows in no later record, so it may lie in this one's headers, which no digest covers
+    while found and "gap" in found[-1]:
+        found.pop()
+    if not found:
+        return [], start
+    unpack = zlib.decompressobj(31)
+    unpack.decompress(data[start:end], found[-1]["offset"] + found[-1]["length"])
+    end -= len(unpack.unconsumed_tail)
+    return [x | {"offset": start, "length": end - start} for x in found], end
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -120,10 +148,14 @@ def salvage(data: bytes) -> Iterator[dict]:
     while at < len(data):
         rows: Iterable[dict] = ()
         if data.startswith(MEMBER, at):
-            content, end = member(data, at)
-            # Payloads may be gzip files too; only members with records belong to the archive.
-            whole, reason = content is not None and bool(VERSION.search(content) or not content and bad is None), "no whole gzip member with records"
-            if whole:
+            content, end, fault = member(data, at)
+            reason = "no whole gzip member with records"
+            if fault:
+                rows, end = begun(data, at, end, content, fault == "damaged")
+                whole = bool(rows)
+            else:
+                # Payloads may be gzip files too; only members with records belong to the archive.
+                whole = bool(VERSION.search(content) or not content and bad is None)
                 rows = (found | {"offset": at, "length": end - at} for found in plain(content))
         else:
             try:
@@ -146,12 +178,12 @@ def salvage(data: bytes) -> Iterator[dict]:
         yield {"offset": bad, "length": len(data) - bad, "gap": why}
 
 
-def plain(data: bytes) -> Iterator[dict]:
+def plain(data: bytes, sure: bool = False) -> Iterator[dict]:
     """``salvage`` for the content of a gzip member."""
     at, bad, why = 0, None, ""
     while at < len(data):
         try:
-            found, end = parse(data, at)
+            found, end = parse(data, at, sure)
         except ValueError as error:
             if bad is None:
                 bad, why = at, str(error)

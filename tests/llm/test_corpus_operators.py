@@ -181,6 +181,20 @@ def test_damage_at_the_start_of_an_archive_hides_nothing():
     assert [r.get("page_id") for r in found] == [None, "1", "2"] and found[0]["length"] == len(first)
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_archives_in_one_stream_keep_the_records_before_the_damage(level):
+    """The archives are cut off and changed on purpose."""
+    parts = [made_up_record(i, sha256, 50_000) for i in range(6)]
+    stream = gzip.compress(b"".join(parts), level, mtime=0)
+    for data in (stream[:-30], stream[:-8] + b"\0" * 8):
+        found = list(warc.salvage(data))
+        whole = [r["page_id"] for r in found if "gap" not in r]
+        assert whole == [str(i) for i in range(len(whole))] and len(whole) >= 5
+        assert len(whole) == 6 or found[-1]["offset"] + found[-1]["length"] == len(data) and "gap" in found[-1]
+    after = gzip.compress(made_up_record(7, sha256), mtime=0)
+    assert [r["page_id"] for r in warc.salvage(stream[:-30] + after) if "gap" not in r][-1] == "7"
+
+
 def test_pipeline_stages_keep_the_columns(spark, tiny):
     import corpus_pipeline
 
