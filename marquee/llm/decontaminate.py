@@ -4,11 +4,14 @@ Rare word n-grams of the items are seeds. A document that holds a seed is
 aligned with the seed's item around that place by the Smith-Waterman algorithm
 over words, so edited and paraphrased copies score as well as exact ones: the
 score is the alignment's gain divided by the item's length, 1 for an exact copy.
+An item is found when its score reaches ``score``, or the gain alone reaches
+``words``: so long a passage is a leak however long the rest of its item is.
 
 An n-gram is rare when independent words, as frequent as over all documents,
 would form it less than ``chance`` times in a document of average length. A leak
 that many documents share does not make its n-grams frequent by this measure.
-Every item keeps its rarest n-grams as seeds even if none is rare.
+Every item, and every passage of ``words`` words in it, keeps its rarest n-grams
+as seeds even if none is rare.
 
 Words are compared without ASCII case and punctuation. Items are searched in
 blocks of ``block`` items, each against all documents, so what is sent to the
@@ -68,7 +71,7 @@ class Seeds:
     """One block of items with its seeds, ready to search texts."""
 
     def __init__(self, items: list[list[bytes]], numbers: dict[bytes, int], odds: np.ndarray, length: float,
-                 n: int, chance: float, least: int):
+                 n: int, chance: float, least: int, words: float):
         if (len(numbers) + 1) ** n >= 1 << 63:
             raise ValueError(f"{len(numbers)} different words are too many for {n}-grams; use smaller blocks of items")
         self.numbers, self.n = numbers, n
@@ -82,6 +85,10 @@ class Seeds:
                 continue
             codes, expected = self.codes(x, n), length * np.prod([odds[x[k:len(x) - n + 1 + k]] for k in range(n)], axis=0)
             rare = np.flatnonzero((expected < chance) | (expected <= np.sort(expected)[min(least, len(expected)) - 1]))
+            # Two stretches fit into any passage of ``words`` words, so each of these holds a seed.
+            stretch = max(1, int(words - n + 1) // 2)
+            if len(x) > words:
+                rare = np.union1d(rare, [a + int(expected[a:a + stretch].argmin()) for a in range(0, len(expected), stretch)])
             found += [(int(codes[p]), i, int(p)) for p in rare]
         found += [(int(self.codes(self.items[i], k)[0]), i, 0) for k, group in short.items() for i in group]
         found.sort()
@@ -121,7 +128,7 @@ class Seeds:
                         mine.append([first, last])
         return [(i, a, b) for i, s in spans.items() for a, b in s]
 
-    def search(self, texts: list[bytes | None], score: float) -> list[list[dict]]:
+    def search(self, texts: list[bytes | None], score: float, words: float) -> list[list[dict]]:
         out: list[dict[int, dict]] = [{} for _ in texts]
         waiting: list[tuple[int, int, int, np.ndarray]] = []
 
@@ -129,11 +136,14 @@ class Seeds:
             if not waiting:
                 return
             gains, ends = align([self.items[i] for _, i, _, _ in waiting], [x for *_, x in waiting])
-            for (d, i, a, _), gain, end in zip(waiting, gains, ends):
-                s = float(gain) / len(self.items[i])
-                if s >= score and s > out[d].get(i, {"score": 0})["score"]:
-                    last = a + int(end)
-                    out[d][i] = {"item": i, "score": s, "first_word": max(a, last - len(self.items[i]) + 1), "last_word": last}
+            held = [k for k, (_, i, *_) in enumerate(waiting) if gains[k] >= min(words, score * len(self.items[i]))]
+            # Backwards from its end, the same alignment ends where it began.
+            sizes = align([self.items[waiting[k][1]][::-1] for k in held], [waiting[k][3][ends[k]::-1] for k in held])[1] if held else []
+            for k, size in zip(held, sizes):
+                d, i, a, _ = waiting[k]
+                s, last = float(gains[k]) / len(self.items[i]), a + int(ends[k])
+                if s > out[d].get(i, {"score": 0})["score"]:
+                    out[d][i] = {"item": i, "score": s, "first_word": last - int(size), "last_word": last}
             waiting.clear()
 
         for d, text in enumerate(texts):
@@ -168,7 +178,7 @@ def word_odds(texts: DataFrame, numbers: dict[bytes, int]) -> tuple[np.ndarray,
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-               score: float = 0.5, n: int = 3, chance: float = 1e-5, least: int = 8, block: int = 10_000) -> DataFrame:
+               score: float = 0.5, words: float = 50, n: int = 3, chance: float = 1e-5, least: int = 8, block: int = 10_000) -> DataFrame:
     """Each document as a struct ``row``, with ``leaks``: every item found, its score and the words it covers.
 
     Item ids are given as text.
@@ -183,14 +193,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
         texts = [words_of(r.text) for r in held]
         numbers = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
         if numbers:
-            seeds = Seeds(texts, numbers, *word_odds(rows.select("text"), numbers), n, chance, least)
-            leaks = F.concat(leaks, _searcher(seeds, [r.id for r in held], score)("text"))
+            seeds = Seeds(texts, numbers, *word_odds(rows.select("text"), numbers), n, chance, least, words)
+            leaks = F.concat(leaks, _searcher(seeds, [r.id for r in held], score, words)("text"))
     return rows.select("row", leaks.alias("leaks"))
 
 
-def _searcher(seeds: Seeds, ids: list[str], score: float):
+def _searcher(seeds: Seeds, ids: list[str], score: float, words: float):
     def batch(texts: pa.Array) -> pa.Array:
-        found = seeds.search([t.as_py() for t in texts], score)
+        found = seeds.search([t.as_py() for t in texts], score, words)
         return pa.array([[{**h, "item_id": ids[h["item"]]} for h in f] for f in found], ARROW_LEAKS)
     return F.arrow_udf(batch, LEAKS)
 

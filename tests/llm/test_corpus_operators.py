@@ -97,6 +97,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontaminate.drop_leaked(docs, tests.where("false")).count() == docs.count()
 
 
+def test_long_passages_of_longer_items_are_found(spark):
+    words = [f"term{i}" for i in range(500)]
+    filler = " ".join(f"f{i}" for i in range(300))
+    docs = documents(spark, 50, [(900, f"{filler} {' '.join(words[150:350])} {filler}"), (901, f"{filler} {' '.join(words[150:180])} {filler}")])
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(1, " ".join(words))], "item_id int, text string"))
+    found = found.select("row.doc_id", F.explode("leaks").alias("x")).collect()
+    assert [(r.doc_id, r.x.score, r.x.first_word, r.x.last_word) for r in found] == [(900, 0.4, 300, 499)]
+
+
 def test_alignment_equals_a_plain_table():
     rng = np.random.default_rng(2)
     items, texts = ([rng.integers(0, 4, rng.integers(1, 9)) for _ in range(200)] for _ in range(2))
