@@ -71,6 +71,12 @@ def test_personal_data_is_found(text, kind, part, by):
     assert pii.find_spans([text], pii.trained()) == [[{"kind": kind, "start": start, "end": start + len(part), "by": by}]]
 
 
+def test_long_addresses_keep_their_shape():
+    address = "ö" * 70 + "@bücher.example"  # made up
+    assert pii.shape(address) == pii.shape("ö@bücher.example")
+    assert [(s["kind"], s["start"], s["end"]) for s in pii.find_spans([f"mail {address} soon"], pii.Crf())[0]] == [("email", 5, 5 + len(address))]
+
+
 def test_clean_numbers_are_left_alone():
     texts = [None, "", "In 1987 some 12 cats and 300 dogs", "Version 3.1. and 999.1.1.1", "4111 1111 1111 1112", "7 " * 3000, "@" * 500]
     assert not any(pii.find_spans(texts, pii.trained()))
