@@ -8,8 +8,8 @@ which rows are kept.
 
 All of it is DataFrame expressions. Repeated word windows are found inside each
 text's own arrays, so texts are never split into rows. Windows are compared by
-64-bit hashes whose lowest bits make room for the window's place: two different
-windows of one text of 20,000 words are confused once in millions of texts.
+64-bit hashes: even in a text of 5,000,000 words, two different windows are
+confused once in a million texts.
 
 Defined results: null and empty texts have no words and fail the word minimum;
 repeated rows are judged alike; an empty table gives an empty result.
@@ -37,20 +37,16 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(body, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     df = df.select("row", F.filter(F.split(body, SPACE, -1), lambda w: w != "").alias("words"), lines.alias("lines"),
                    F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
-    # A window's hash gives its lowest bits to its place, so sorting numbers brings equal windows together.
-    places = F.expr("shiftleft(1L, length(bin(size(words)))) - 1")
-    window = lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))
+    window = lambda w, i: F.struct(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("place"))
     df = df.select(
-        "row", "n_symbols", F.size("words").cast("long").alias("n_words"), places.alias("places"),
+        "row", "n_symbols", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), window).alias("windows"))
-    mark = lambda x: x.bitwiseAND(F.bitwise_not("places"))
-    df = df.withColumn("windows", F.sort_array(F.transform("windows", lambda h, i: mark(h).bitwiseOR(i.cast("long")))))
-    twice = lambda x, i: F.coalesce(mark(F.get("windows", i + 1)) == mark(x), F.lit(False)) | \
-        F.coalesce(mark(F.get("windows", i - 1)) == mark(x), F.lit(False))
-    df = df.withColumn("again", F.filter("windows", twice)) \
-        .withColumn("again", F.sort_array(F.transform("again", lambda x: x.bitwiseAND(F.col("places")))))
+    df = df.withColumn("windows", F.sort_array("windows"))  # brings equal windows together
+    same = lambda x, i: F.coalesce(F.get("windows", i)["hash"] == x["hash"], F.lit(False))
+    df = df.withColumn("again", F.filter("windows", lambda x, i: same(x, i + 1) | same(x, i - 1))) \
+        .withColumn("again", F.sort_array(F.transform("again", lambda x: x["place"])))
     # Each repeated window covers three words, less those that the next one covers too.
     covered = F.transform("again", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("again", i + 1) - p, F.lit(3))))
     df = df.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x))

@@ -35,6 +35,12 @@ def test_measures_match_a_plain_count(spark):
     assert quality.measure(frame(spark, [])).count() == 0
 
 
+def test_long_texts_compare_whole_hashes(spark):
+    # The first two windows that begin with the long words have hashes that differ in their last 20 bits only.
+    text = "79DE07 b c CBFF55 b c" + " x" * 530_000
+    assert quality.measure(frame(spark, [(1, text)])).first().n_repeat_words == 530_000
+
+
 def test_cascade_order_never_changes_what_is_kept(spark):
     rows = frame(spark, ODD + [(20, " ".join(f"w{i}" for i in range(80))), (21, " ".join(f"W{i}!!" for i in range(80)))])
     rules, measured = quality.default_rules(), quality.measure(rows)
