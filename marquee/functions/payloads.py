@@ -83,37 +83,61 @@ EXPORT_SCHEMA = T.StructType([
 ])
 
 
-def is_json_object(body: str | Column) -> Column:
-    """True when the text is one JSON object; false for arrays, scalars, bad or empty text.
+def _in_array(text: Column) -> Column:
+    """The text as the first of two elements of a JSON array; it isn't when anything else stands around the value."""
+    return F.concat(F.lit("["), text, F.lit(",{}]"))
 
-    The object is also read as the only element of an array, which fails when
-    anything follows it.
-    """
+
+def is_json_object(body: str | Column) -> Column:
+    """True when the text is one JSON object; false for arrays, scalars, bad or empty text."""
     b = col(body)
-    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(b).isNotNull() & alone & b.rlike(r"\}\s*$"), F.lit(False))
+    alone = F.json_array_length(_in_array(b)) == 2
+    return F.coalesce(F.json_object_keys(b).isNotNull() & alone, F.lit(False))
+
+
+def parse_array(text: str | Column, element: T.StructType) -> Column:
+    """Parse JSON text into an array of ``element``; text that is not one JSON array gives NULL."""
+    t = col(text)
+    alone = F.json_array_length(t).isNotNull() & (F.json_array_length(_in_array(t)) == 2)
+    return F.when(alone, F.from_json(t, T.ArrayType(element)))
 
 
 def parse(body: str | Column, schema: T.StructType) -> Column:
     """Parse JSON text into a struct of ``schema``; text that is not a JSON object gives NULL.
 
-    Elements of its arrays of objects are parsed one by one, so that a malformed
-    element becomes a struct of NULLs and the others stay.
+    A malformed element in an array of objects becomes a struct of NULLs and the
+    others stay. Text is parsed once; only text whose array of objects is missing or
+    malformed is parsed again, element by element.
     """
     b = col(body)
     inner = {f.name: f.dataType.elementType for f in schema.fields
              if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType)}
+    # The filter binds the parsed array to a variable, so it is not parsed again for its parts.
+    whole = F.filter(F.array(F.from_json(_in_array(b), T.ArrayType(schema))), lambda a: F.size(a) == 2)
     if not inner:
-        return F.when(is_json_object(b), F.from_json(b, schema))
-    raw = T.StructType([T.StructField(f.name, T.ArrayType(T.StringType()) if f.name in inner else f.dataType)
-                        for f in schema.fields])
+        return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
-    def each(array: Column, element: T.StructType) -> Column:
-        return F.transform(array, lambda x: F.from_json(x, element))
+    def again(name: str) -> Column:
+        texts = F.from_json(b, T.StructType([T.StructField(name, T.ArrayType(T.StringType()))]))[name]
+        return F.transform(texts, lambda x: F.from_json(x, inner[name]))
 
-    def typed(r: Column) -> Column:
-        return F.struct(*[(each(r[f.name], inner[f.name]) if f.name in inner else r[f.name]).alias(f.name)
-                          for f in schema.fields])
+    def mended(a: Column) -> Column:
+        r = F.get(a, F.lit(0))
+        return F.when(r.isNotNull(), F.struct(*[
+            (F.coalesce(r[f.name], again(f.name)) if f.name in inner else r[f.name]).alias(f.name) for f in schema.fields]))
+
+    return F.get(F.transform(whole, mended), F.lit(0))
+
+
+def records(text: str | Column, schema: T.StructType, *needed: str) -> Column:
+    """A generator: ``parse`` of the text as one row, or no row when it or a ``needed`` field is NULL.
+
+    A filter after a plain ``parse`` would be moved before it and parse the text again.
+    """
+    def whole(r: Column) -> Column:
+        test = r.isNotNull()
+        for field in needed:
+            test = test & r[field].isNotNull()
+        return test
 
-    # The parsed text is bound to a lambda's variable, so it is parsed once for all fields.
-    return F.when(is_json_object(b), F.get(F.transform(F.array(F.from_json(b, raw)), typed), F.lit(0)))
+    return F.explode(F.filter(F.array(parse(text, schema)), whole))

@@ -18,10 +18,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.payloads import CATALOG_SCHEMA, EXPORT_SCHEMA, parse
+from marquee.functions.payloads import CATALOG_SCHEMA, EXPORT_SCHEMA, records
 from marquee.functions.text import DUMP_NULL, export_date, snapshot_name
 from marquee.operators.latest import newest_answers
+from marquee.session import work_dir
 from marquee.sources.files import export_lines_of_files
+from marquee.sources.sinks import save_table
 from marquee.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -29,9 +31,7 @@ log = logging.getLogger(__name__)
 
 def export_lines(catalog_exports: DataFrame) -> DataFrame:
     """Lines that parse as JSON objects with an integer id, with their export's date."""
-    rec = parse("line", EXPORT_SCHEMA)
-    return (catalog_exports.select("export_file", "line_no", rec.alias("r"))
-            .where(F.col("r.id").isNotNull())
+    return (catalog_exports.select("export_file", "line_no", records("line", EXPORT_SCHEMA, "id").alias("r"))
             .select("export_file", "line_no", export_date("export_file").alias("export_day"),
                     "r.id", "r.original_title", "r.adult", "r.popularity", "r.video"))
 
@@ -167,11 +167,16 @@ def expected_export(catalog_exports: DataFrame, day: dt.date) -> DataFrame:
 
 
 def popularity_history_of_files(spark: SparkSession, files: str, day: dt.date | None = None) -> DataFrame:
-    """``popularity_history`` of a folder of export files; logs whether the export due on ``day`` (today) is there."""
-    exports = export_lines_of_files(spark, files)
-    due = expected_export(exports, day or dt.datetime.now(dt.timezone.utc).date()).first()
-    log.info("Catalogue export %s is %s", due.export_file, "present" if due.present else "missing")
-    return popularity_history(exports)
+    """``popularity_history`` of a folder of export files.
+
+    Whether the export due on ``day`` (today) is there is saved as a row beside the
+    history, under ``expected_export``, and a missing one is logged as a warning.
+    """
+    exports, out = export_lines_of_files(spark, files), work_dir(spark, "popularity")
+    due = save_table(expected_export(exports, day or dt.datetime.now(dt.timezone.utc).date()), f"{out}/expected_export").first()
+    if not due.present:
+        log.warning("Catalogue export %s is missing", due.export_file)
+    return save_table(popularity_history(exports), f"{out}/history")
 
 
 CATALOG_COLUMNS = ["key", "response_id", "imdb_id", "title", "original_title", "release_date",
@@ -181,13 +186,12 @@ CATALOG_COLUMNS = ["key", "response_id", "imdb_id", "title", "original_title", "
 
 def flatten_catalog(latest: DataFrame) -> DataFrame:
     """Typed columns of usable catalogue payloads (JSON objects with an id); others dropped."""
-    return catalog_columns(latest.select("key", "response_id", "fetched_at", parse("body", CATALOG_SCHEMA).alias("r")))
+    return catalog_columns(latest.select("key", "response_id", "fetched_at", records("body", CATALOG_SCHEMA, "id").alias("r")))
 
 
 def catalog_columns(parsed: DataFrame) -> DataFrame:
-    """``flatten_catalog`` of payloads already parsed into ``r``."""
-    return (parsed.where(F.col("r.id").isNotNull())
-            .select(F.col("key").try_cast("long").alias("key"), "response_id",
+    """``flatten_catalog`` of usable payloads already parsed into ``r``."""
+    return (parsed.select(F.col("key").try_cast("long").alias("key"), "response_id",
                     "r.imdb_id", "r.title", "r.original_title", "r.release_date", "r.runtime",
                     "r.budget", "r.revenue", "r.vote_average", "r.vote_count", "r.popularity",
                     F.col("r.belongs_to_collection.id").alias("belongs_to_collection_id"),
@@ -197,7 +201,7 @@ def catalog_columns(parsed: DataFrame) -> DataFrame:
 
 def catalog_payload_flat(responses: DataFrame) -> DataFrame:
     """Every catalogue id's newest response, when it is a 200 with a usable body, flattened."""
-    return catalog_columns(newest_answers(responses, "catalog", parse("body", CATALOG_SCHEMA).alias("r")))
+    return catalog_columns(newest_answers(responses, "catalog", records("body", CATALOG_SCHEMA, "id").alias("r")))
 
 
 def catalog_payload_flat_job(spark: SparkSession, folder: str) -> DataFrame:

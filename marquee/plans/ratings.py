@@ -9,29 +9,29 @@ explode, no shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.payloads import (DEFAULT_RATING_SOURCES, RATINGS_SCHEMA,
-                                        RATINGS_TEXT_FIELDS, is_json_object, parse)
+                                        RATINGS_TEXT_FIELDS, records)
 from marquee.functions.text import rating_column, usd_to_long, utc_date
 from marquee.operators.latest import newest_answers
 from marquee.operators.profile import profile_columns
+from marquee.operators.timeline import carried, time_bucket
 from marquee.session import work_dir
 from marquee.sources.sinks import save_table
 from marquee.sources.tables import Tables
 
 
-def is_usable(r: str = "r") -> F.Column:
-    """Whether a parsed ratings answer is a record: it has a Title and an imdbID."""
-    return F.col(f"{r}.Title").isNotNull() & F.col(f"{r}.imdbID").isNotNull()
+def answer(text: str, schema: T.StructType = RATINGS_SCHEMA) -> F.Column:
+    """A usable ratings answer, one with a Title and an imdbID, as a row's ``r``; other texts give no row."""
+    return records(text, schema, "Title", "imdbID").alias("r")
 
 
 def usable_ratings(latest: DataFrame) -> DataFrame:
     """Parsed ratings answers with a non-NULL Title and imdbID: ``key, response_id, fetched_at, r``."""
-    return (latest.select("key", "response_id", "fetched_at", parse("body", RATINGS_SCHEMA).alias("r"))
-            .where(is_usable()))
+    return latest.select("key", "response_id", "fetched_at", answer("body"))
 
 
 def ratings_fields(*names: str) -> T.StructType:
@@ -41,8 +41,8 @@ def ratings_fields(*names: str) -> T.StructType:
 
 def latest_usable_ratings(responses: DataFrame, schema: T.StructType = RATINGS_SCHEMA) -> DataFrame:
     """Each ratings key's newest response, when it is a 200 with a usable answer: its fields in ``r``."""
-    return newest_answers(responses, "ratings", parse("body", schema).alias("r")) \
-        .where(is_usable()).select("key", "response_id", "fetched_at", "r")
+    return newest_answers(responses, "ratings", answer("body", schema)) \
+        .select("key", "response_id", "fetched_at", "r")
 
 
 def ratings_pairs(responses: DataFrame) -> DataFrame:
@@ -97,8 +97,7 @@ def ratings_wide_read(saved_state: DataFrame, sources: list[str] | None = None)
     """The analysis-ready ratings table from saved state, newest capture per imdbID."""
     sources = sources or DEFAULT_RATING_SOURCES
     rows = (saved_state.where(F.col("provider") == "ratings").distinct()
-            .select("captured_ms", "record", parse("record", RATINGS_SCHEMA).alias("r"))
-            .where(F.col("r.Title").isNotNull() & F.col("r.imdbID").isNotNull()))
+            .select("captured_ms", "record", answer("record")))
     best = rows.groupBy(F.col("r.imdbID").alias("imdbID")).agg(
         F.max(F.struct("captured_ms", "record", "r")).alias("w"))
     return best.select(
@@ -108,23 +107,26 @@ def ratings_wide_read(saved_state: DataFrame, sources: list[str] | None = None)
         F.timestamp_millis("w.captured_ms").alias("captured"))
 
 
-def refreshed_ratings(saved_state: DataFrame, responses: DataFrame, sources: list[str] | None = None) -> DataFrame:
-    """The ratings table over saved and landed answers: each title's newest usable answer, alone.
+def all_answers(saved_state: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every usable saved or landed ratings answer: ``imdbID``, ``captured``, the tie-breakers of equal times, and ``r``.
 
     At equal times a landed answer beats a saved one, then the greatest response
     id or record text decides.
     """
-    r = parse("text", ratings_fields("Year", "BoxOffice", "Ratings")).alias("r")
+    schema = ratings_fields("Year", "BoxOffice", "Ratings")
     saved = (saved_state.where(F.col("provider") == "ratings")
              .select(F.timestamp_millis("captured_ms").alias("captured"), F.lit(0).alias("rank"),
-                     F.lit(None).cast("long").alias("response_id"), F.col("record").alias("text"))
-             .select("captured", "rank", "response_id", "text", r))
+                     F.lit(None).cast("long").alias("response_id"), F.col("record").alias("text"), answer("record", schema)))
+    # The id decides between landed answers, so their text needn't be carried.
     landed = (responses.where((F.col("provider") == "ratings") & (F.col("status") == 200))
               .select(F.col("fetched_at").alias("captured"), F.lit(1).alias("rank"), "response_id",
-                      F.col("body").alias("text"))
-              # The id decides between landed answers, so their text needn't be carried.
-              .select("captured", "rank", "response_id", F.lit(None).cast("string").alias("text"), r))
-    best = saved.unionByName(landed).where(is_usable()).groupBy(F.col("r.imdbID").alias("imdbID")).agg(
+                      F.lit(None).cast("string").alias("text"), answer("body", schema)))
+    return saved.unionByName(landed).withColumn("imdbID", F.col("r.imdbID"))
+
+
+def refreshed_ratings(saved_state: DataFrame, responses: DataFrame, sources: list[str] | None = None) -> DataFrame:
+    """The ratings table over saved and landed answers: each title's newest usable answer, alone."""
+    best = all_answers(saved_state, responses).groupBy("imdbID").agg(
         F.max(F.struct("captured", "rank", "response_id", "text", "r")).alias("w"))
     titles = best.select("imdbID", F.col("w.r.Title").alias("Title"), F.col("w.r.Year").alias("Year"),
                          usd_to_long("w.r.BoxOffice").alias("BoxOffice"), F.col("w.r.Ratings").alias("ratings"),
@@ -139,6 +141,33 @@ def ratings_table_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(refreshed_ratings(t.saved_state, t.responses), work_dir(spark, "ratings_table") + "/ratings")
 
 
+def ratings_history(saved_state: DataFrame, responses: DataFrame, sources: list[str] | None = None) -> DataFrame:
+    """Every version of each title's ratings answer, with the span of time it held.
+
+    Answers in a row with the same values are one version. Of answers with equal
+    times one counts, as in ``refreshed_ratings``; those without a time are the oldest.
+    """
+    sources = sources or DEFAULT_RATING_SOURCES
+    values = F.struct(F.col("r.Title").alias("Title"), F.col("r.Year").alias("Year"), usd_to_long("r.BoxOffice").alias("BoxOffice"),
+                      *[rating_of(F.col("r.Ratings"), s).alias(rating_column(s)) for s in sources])
+    rows = (all_answers(saved_state, responses).select("imdbID", "captured", "rank", "response_id", "text", values.alias("v"))
+            .groupBy("imdbID", "captured").agg(F.max(F.struct("rank", "response_id", "text", "v"))["v"].alias("v"))
+            .withColumn("month", time_bucket("captured", "month")))
+    rows = carried(rows, ["imdbID"], "month", ["captured"], F.col("v"), "before")
+    new = F.when(~F.col("before").eqNullSafe(F.col("v")), F.struct("captured"))
+    spans = carried(rows, ["imdbID"], "month", ["captured"], new, "since", own=True) \
+        .groupBy("imdbID", "since").agg(F.min("v").alias("v"), F.count("*").alias("answers"))
+    order = Window.partitionBy("imdbID").orderBy("since")
+    return spans.select("imdbID", F.row_number().over(order).cast("long").alias("version"), "v.*",
+                        F.col("since.captured").alias("valid_from"), F.lead("since.captured").over(order).alias("valid_to"), "answers")
+
+
+def ratings_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every version of each title's ratings answer as a new table, beside the state it was read from."""
+    t = Tables(spark, folder)
+    return save_table(ratings_history(t.saved_state, t.responses), work_dir(spark, "ratings_history") + "/versions")
+
+
 def ratings_wide_read_job(spark: SparkSession, folder: str) -> DataFrame:
     return ratings_wide_read(Tables(spark, folder).saved_state)
 
@@ -148,8 +177,7 @@ def rating_source_drift(responses: DataFrame) -> DataFrame:
     that month's usable answers, to see sources appear and vanish."""
     answers = (responses.where((F.col("provider") == "ratings") & (F.col("status") == 200))
                .select("response_id", F.trunc(utc_date("fetched_at"), "month").alias("month"),
-                       parse("body", ratings_fields("Ratings")).alias("r"))
-               .where(is_usable())
+                       answer("body", ratings_fields("Ratings")))
                .select("month", "response_id", F.array_distinct(
                    F.transform("r.Ratings", lambda x: x["Source"])).alias("sources"))
                .distinct())
@@ -167,8 +195,7 @@ def rating_source_drift_job(spark: SparkSession, folder: str) -> DataFrame:
 def ratings_answers(responses: DataFrame) -> DataFrame:
     """Every landed 200 ratings response whose body is a JSON object, parsed; copies stay."""
     r = responses.where((F.col("provider") == "ratings") & (F.col("status") == 200))
-    return r.where(is_json_object("body")).select("response_id", F.from_json("body", RATINGS_SCHEMA)
-                                                  .alias("r"))
+    return r.select("response_id", records("body", RATINGS_SCHEMA).alias("r"))
 
 
 def column_profile(responses: DataFrame) -> DataFrame:
@@ -264,6 +291,32 @@ RATINGS_TABLE_REFRESH_SQL = _RATINGS_TABLE_SQL.format(candidates=f"""{_SAVED_RAT
 SELECT epoch_us(fetched_at), 1, response_id, body FROM responses WHERE provider = 'ratings' AND status = 200""")
 
 
+RATINGS_HISTORY_SQL = f"""
+WITH s AS ({_SAVED_RATINGS_SQL} UNION ALL
+SELECT epoch_us(fetched_at), 1, response_id, body FROM responses WHERE provider = 'ratings' AND status = 200),
+v AS (SELECT captured_us, rnk, rid, record, CASE WHEN json_valid(record) THEN record END AS j FROM s),
+r AS (SELECT * FROM v WHERE json_type(j) = 'OBJECT'
+        AND coalesce(json_type(j, '$.Title'), 'NULL') <> 'NULL' AND coalesce(json_type(j, '$.imdbID'), 'NULL') <> 'NULL'),
+w AS (SELECT j->>'imdbID' AS imdbID, captured_us, arg_max_null(j, (rnk, rid, record)) AS j FROM r GROUP BY 1, 2),
+x AS (SELECT *, CASE WHEN json_type(j, '$.Ratings') = 'ARRAY'
+                     THEN from_json(j->'Ratings', '[{{"Source":"VARCHAR","Value":"VARCHAR"}}]') END AS ratings FROM w),
+c AS (SELECT imdbID, captured_us, j->>'Title' AS Title, j->>'Year' AS Year,
+  CASE WHEN regexp_full_match(regexp_replace(j->>'BoxOffice', '[$,\\-]', '', 'g'), '[0-9]+')
+       THEN TRY_CAST(regexp_replace(j->>'BoxOffice', '[$,\\-]', '', 'g') AS BIGINT) END AS BoxOffice,
+  list_max([e.Value FOR e IN ratings IF e.Source = 'Critic Circle']) AS Rating_CriticCircle,
+  list_max([e.Value FOR e IN ratings IF e.Source = 'Audience Meter']) AS Rating_AudienceMeter,
+  list_max([e.Value FOR e IN ratings IF e.Source = 'Review Index']) AS Rating_ReviewIndex,
+  list_max([e.Value FOR e IN ratings IF e.Source = 'Film Ledger']) AS Rating_FilmLedger FROM x),
+p AS (SELECT *, row(Title, Year, BoxOffice, Rating_CriticCircle, Rating_AudienceMeter, Rating_ReviewIndex, Rating_FilmLedger)::VARCHAR AS all_values FROM c),
+l AS (SELECT *, lag(all_values) OVER (PARTITION BY imdbID ORDER BY captured_us NULLS FIRST) IS DISTINCT FROM all_values AS new FROM p),
+n AS (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY imdbID ORDER BY captured_us NULLS FIRST) AS version FROM l),
+g AS (SELECT imdbID, version, Title, Year, BoxOffice, Rating_CriticCircle, Rating_AudienceMeter, Rating_ReviewIndex, Rating_FilmLedger,
+             CASE WHEN count(*) = count(captured_us) THEN min(captured_us) END AS since, count(*) AS answers FROM n GROUP BY ALL)
+SELECT imdbID, version, Title, Year, BoxOffice, Rating_CriticCircle, Rating_AudienceMeter, Rating_ReviewIndex, Rating_FilmLedger,
+       make_timestamp(since) AS valid_from, make_timestamp(lead(since) OVER (PARTITION BY imdbID ORDER BY version)) AS valid_to, answers FROM g
+"""
+
+
 def _column_profile_sql() -> str:
     parts = []
     for f in RATINGS_TEXT_FIELDS:

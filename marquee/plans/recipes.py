@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.payloads import parse_array
 from marquee.functions.text import strict_long, trim_space
 from marquee.session import work_dir
 from marquee.sources.sinks import save_table, to_json_records
 from marquee.sources.tables import Tables
 
-INGREDIENTS = T.ArrayType(T.StructType([
+INGREDIENT = T.StructType([
     T.StructField("title", T.StringType()),
     T.StructField("quantity", T.StringType()),
-]))
+])
 
 
 def split_recipes(recipe_lines: DataFrame) -> DataFrame:
@@ -33,9 +34,7 @@ def split_recipes(recipe_lines: DataFrame) -> DataFrame:
         "line_no", "line", F.size(parts).alias("_n"),
         trim_space(F.get(parts, 0)).alias("_id"), F.get(parts, 1).alias("recipe_name"),
         trim_space(F.get(parts, 2)).alias("_json"))
-    is_array = F.json_array_length("_json").isNotNull()
-    ingredients = F.when(is_array, F.from_json("_json", INGREDIENTS))
-    parsed = parsed.select("*", strict_long("_id").alias("recipe_id"), ingredients.alias("ingredients"))
+    parsed = parsed.select("*", strict_long("_id").alias("recipe_id"), parse_array("_json", INGREDIENT).alias("ingredients"))
     bad_json = (F.col("ingredients").isNull()
                 | F.exists("ingredients", lambda x: x.isNull()))
     reason = (F.when(F.col("_n") < 3, "split").when(F.col("recipe_id").isNull(), "id")

@@ -1,8 +1,7 @@
 """One refresh: the filmography, the four provider runs and their report.
 
-The runs share one state store and are independent of each other, so Spark
-schedules their jobs as they come; each run appends to the state without
-rewriting it. The report counts what each run attempted and how it ended.
+The runs share one state store and follow one another; each appends to the
+state without rewriting it. The report counts what each run attempted and how it ended.
 """
 
 from __future__ import annotations

@@ -40,16 +40,25 @@ def has_record(provider: Column, body: Column) -> Column:
             .otherwise(F.lit(True)))
 
 
-def validate_responses(responses: DataFrame) -> DataFrame:
-    """One reason per distinct response: status, empty, bad_json, no_record, redirect or ok."""
+def reason() -> Column:
+    """Why a response can't be used: status, empty, bad_json, no_record or redirect; ok if it can."""
     p, b = F.col("provider"), F.col("body")
-    reason = (F.when(F.col("status") != 200, "status")
-              .when(blank(b), "empty")
-              .when(p.isin(JSON_PROVIDERS) & ~is_json_object(b), "bad_json")
-              .when(p.isin(JSON_PROVIDERS) & ~has_record(p, b), "no_record")
-              .when((p == "boxoffice") & (url_path_stem("url") != F.col("key")), "redirect")
-              .otherwise("ok"))
-    return responses.select("response_id", "provider", "key", reason.alias("reason")).distinct()
+    return (F.when(F.col("status") != 200, "status")
+            .when(blank(b), "empty")
+            .when(p.isin(JSON_PROVIDERS) & ~is_json_object(b), "bad_json")
+            .when(p.isin(JSON_PROVIDERS) & ~has_record(p, b), "no_record")
+            .when((p == "boxoffice") & (url_path_stem("url") != F.col("key")), "redirect")
+            .otherwise("ok"))
+
+
+def validate_responses(responses: DataFrame) -> DataFrame:
+    """One reason per distinct response."""
+    return responses.select("response_id", "provider", "key", reason().alias("reason")).distinct()
+
+
+def quarantined(responses: DataFrame) -> DataFrame:
+    """The distinct unusable responses with their reason. Bodies of usable ones are read but never shuffled."""
+    return responses.withColumn("reason", reason()).where(F.col("reason") != "ok").distinct()
 
 
 def response_validation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +66,7 @@ def response_validation_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out = work_dir(spark, "response_validation")
     checked = save_table(validate_responses(t.responses), f"{out}/checked")
-    bad = checked.where(F.col("reason") != "ok").select("response_id", "reason")
-    save_table(t.responses.join(bad.hint("shuffle_hash"), "response_id").distinct(), f"{out}/quarantine")
+    save_table(quarantined(t.responses), f"{out}/quarantine")
     return checked
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.payloads import SEARCH_SCHEMA, parse
+from marquee.functions.payloads import SEARCH_SCHEMA, records
 from marquee.functions.text import trim_space
 from marquee.operators.latest import newest_answers
 from marquee.sources.tables import Tables
@@ -36,18 +36,17 @@ def hit_rows(rec: Column) -> Column:
 
 def search_hits(answers: DataFrame) -> DataFrame:
     """Rows of answers ``(key, response_id, url, fetched_at, body)``: one per hit or not-found."""
-    return hits_of(answers.select("key", "response_id", "url", "fetched_at", parse("body", SEARCH_SCHEMA).alias("r")))
+    return hits_of(answers.select("key", "response_id", "url", "fetched_at", records("body", SEARCH_SCHEMA, "resultCount").alias("r")))
 
 
 def hits_of(parsed: DataFrame) -> DataFrame:
-    """``search_hits`` of answers already parsed into ``r``."""
-    usable = parsed.where(F.col("r.resultCount").isNotNull())
-    return usable.select("key", "response_id", "url", "fetched_at", F.inline(hit_rows(F.col("r"))))
+    """``search_hits`` of usable answers already parsed into ``r``."""
+    return parsed.select("key", "response_id", "url", "fetched_at", F.inline(hit_rows(F.col("r"))))
 
 
 def latest_search_answers(responses: DataFrame) -> DataFrame:
-    """Each search key's newest response when it is a 200, parsed into ``r``."""
-    return newest_answers(responses, "search", parse("body", SEARCH_SCHEMA).alias("r"))
+    """Each search key's newest response when it is a usable 200, parsed into ``r``."""
+    return newest_answers(responses, "search", records("body", SEARCH_SCHEMA, "resultCount").alias("r"))
 
 
 def search_hits_flat(responses: DataFrame) -> DataFrame:

@@ -130,9 +130,8 @@ def subset_cut_job(spark: SparkSession, folder: str) -> DataFrame:
     """Select people, cut the title dumps, save people and cuts as TSV, return the saved cuts."""
     t = Tables(spark, folder)
     out = work_dir(spark, "subset")
-    people = select_people(t.name_basics, t.wanted)
-    write_tsv_subset(people.select(*PEOPLE_COLUMNS), f"{out}/name_basics")
-    cuts = cut_dumps(people, {n: getattr(t, n) for n in CUT_KEYS})
+    write_tsv_subset(select_people(t.name_basics, t.wanted).select(*PEOPLE_COLUMNS), f"{out}/name_basics")
+    cuts = cut_dumps(scan_tsv_subset(spark, f"{out}/name_basics"), {n: getattr(t, n) for n in CUT_KEYS})
     saved = {}
     for name, df in cuts.items():
         write_tsv_subset(df, f"{out}/{name}")

@@ -7,7 +7,9 @@ single task, so what several jobs need of a large dump is saved as Parquet once
 and read from there.
 
 Subsets cut from the dumps are saved as tab-separated text with a header, a
-missing value written as an empty field, quotes doubled, and blanks kept.
+missing value written as an empty field, quotes doubled, and blanks and line
+breaks kept. A file that may hold line breaks can't be split between tasks, so
+subsets are saved in files of bounded length.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ _SUBSET_OPTIONS = {
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "maxRecordsPerFile": "500000",
 }
 
 

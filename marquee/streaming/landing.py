@@ -30,9 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.functions.payloads import RATINGS_SCHEMA, SEARCH_SCHEMA, parse
+from marquee.functions.payloads import SEARCH_SCHEMA, records
 from marquee.functions.text import hour_of, usd_to_long
+from marquee.operators.timeline import carried, time_bucket
 from marquee.plans import boxoffice
+from marquee.plans.ratings import answer
 from marquee.plans.search import hit_rows
 from marquee.session import work_dir
 
@@ -81,8 +83,7 @@ def streaming_response_dedup(spark: SparkSession, stream: DataFrame, out: str) -
 def search_hit_stream(stream: DataFrame) -> DataFrame:
     """Hit rows of every distinct usable search response, once per ``response_id``."""
     s = stream.where((F.col("provider") == "search") & (F.col("status") == 200))
-    s = s.select("response_id", "key", "fetched_at", parse("body", SEARCH_SCHEMA).alias("rec")) \
-        .where(F.col("rec.resultCount").isNotNull())
+    s = s.select("response_id", "key", "fetched_at", records("body", SEARCH_SCHEMA, "resultCount").alias("rec"))
     s = s.dropDuplicates(["response_id"])
     return s.select("response_id", "key", "fetched_at", F.inline(hit_rows(F.col("rec")))) \
         .select("response_id", "key", "hit", "trackName", "trackId", "fetched_at")
@@ -100,8 +101,7 @@ def streaming_search_hits(spark: SparkSession, stream: DataFrame, out: str) -> D
 def ratings_updates(stream: DataFrame) -> DataFrame:
     """Streaming aggregation: each key's newest usable ratings answer."""
     r = stream.where((F.col("provider") == "ratings") & (F.col("status") == 200))
-    r = r.select("key", "response_id", "fetched_at", parse("body", RATINGS_SCHEMA).alias("r")) \
-        .where(F.col("r.Title").isNotNull() & F.col("r.imdbID").isNotNull())
+    r = r.select("key", "response_id", "fetched_at", answer("body"))
     best = F.max(F.struct(
         "fetched_at", "response_id", F.col("r.imdbID").alias("imdbID"),
         F.col("r.Title").alias("Title"), F.col("r.Year").alias("Year"),
@@ -147,6 +147,34 @@ def streaming_provider_status_windows(spark: SparkSession, stream: DataFrame, ou
     return current_status_windows(spark.read.parquet(f"{out}/rows"))
 
 
+# Unanswered failures ----------------------------------------------------------------------
+def unanswered_failures(responses: DataFrame, wait: str = "24 hours") -> DataFrame:
+    """Failed responses whose key has no success within ``wait``, once that time has passed.
+
+    Time is that of the newest response. Each failure is compared with the first
+    success after it alone, so a key with very many failures costs no more than others.
+    """
+    now = responses.agg(F.max("fetched_at").alias("now"))
+    rows = responses.select("response_id", "provider", "key", "status", "fetched_at", (F.col("status") == 200).alias("ok")) \
+        .dropDuplicates(["response_id"]).withColumn("day", time_bucket("fetched_at", "day"))
+    # At equal times a success stands after the failures, as it answers them.
+    success = F.when(F.col("ok"), F.struct("fetched_at"))
+    due = F.col("fetched_at") + F.expr(f"INTERVAL {wait}")
+    failures = carried(rows, ["provider", "key"], "day", ["fetched_at", "ok"], success, "answer", back=False).where(~F.col("ok")) \
+        .withColumn("due_at", due).where(F.col("answer").isNull() | (F.col("answer.fetched_at") > F.col("due_at")))
+    return failures.join(F.broadcast(now), F.col("due_at") <= F.col("now")) \
+        .select("response_id", "provider", "key", "status", F.col("fetched_at").alias("failed_at"), "due_at")
+
+
+def streaming_unanswered_failures(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """Keep what alerts need of each response; they are worked out on reading, so that a late success withdraws one."""
+    q = (stream.select("response_id", "provider", "key", "status", "fetched_at").writeStream.format("parquet")
+         .option("path", f"{out}/rows").option("checkpointLocation", f"{out}/checkpoint")
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+    return unanswered_failures(spark.read.parquet(f"{out}/rows"))
+
+
 # Box-office pages -------------------------------------------------------------------------
 def _parse_landed_pages(path: str):
     """Append the rows of each key's newest 200 page of a batch, with the page they come from."""
@@ -203,6 +231,12 @@ def streaming_provider_status_windows_job(spark: SparkSession, folder: str) -> D
                                              work_dir(spark, "stream_status_windows"))
 
 
+def streaming_unanswered_failures_job(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for every failed fetch that no success for the same key follows within a day."""
+    return streaming_unanswered_failures(spark, responses_stream(spark, folder),
+                                         work_dir(spark, "stream_unanswered"))
+
+
 def streaming_box_office_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed box-office rows kept current as pages land; a newer page replaces a key's rows."""
     return streaming_box_office_pages(spark, responses_stream(spark, folder),
@@ -249,3 +283,11 @@ STREAMING_PROVIDER_STATUS_WINDOWS_SQL = """
 SELECT provider, date_trunc('hour', fetched_at) AS window_start, status, count(DISTINCT response_id) AS responses
 FROM responses GROUP BY 1, 2, 3
 """
+
+STREAMING_UNANSWERED_FAILURES_SQL = """
+WITH d AS (SELECT DISTINCT ON (response_id) response_id, provider, key, status, fetched_at FROM responses)
+SELECT response_id, provider, key, status, fetched_at AS failed_at, fetched_at + INTERVAL 24 HOUR AS due_at FROM d f
+WHERE status <> 200 AND fetched_at + INTERVAL 24 HOUR <= (SELECT max(fetched_at) FROM d)
+  AND NOT EXISTS (SELECT 1 FROM d s WHERE s.provider = f.provider AND s.key = f.key AND s.status = 200
+                  AND s.fetched_at BETWEEN f.fetched_at AND f.fetched_at + INTERVAL 24 HOUR)
+"""

@@ -22,12 +22,14 @@ def test_dump_reads_with_quoting_off(spark, scratch):
 def test_subset_round_trip_keeps_awkward_values(spark, scratch):
     long_name = "Ö" * 350
     rows = [("nm1", '"lone', "  blanks  "), ("nm2", 'doubled "" quotes', "\\N"),
-            ("nm3", "東京物語", long_name), ("nm4", "", "x")]
+            ("nm3", "東京物語", long_name), ("nm4", "", "x"), ("nm5", "two\nlines\r\nand\rmore", "\n"),
+            ("nm6", 'a "quoted\nbreak"\t', "\r\n end")]
     df = spark.createDataFrame(rows, "nconst string, a string, b string")
     write_tsv_subset(df, os.path.join(scratch, "people"))
     back = {r.nconst: (r.a, r.b) for r in scan_tsv_subset(spark, os.path.join(scratch, "people")).collect()}
     assert back == {"nm1": ('"lone', "  blanks  "), "nm2": ('doubled "" quotes', None),
-                    "nm3": ("東京物語", long_name), "nm4": ("", "x")}
+                    "nm3": ("東京物語", long_name), "nm4": ("", "x"), "nm5": ("two\nlines\r\nand\rmore", "\n"),
+                    "nm6": ('a "quoted\nbreak"\t', "\r\n end")}
 
 
 def test_recipes_split_and_quarantine(spark):
@@ -37,14 +39,19 @@ def test_recipes_split_and_quarantine(spark):
              (3, ' x1 | Bad id | []'),
              (4, ' 9 | Cut | [{"title": "salt", "quan'),
              (5, ' 10 | Pipe | [{"title": "a|b"}]'),
-             (6, 'no separators')]
+             (6, 'no separators'),
+             (7, ' 11 | After | [{"title": "salt"}] junk'),
+             (8, ' 12 | Two | [{"title": "salt"}], []'),
+             (9, ' 13 | Object | {"title": "salt"}'),
+             (10, ' 14 | Element | [{"title": "salt"}, 5]')]
     good, bad = recipe_records(spark.createDataFrame(lines, "line_no long, line string"))
     g = {r.line_no: r for r in good.collect()}
     assert set(g) == {1, 5}
     assert (g[1].recipe_id, g[1].recipe_name) == (7, "  Soup  ")
     assert [tuple(i) for i in g[1].ingredients] == [("leek", "1 kg")]
     assert [tuple(i) for i in g[5].ingredients] == [("a|b", None)]
-    assert {r.line_no: r.reason for r in bad.collect()} == {3: "id", 4: "json", 6: "split"}
+    assert {r.line_no: r.reason for r in bad.collect()} == {
+        3: "id", 4: "json", 6: "split", 7: "json", 8: "json", 9: "json", 10: "json"}
 
 
 def test_state_load_empty_provider(spark, sf001):
@@ -137,3 +144,42 @@ def test_one_malformed_element_costs_only_itself(spark):
     assert [tuple(r.p) for r in ratings] == [("A", "7/10")]
     hits = df.select(parse("s", SEARCH_SCHEMA).alias("rec")).select(F.inline(hit_rows(F.col("rec")))).collect()
     assert [(h.hit, h.trackName, h.trackId) for h in hits] == [(0, None, None), (1, "n", 7)]
+
+
+def test_malformed_parts_of_an_answer_leave_the_rest(spark):
+    from marquee.functions.payloads import RATINGS_SCHEMA, parse
+    # Made-up answers: a rating that is no object, ratings that are no list, text after the object.
+    bodies = ['{"Title": "a", "Ratings": ["bad", {"Source": "s", "Value": "1"}]}', '{"Title": "a", "Ratings": 5}',
+              '{"Title": "a", "Year": {"n": 1}, "Ratings": [{"Source": "s"}]}', '{"Title": "a"}]', '{"Title": "a"}]x}', 'null', "[]"]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string").select(parse("body", RATINGS_SCHEMA).alias("r"))
+    got = [r.r and (r.r.Title, r.r.Year, r.r.Ratings and [tuple(x) for x in r.r.Ratings]) for r in df.collect()]
+    assert got == [("a", None, [(None, None), ("s", "1")]), ("a", None, None), ("a", '{"n":1}', [("s", None)]), None, None, None, None]
+
+
+def test_old_rating_columns_are_replaced_and_unrated_titles_stay(spark):
+    from marquee.plans.ratings import replace_rating_columns
+    df = spark.createDataFrame([("tt1", "90%", "old", [("Film Ledger", "7"), ("Film Ledger", "8")]), ("tt2", "80%", "old", None)],
+                               "imdbID string, Rating_CriticCircle string, Rating_Gone string, r array<struct<Source: string, Value: string>>")
+    out = replace_rating_columns(df, "r", ["Critic Circle", "Film Ledger"])
+    assert out.columns == ["imdbID", "Rating_CriticCircle", "Rating_FilmLedger"]
+    assert sorted(map(tuple, out.collect())) == [("tt1", None, "8"), ("tt2", None, None)]
+
+
+def test_history_of_export_files_saves_whether_the_due_one_is_there(spark, scratch):
+    import datetime as dt
+    import glob
+    import gzip
+    import json
+
+    from marquee.plans.catalog import popularity_history_of_files
+    from marquee.session import checkpoint_root
+    for name, popularity in [("movie_ids_12_01_2025.json.gz", 2.0), ("movie_ids_03_15_2026.json.gz", 5.0)]:
+        with gzip.open(os.path.join(scratch, name), "wt") as f:
+            f.write(json.dumps({"id": 7, "original_title": "T", "popularity": popularity}) + "\n")
+    before = set(glob.glob(f"{checkpoint_root(spark)}/marquee/popularity-*"))
+    for day, present in [(dt.date(2026, 3, 16), True), (dt.date(2026, 3, 15), False)]:
+        row = popularity_history_of_files(spark, scratch, day).first()
+        assert (row.id, row.exports, row.change, row.listed) == (7, 2, 3.0, True)
+        new = set(glob.glob(f"{checkpoint_root(spark)}/marquee/popularity-*")) - before
+        before |= new
+        assert spark.read.parquet(f"{new.pop()}/expected_export").first().present == present

@@ -42,6 +42,7 @@ CASES = [
     (landing.streaming_search_hits, landing.STREAMING_SEARCH_HITS_SQL),
     (landing.streaming_ratings_ingest, landing.STREAMING_RATINGS_INGEST_SQL),
     (landing.streaming_provider_status_windows, landing.STREAMING_PROVIDER_STATUS_WINDOWS_SQL),
+    (landing.streaming_unanswered_failures, landing.STREAMING_UNANSWERED_FAILURES_SQL),
 ]
 
 
