@@ -46,17 +46,27 @@ def test_every_token_lies_in_exactly_one_piece(spark):
 
 
 @needs_tokenizer
-def test_pieces_encode_like_whole_texts():
+def test_tokens_equal_those_of_the_library():
+    import json
     import random
 
     file = open(TOKENIZER, encoding="utf-8").read()
     library, encoder = Tokenizer.from_str(file), packing.Encoder(file)
     draw = random.Random(1)
-    texts = ["".join(draw.choices(" \t\n\r ab'sé1.,<漢  \x1f\x85", k=draw.randrange(30))) for _ in range(5000)]
+    texts = ["".join(draw.choices(" \t\n\r ab'sért1²½.,<_漢e\u0301\u3000\xa0\x1f\x85\u2028", k=draw.randrange(30))) for _ in range(20_000)]
+    texts += ["a" + " \n" * 3000 + end for end in ("", "b", "\u3000c", "\x1cd", " e")]
+    texts += list(json.loads(file)["model"]["vocab"]) + [library.decode([i]) for i in range(50_256)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@needs_tokenizer
+@pytest.mark.parametrize("text", [" " * 3_000_000, "ab" * 500_000, "\n" * 1_000_000 + "x", "-" * 1_000_000])
+def test_very_long_runs(text):
+    encoder = packing.Encoder(open(TOKENIZER, encoding="utf-8").read())
+    assert encoder.encoding.decode(next(encoder.encode([text])).tolist()) == text
+
+
 @pytest.mark.parametrize("dimensions,bits", [(2, 5), (3, 3), (4, 2)])
 def test_curve_visits_every_cell_and_moves_one_step_at_a_time(dimensions, bits):
     cells = np.indices((1 << bits,) * dimensions).reshape(dimensions, -1).T
