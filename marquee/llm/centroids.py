@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import named, row_struct, unpacked
+from marquee.llm.common import Portable, named, row_struct, unpacked
 from marquee.sources.tables import Tables
 
 LEAF = 6
@@ -148,7 +148,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 40, rounds: int = 5, siz
     centroids = starts(vectors, clusters, size, scale, seed, key, vector)
     inertia = np.zeros(len(centroids), np.int64)
     for turn in range(rounds + 1 if len(centroids) else 0):
-        tree = spark.sparkContext.broadcast(VantagePointTree(centroids))
+        tree = spark.sparkContext.broadcast(Portable(VantagePointTree(centroids)))
 
         def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A row for each cluster: its summed components, then its number of vectors and summed distance.
@@ -171,7 +171,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 40, rounds: int = 5, siz
         else:
             inertia = sums[:, size + 1]
 
-    last = spark.sparkContext.broadcast(VantagePointTree(centroids)) if len(centroids) else None
+    last = spark.sparkContext.broadcast(Portable(VantagePointTree(centroids))) if len(centroids) else None
 
     def nearest(column: pa.Array) -> pa.Array:
         kept, rows = whole(column, size, scale)

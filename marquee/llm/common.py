@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,16 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+class Portable:
+    """Wraps a value for a broadcast, so that workers can read it without this package; there it is the value itself."""
+
+    def __init__(self, value):
+        self.value = value
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def named(column: str) -> Column:
     """A column by its exact name, dots and backticks included."""
     return F.col("`" + column.replace("`", "``") + "`")

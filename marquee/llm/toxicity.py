@@ -30,24 +30,28 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import named, row_struct, unpacked
+from marquee.llm.common import Portable, named, row_struct, unpacked
 from marquee.sources.tables import Tables
 
 LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
 BLOCK = 512
-COMMON = 512  # terms with dense rows in the index
+COMMON = 1024  # terms with dense rows in the index
+PART = 1 << 20
 QUERIES = 128  # texts searched at a time
-ROUNDING = 1e-5  # more than the rounding error of a cosine
+TOGETHER = 8  # blocks searched at a time
+DIGITS, PLACES = 10 ** 5, 1 << 32
+ROUNDING = 2e-5  # more than the rounding error of a cosine
 PRIOR = 3.0
 RESULT = "score double, evidence array<struct<doc_id: string, similarity: double, toxic: double>>"
 
@@ -65,16 +69,34 @@ class Vocabulary:
         self.numbers = {t: i for i, t in enumerate(words)}
         self.stems = [np.array([self.numbers[t[:n] + "*"] if len(t) > n and t[-1] != "*" else -1 for t in words], np.int32) for n in STEMS]
 
+    def __getstate__(self):
+        return " ".join(self.numbers), self.stems
+
+    def __setstate__(self, state):
+        words, self.stems = state
+        self.numbers = {t: i for i, t in enumerate(words.split())}
+
+    def held(self, words: Collection[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of distinct words and of their stems, and which word each is of; those without a number left out."""
+        get = self.numbers.get
+        ids = np.fromiter(map(get, words, repeat(-1)), np.int32, len(words))
+        new = [(k, i) for k, (w, known) in enumerate(zip(words, (ids >= 0).tolist())) if not known
+               for n in STEMS if len(w) > n and (i := get(w[:n] + "*")) is not None]
+        place = np.flatnonzero(ids >= 0)
+        ids = ids[place]
+        more = np.array(new, np.int64).reshape(-1, 2)
+        all_ids = np.concatenate([ids, *(s[ids] for s in self.stems), more[:, 1]])
+        places = np.concatenate([place] * (1 + len(STEMS)) + [more[:, 0]])
+        there = all_ids >= 0
+        return all_ids[there], places[there]
+
     def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of a text's terms, rising, and how often it has each."""
-        found, get = Counter(LETTERS.findall(text.lower())), self.numbers.get
-        ids, times = np.fromiter(map(get, found, repeat(-1)), np.int32, len(found)), np.fromiter(found.values(), np.int32, len(found))
-        new = [(i, n) for (w, n), known in zip(found.items(), (ids >= 0).tolist()) if not known
-               for k in STEMS if len(w) > k and (i := get(w[:k] + "*")) is not None]
-        held = np.concatenate([ids, *(np.where(ids >= 0, s[ids], -1) if len(s) else ids for s in self.stems), np.array([i for i, _ in new], np.int32)])
-        times = np.concatenate([times] * (1 + len(STEMS)) + [np.array([n for _, n in new], np.int32)])
-        numbers, place = np.unique(held[held >= 0], return_inverse=True)
-        return numbers, np.bincount(place, times[held >= 0], len(numbers)).astype(np.int32)
+        found = Counter(LETTERS.findall(text.lower()))
+        ids, places = self.held(found)
+        times = np.fromiter(found.values(), np.int32, len(found))
+        numbers, place = np.unique(ids, return_inverse=True)
+        return numbers, np.bincount(place, times[places], len(numbers)).astype(np.int32)
 
 
 @dataclass
@@ -88,67 +110,109 @@ class Vectors:
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
 
-    def weighted(self, scale: np.ndarray) -> Vectors:
-        """From counts of terms to weights, each vector of length 1."""
-        raw, owners = np.log(self.values, dtype=np.float32), self.owners()
-        raw += 1
-        raw *= scale.astype(np.float32, copy=False)[self.numbers]
-        raw /= np.sqrt(np.bincount(owners, raw * raw, len(self.starts) - 1)).astype(np.float32)[owners]
-        return Vectors(self.starts, self.numbers, raw)
+    def raw(self, scale: np.ndarray) -> np.ndarray:
+        """The weights of counted terms before vectors get length 1."""
+        return weigh(self.values) * scale.astype(np.float32, copy=False)[self.numbers]
+
+    def lengths(self, scale: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(self.starts) - 1, np.float32)
+        for i in range(0, len(out), BLOCK):  # in parts, to save memory
+            starts = self.starts[i:i + BLOCK + 1]
+            part = Vectors(starts - starts[0], self.numbers[starts[0]:starts[-1]], self.values[starts[0]:starts[-1]])
+            out[i:i + BLOCK] = np.sqrt(np.bincount(part.owners(), np.square(part.raw(scale)), len(starts) - 1))
+        return out
+
+
+def add_up(numbers: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """The sum of weights, or the count, for each number; in parts, to save memory."""
+    out = np.zeros(size)
+    for i in range(0, len(numbers), PART):
+        out += np.bincount(numbers[i:i + PART], None if weights is None else weights[i:i + PART], size)
+    return out
+
+
+def weigh(times: np.ndarray) -> np.ndarray:
+    """The weight of a term that occurs so often; 0 if it doesn't."""
+    table = np.append(0, 1 + np.log(np.arange(1, times.max(initial=0) + 1))).astype(np.float32)
+    return table[times]
 
 
 class BlockMaxIndex:
     """Unit vectors in blocks of ``BLOCK``, each with the greatest weight of every common term.
 
     The ``common`` terms that most vectors have are dense rows; each other term
-    is a list of the vectors that have it.
+    is a list of the vectors that have it. An index of counts is a third as large as
+    one of weights, so that is what is sent to tasks, which call ``weigh``.
     """
 
     def __init__(self, vectors: Vectors, size: int, common: int = COMMON):
         self.blocks = -(-(len(vectors.starts) - 1) // BLOCK)
         owners, numbers = vectors.owners(), vectors.numbers
-        most = np.argsort(-np.bincount(numbers, minlength=size), kind="stable")[:common]
+        many = add_up(numbers, size).astype(np.int64)
+        most = np.argsort(-many, kind="stable")[:common]
         self.row = np.full(size, -1, np.int32)
         self.row[most] = np.arange(len(most))
-        dense = self.row[numbers] >= 0
-        self.dense = np.zeros((self.blocks, len(most), BLOCK), np.float32)
-        for start in range(0, len(numbers), 1 << 20):  # in parts, to save memory
-            at = start + np.flatnonzero(dense[start:start + (1 << 20)])
-            self.dense[owners[at] // BLOCK, self.row[numbers[at]], owners[at] % BLOCK] = vectors.values[at]
+        self.dense = np.zeros((self.blocks, len(most), BLOCK), vectors.values.dtype)
+        many[most] = 0
+        self.first = np.append(0, np.cumsum(many))
+        self.at, self.weight = np.zeros(self.first[-1], np.min_scalar_type(len(vectors.starts))), np.zeros(self.first[-1], vectors.values.dtype)
+        filled = self.first[:-1].copy()
+        for start in range(0, len(numbers), PART):
+            here = slice(start, start + PART)
+            number, owner, value = numbers[here], owners[here], vectors.values[here]
+            row = self.row[number]
+            at = np.flatnonzero(row >= 0)
+            self.dense[owner[at] // BLOCK, row[at], owner[at] % BLOCK] = value[at]
+            at = np.flatnonzero(row < 0)
+            at = at[np.argsort(number[at], kind="stable")]
+            found, first, n = np.unique(number[at], return_index=True, return_counts=True)
+            place = np.repeat(filled[found] - first, n) + np.arange(len(at))
+            self.at[place], self.weight[place] = owner[at], value[at]
+            filled[found] += n
+        self.most, self.best = most, self.dense.max(axis=2).T.copy()
+
+    def weigh(self, scale: np.ndarray, lengths: np.ndarray) -> None:
+        """Turn counts into the weights of unit vectors, given each term's scale and each vector's length before."""
+        self.weight = weigh(self.weight)
+        self.weight *= np.repeat(scale, np.diff(self.first))
+        self.weight /= lengths[self.at]
+        padded = np.append(lengths, np.ones(self.blocks * BLOCK - len(lengths), np.float32)).reshape(self.blocks, 1, BLOCK)
+        self.dense = weigh(self.dense)
+        self.dense *= scale[self.most][:, None]
+        self.dense /= padded
         self.best = self.dense.max(axis=2).T.copy()
-        order = np.flatnonzero(~dense)
-        order = order[np.argsort(numbers[order], kind="stable")]
-        self.at, self.weight = owners[order], vectors.values[order]
-        self.first = np.append(0, np.cumsum(np.bincount(numbers[order], minlength=size)))
 
     def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[int, float]]]:
         """For each query, given as term numbers and weights, the ``k`` entries of greatest cosine above 0."""
-        every = np.arange(len(queries))
         rare, asked = np.zeros((len(queries), self.blocks * BLOCK), np.float32), np.zeros((len(queries), len(self.best)), np.float32)
         for q, (numbers, weights) in enumerate(queries):
-            dense = self.row[numbers] >= 0
-            asked[q, self.row[numbers[dense]]] = weights[dense]
+            row = self.row[numbers]
+            dense = row >= 0
+            asked[q, row[dense]] = weights[dense]
             few = numbers[~dense]
             begin, end = self.first[few], self.first[few + 1]
             if len(few):
-                lists = [slice(a, b) for a, b in zip(begin.tolist(), end.tolist())]
-                rare[q] = np.bincount(np.concatenate([self.at[s] for s in lists]), np.concatenate([self.weight[s] for s in lists])
-                                      * np.repeat(weights[~dense], end - begin), rare.shape[1])
+                lists = list(map(slice, begin.tolist(), end.tolist()))
+                weight = np.concatenate(list(map(self.weight.__getitem__, lists)))
+                weight *= np.repeat(weights[~dense].astype(np.float32, copy=False), end - begin)
+                rare[q] = np.bincount(np.concatenate(list(map(self.at.__getitem__, lists))), weight, rare.shape[1])
         rare = rare.reshape(len(queries), self.blocks, BLOCK)
         bounds = rare.max(axis=2) + asked @ self.best
-        top, where = np.zeros((len(queries), k), np.float32), np.full((len(queries), k), -1)  # the best so far, by falling cosine
-        for b in np.argsort(-bounds.sum(axis=0), kind="stable"):
-            live = every[(bounds[:, b] > 0) & (bounds[:, b] >= top[:, -1] - ROUNDING)]
-            if not len(live):
-                continue
-            cosine = rare[live, b] + asked[live] @ self.dense[b]
-            for q, row, least in zip(live.tolist(), cosine, top[live, -1]):
-                better = np.flatnonzero(row > least)
-                if len(better):
-                    found, places = np.append(top[q], row[better]), np.append(where[q], b * BLOCK + better)
-                    order = np.lexsort((places, -found))[:k]
-                    top[q], where[q] = found[order], places[order]
-        return [[(i, min(1.0, c)) for i, c in zip(w, t) if c > 0] for w, t in zip(where.tolist(), top.tolist())]
+        # A cosine and its entry in one number, which orders equal cosines by entry. Cosines are
+        # rounded, since their last digits depend on the texts that are searched together.
+        top = np.zeros((len(queries), k), np.int64)
+        cosines = lambda packed: packed + PLACES - 1 >> PLACES.bit_length() - 1
+        order = np.argsort(-bounds.sum(axis=0), kind="stable")
+        for blocks in (order[i:i + TOGETHER] for i in range(0, len(order), TOGETHER)):
+            bound = bounds[:, blocks].max(axis=1)
+            live = np.flatnonzero((bound > 0) & (bound >= cosines(top.min(axis=1)) / DIGITS - ROUNDING))
+            if len(live):
+                cosine = rare[live[:, None], blocks] + (asked[live] @ self.dense[blocks]).transpose(1, 0, 2)
+                packed = np.rint(cosine * DIGITS).astype(np.int64) * PLACES - (blocks[:, None] * BLOCK + np.arange(BLOCK))
+                top[live] = np.partition(np.concatenate([top[live], packed.reshape(len(live), -1)], axis=1), -k)[:, -k:]
+        top = -np.sort(-top)
+        found = cosines(top)
+        return [[(i, min(1.0, c / DIGITS)) for i, c in zip(w, t) if c > 0] for w, t in zip((found * PLACES - top).tolist(), found.tolist())]
 
 
 @dataclass
@@ -158,6 +222,7 @@ class Model:
     vocabulary: Vocabulary
     scale: np.ndarray
     index: BlockMaxIndex | None
+    lengths: np.ndarray | None  # of the entries' vectors, until the index is weighed
     toxic: list[float]
     weight: list[int]
     ids: list[str]
@@ -166,13 +231,17 @@ class Model:
 
     def score(self, texts: list[str | None]) -> list[dict]:
         out: list[dict] = []
+        if self.index and self.lengths is not None:
+            self.index.weigh(self.scale, self.lengths)
+            self.lengths = None
         for start in range(0, len(texts), QUERIES):
             part = texts[start:start + QUERIES]
             if not self.index:
                 out += [self.vote([]) for _ in part]
                 continue
             counted = [self.vocabulary.counts(t or "") for t in part]
-            queries = [(n, Vectors(np.array([0, len(n)]), n, times).weighted(self.scale).values) for n, times in counted]
+            raw = [Vectors(np.array([0, len(n)]), n, times).raw(self.scale) for n, times in counted]
+            queries = [(n, r / max(np.sqrt(np.square(r, dtype=float).sum()), 1e-9)) for (n, _), r in zip(counted, raw)]
             out += [self.vote(near) for near in self.index.nearest(queries, self.neighbours)]
         return out
 
@@ -195,7 +264,7 @@ def clarity(numbers: np.ndarray, toxic: np.ndarray, base: float, size: int) -> n
     This is Chernoff's bound for the chance to see so many toxic texts by luck, as
     a negative logarithm; 0 for terms that are no more toxic than all examples.
     """
-    n, bad = np.bincount(numbers, minlength=size), np.bincount(numbers, toxic, size)
+    n, bad = add_up(numbers, size), add_up(numbers, size, toxic)
     if not 0 < base < 1:
         return np.zeros(size)
     share = bad / np.maximum(n, 1)
@@ -214,14 +283,16 @@ def learn(words: Vocabulary, idf: np.ndarray, examples: Vectors, toxic: np.ndarr
     share, kept = np.array([bad / n for n, bad, _ in entries]), np.zeros(len(ids), bool)
     kept[[i for *_, i in entries]] = True
     base = float(np.mean(toxic)) if len(ids) else 0.0
-    model = Model(words, idf, None, share.tolist(), [n for n, *_ in entries], [ids[i] for *_, i in entries], base, neighbours)
+    model = Model(words, idf, None, None, share.tolist(), [n for n, *_ in entries], [ids[i] for *_, i in entries], base, neighbours)
     if entries:
         held, sizes = kept[examples.owners()], np.diff(examples.starts)[kept]
-        distinct = Vectors(np.append(0, np.cumsum(sizes)), examples.numbers[held], examples.values[held])
-        del examples, held  # the largest arrays here
+        times = examples.values[held]
+        distinct = Vectors(np.append(0, np.cumsum(sizes)), examples.numbers[held], times.astype(np.min_scalar_type(times.max())))
+        del examples, held, times  # the largest arrays here
         # Squared, so that one clear term outweighs the hundreds of others in a long text.
-        model.scale = (idf * (1 + clarity(distinct.numbers, np.repeat(share, sizes), float(share.mean()), len(idf)) ** 2)).astype(np.float32)
-        model.index = BlockMaxIndex(distinct.weighted(model.scale), len(idf))
+        model.scale = (idf * (1 + clarity(distinct.numbers, np.repeat(share.astype(np.float32), sizes), float(share.mean()), len(idf)) ** 2)).astype(np.float32)
+        model.lengths = distinct.lengths(model.scale)
+        model.index = BlockMaxIndex(distinct, len(idf))
     return model
 
 
@@ -246,13 +317,13 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], ["term"])
 
     words = Vocabulary(sorted(rows.select("text").mapInArrow(distinct_terms, "term string").distinct().toArrow()["term"].to_pylist()))
-    size = len(words.numbers)
+    size, shared = len(words.numbers), docs.sparkSession.sparkContext.broadcast(Portable(words))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per = np.zeros(size + 1, np.int64)  # the last counts texts
         for batch in batches:
             for text_ in batch.column(0):
-                per[words.counts(text_.as_py())[0]] += 1
+                per[shared.value.held(set(LETTERS.findall(text_.as_py().lower())))[0]] += 1  # repeats count once
                 per[-1] += 1
         held = np.flatnonzero(per)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(per[held])], ["term", "n"])
@@ -265,16 +336,25 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [words.counts(t.as_py()) for t in batch.column("text")]
+            found = [shared.value.counts(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("toxic"), pa.array([n.astype(np.int32).tobytes() for n, _ in found], pa.binary()),
-                                              pa.array([times.tobytes() for _, times in found], pa.binary())], ["id", "toxic", "terms", "times"])
+                                              pa.array([times.tobytes() for _, times in found], pa.binary())],
+                                             ["id", "toxic", "terms", "times"])
 
     held = rows.select(F.col("id").cast("string").alias("id"), "toxic", "text") \
         .mapInArrow(counted, "id string, toxic int, terms binary, times binary").toArrow()  # ``examples`` rows
+    shared.destroy()
     held = held.sort_by([("id", "ascending"), ("toxic", "ascending")])
-    joined = lambda name: np.frombuffer(b"".join(x.as_py() for x in held[name]), np.int32)
-    starts = np.append(0, np.cumsum([len(x.as_py()) // 4 for x in held["terms"]], dtype=np.int64))
-    found = [Vectors(starts, joined("terms"), joined("times"))]
+    starts = np.append(0, np.cumsum(pc.binary_length(held["terms"]).to_numpy(), dtype=np.int64) // 4)
+
+    def joined(name: str) -> np.ndarray:
+        nonlocal held
+        out = np.frombuffer(b"".join(x.as_py() for x in held[name]), np.int32)
+        held = held.drop_columns(name)  # frees the largest columns one by one
+        return out.astype(np.min_scalar_type(out.max(initial=0)))
+
+    times = joined("times")
+    found = [Vectors(starts, joined("terms").astype(np.int32), times)]
     toxic, ids = held["toxic"].to_pylist(), held["id"].to_pylist()
     del held
     pa.default_memory_pool().release_unused()
@@ -283,9 +363,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, and ``evidence``, the nearest labelled examples."""
-    # The model travels with the function; the limit of fit() on examples bounds its size.
+    # The limit of fit() on examples bounds the size of the model.
+    shared = docs.sparkSession.sparkContext.broadcast(Portable(model))
+
     def batch(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts.to_pylist()), pa.struct([
+        return pa.array(shared.value.score(texts.to_pylist()), pa.struct([
             ("score", pa.float64()), ("evidence", pa.list_(pa.struct([("doc_id", pa.string()), ("similarity", pa.float64()), ("toxic", pa.float64())])))]))
 
     added = ["score", "evidence"]

@@ -19,7 +19,8 @@ templates meet URLs again in a join whose large side Spark can split.
 
 Defined results: a URL that is null or has no ``://`` has an empty host and path
 and is judged by the template of that empty path; repeated URLs count as often
-as they occur; without any examples every verdict is ``allow``.
+as they occur; the URLs of a host without any examples are allowed, unless a rule
+blocks them.
 """
 
 from __future__ import annotations
@@ -72,8 +73,9 @@ def templates(paths: DataFrame, depth: int = 4, children: int = 20, common: floa
         part = F.get("parts", F.lit(level))
         df = df.withColumn("part", F.when(F.size("parts") > level, part))
         nodes = df.where(F.col("part").isNotNull()).groupBy("host", "template", "part").agg(F.sum("n").alias("n"))
-        node = Window.partitionBy("host", "template")
-        kept = nodes.withColumn("kinds", F.count("*").over(node)).withColumn("all", F.sum("n").over(node)) \
+        # Totals are grouped and joined back, as a window would sort all segments of a hot host in one task.
+        totals = nodes.groupBy("host", "template").agg(F.count("*").alias("kinds"), F.sum("n").alias("all"))
+        kept = nodes.join(totals, ["host", "template"]) \
             .where((F.col("kinds") > children) & (F.col("n") >= common * F.col("all")) | (F.col("kinds") <= children)) \
             .select("host", "template", "part", F.lit(True).alias("fixed"))
         df = df.join(kept, ["host", "template", "part"], "left")
@@ -95,7 +97,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, url:
     counts = made.join(paths, ["host", "path"]).groupBy("host", "template").agg(
         F.coalesce(F.sum(F.when(F.col("said").isNotNull(), F.col("n"))), F.lit(0)).alias("seen"),
         F.coalesce(F.sum(F.when(F.col("said") == "block", F.col("n"))), F.lit(0)).alias("bad"))
-    total = counts.agg(F.sum("bad") / F.sum("seen")).first()[0] or 0.0
+    total = counts.agg(F.try_divide(F.sum("bad"), F.sum("seen"))).first()[0] or 0.0
     host, parent = Window.partitionBy("host"), Window.partitionBy("host", "parent")
     counts = counts.withColumn("parent", F.regexp_replace("template", r"/[^/]*$", ""))
     joint = F.sum("bad").over(parent) / F.sum("seen").over(parent)
@@ -105,7 +107,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, url:
     for c in ("seen", "bad"):
         counts = counts.withColumn("my_" + c, F.when(F.col("alone"), F.col(c)).otherwise(F.sum(c).over(merged)))
     host_rate = (F.sum("bad").over(host) + prior * total) / (F.sum("seen").over(host) + prior)
-    purity = counts.withColumn("host_rate", host_rate).select(
+    evident = F.sum("seen").over(host) > 0
+    purity = counts.withColumn("host_rate", F.when(evident, host_rate)).select(
         "host", "template", ((F.col("my_bad") + prior * F.col("host_rate")) / (F.col("my_seen") + prior)).alias("purity"))
     known = made.join(purity, ["host", "template"])
     judged = rows.join(known, ["host", "path"], "left").withColumn("rule", rule).withColumn(

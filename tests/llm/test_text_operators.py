@@ -150,3 +150,15 @@ def test_block_search_is_exact():
         for query, found in zip(queries, index.nearest([(np.array(list(q)), np.array(list(q.values()))) for q in queries], 10)):
             want = sorted((sum(x * v.get(t, 0) for t, x in query.items()) for v in vectors), reverse=True)[:10]
             assert np.allclose([c for _, c in found], [w for w in want if w > 0], atol=1e-5)
+
+
+def test_a_text_scores_the_same_in_any_company(spark):
+    rows = toxic_rows(600)
+    # Short texts of few words: many examples of either label are equally near.
+    short = [(1000 + i, f"alpha beta {'gamma delta epsilon zeta eta theta iota kappa'.split()[i % 8]} n{chr(97 + i // 8 % 26)}") for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 3 % 2) for i, _ in rows[::2] + short], "doc_id long, toxic int")
+    model = toxicity.fit(frame(spark, rows + short), labels)
+    texts = [t for _, t in rows[::13] + short[::7]] + ["alpha", "beta gamma"]
+    together = model.score(texts)
+    assert together[::-1] == model.score(texts[::-1])
+    assert together == [model.score([t])[0] for t in texts]
