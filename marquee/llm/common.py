@@ -42,17 +42,18 @@ def unpacked(df: DataFrame, source: DataFrame, added: list[str], row: str = "row
     return df.select(*[F.col(row).getField(c).alias(c) for c in names], *added)
 
 
-def rank_within(df: DataFrame, group: str, bucket: str, order: list[Column], rank: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, group: str, bucket: str, order: list[Column], rank: str = "rank",
+                counted: DataFrame | None = None) -> DataFrame:
     """Number the rows of each group from 0, ordered by ``bucket`` and then by ``order``.
 
     A group may hold any share of all rows. Only the rows of one bucket of one
     group are sorted together; the counts of the buckets before it, a table with
     one row for each group and bucket, supply where its numbers start.
     ``group`` and ``bucket`` must not be null, and both must depend on the row's
-    values alone.
+    values alone. ``counted`` may give the same groups and buckets from a cheaper table.
     """
     before = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (df.groupBy(F.col(group).alias("g"), F.col(bucket).alias("b")).agg(F.count("*").alias("n"))
+    starts = ((df if counted is None else counted).groupBy(F.col(group).alias("g"), F.col(bucket).alias("b")).agg(F.count("*").alias("n"))
               .select("g", "b", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
     here = Window.partitionBy(group, bucket).orderBy(*order)
     numbered = df.withColumn(rank, F.row_number().over(here) - 1)

@@ -14,8 +14,9 @@ Every item, and every passage of ``words`` words in it, keeps its rarest n-grams
 as seeds even if none is rare.
 
 Words are compared without ASCII case and punctuation. Items are searched in
-blocks of ``block`` items, each against all documents, so what is sent to the
-tasks is bounded however large the benchmark is.
+blocks of ``block`` items, each against all documents. What one block finds is
+saved by the digest of the text before the next block is read, so tasks and the
+driver hold one block at a time however large the benchmark is.
 
 Defined results: null and empty documents and items match nothing; an item
 shorter than the n-gram is searched by one n-gram of its length; equal items are
@@ -34,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import named, unpacked
+from marquee.session import work_dir
 from marquee.sources.tables import Tables
 
 TABLE = bytes.maketrans((string.ascii_uppercase + string.punctuation).encode(),
@@ -187,15 +189,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
         named(item).cast("string").alias("id"), named(item_text).cast("binary").alias("text"))
     parts = max(1, -(-items.count() // block))
     rows = docs.select(F.struct(*[named(c) for c in docs.columns]).alias("row"), named(text).cast("binary").alias("text"))
-    leaks = F.array().cast(LEAKS)
+    leaks, saved, folder = F.array().cast(LEAKS), False, work_dir(docs.sparkSession, "leaks")
     for part in range(parts):
         held = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).orderBy("id", "text").collect()
         texts = [words_of(r.text) for r in held]
         numbers = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
-        if numbers:
-            seeds = Seeds(texts, numbers, *word_odds(rows.select("text"), numbers), n, chance, least, words)
-            leaks = F.concat(leaks, _searcher(seeds, [r.id for r in held], score, words)("text"))
-    return rows.select("row", leaks.alias("leaks"))
+        if not numbers:
+            continue
+        seeds = Seeds(texts, numbers, *word_odds(rows.select("text"), numbers), n, chance, least, words)
+        leaks = _searcher(seeds, [r.id for r in held], score, words)("text")
+        if part < parts - 1:  # the last block is searched when the result is read
+            found = rows.select("text", leaks.alias("found")).where(F.size("found") > 0)
+            found.select(F.sha2("text", 256).alias("digest"), "found").dropDuplicates(["digest"]).write.mode("append").parquet(folder)
+            leaks, saved = F.array().cast(LEAKS), True
+    if not saved:
+        return rows.select("row", leaks.alias("leaks"))
+    earlier = docs.sparkSession.read.parquet(folder).groupBy("digest").agg(F.flatten(F.collect_list("found")).alias("found"))
+    return rows.select("row", leaks.alias("leaks"), F.sha2("text", 256).alias("digest")).join(earlier, "digest", "left") \
+        .select("row", F.concat("leaks", F.coalesce("found", F.array().cast(LEAKS))).alias("leaks"))
 
 
 def _searcher(seeds: Seeds, ids: list[str], score: float, words: float):

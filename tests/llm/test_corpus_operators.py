@@ -48,6 +48,16 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.targets([100, 100], [5, 1], 240) == [200, 40]
 
 
+def test_a_small_source_comes_near_its_target_despite_large_documents(spark):
+    sizes = {"a": [900, 700, 650, 400, *range(1, 60, 2)], "b": list(range(100, 140)), None: [300, 200, 100, 50, 20, 10, 5, 2, 1, 1]}
+    rows = [(i, "x " * n, s) for s, many in sizes.items() for i, n in enumerate(many)]
+    taken = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for s, many in sizes.items():
+        mine = [r for r in taken if r.source == s]
+        assert len(mine) == len(many) and {r.source_size for r in mine} == {sum(many)}
+        assert abs(sum(r.copies * r.size for r in mine) / mine[0].target - 1) < 0.05
+
+
 def plain_groups(marks, budget):
     group = list(range(len(marks)))
     for i in range(len(marks)):
@@ -212,3 +222,11 @@ def test_pipeline_stages_keep_the_columns(spark, tiny):
     assert out.columns == docs.columns + ["shard", "slot"] and out.count() > 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.where("false"), tiny).count() == 0
+
+
+def test_leaks_are_the_same_however_many_blocks_the_items_fill(spark):
+    items = spark.createDataFrame([(i, " ".join(f"q{i}x{k}" for k in range(12))) for i in range(9)], "item_id int, text string")
+    texts = [None, "", "plain words alone"] + [" ".join(f"q{i}x{k}" for i in pair for k in range(12)) for pair in [(0, 1), (2, 8), (3, 3), (0, 1)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [{r.row.doc_id: sorted(x.item_id for x in r.leaks) for r in decontaminate.find_leaks(docs, items, block=n).collect()} for n in (100, 2)]
+    assert found[0] == found[1] == {0: [], 1: [], 2: [], 3: ["0", "1"], 4: ["2", "8"], 5: ["3"], 6: ["0", "1"]}

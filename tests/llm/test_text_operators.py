@@ -93,8 +93,8 @@ def test_batched_labels_are_the_best_of_all(spark):
 
     model = pii.trained()
     for text in ("tel 030 1234567 12", "in 12 13 x", "(212) 555-0188"):
-        (places, before, after), = pii.runs(text)
-        found = pii.features([text[a:b] for a, b in places], before, after)
+        (places, before), = pii.runs(text)
+        found = pii.features([text[a:b] for a, b in places], before)
         score, move = model.weight[model.ids(found)].sum(1), model.move + model.allowed
         total = lambda y: sum(score[i, k] for i, k in enumerate(y)) + sum(move[a, b] for a, b in zip((0, *y), (*y, 0)))
         best = max(itertools.product(range(len(pii.LABELS)), repeat=len(places)), key=total)
