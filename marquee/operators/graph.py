@@ -13,10 +13,13 @@ rather than the whole search.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import ensure_checkpoint_dir
+from marquee.session import ensure_checkpoint_dir, work_dir
+from marquee.sources.sinks import save_table
 
 
 def hop_closure(links: DataFrame, seeds: DataFrame, max_hops: int = 3,
@@ -43,6 +46,51 @@ def hop_closure(links: DataFrame, seeds: DataFrame, max_hops: int = 3,
     return reached
 
 
+def restart_walk(links: DataFrame, starts: DataFrame, restart: float = 0.15, precision: float = 1e-12,
+                 node: str = "nconst", via: str = "tconst") -> DataFrame:
+    """The share of steps of an endless random walk that end at each node.
+
+    A step jumps to one of ``starts`` with probability ``restart``; otherwise it
+    goes to one of the node's ``via`` values and on to one of that value's nodes.
+    Returns ``(node, score)`` for every node that the walk can reach; starts
+    without links are left out. Shares are right to about ``precision``, and
+    always above 0.
+
+    The shares solve a linear system whose eigenvalues lie between ``restart`` and
+    1, as the walk is reversible and goes out and back over the same links. So
+    Chebyshev's iteration (Saad, "Iterative Methods for Sparse Linear Systems",
+    section 12.3) needs 35 rounds where following the walk step by step takes 170,
+    and their number is known beforehand. A round sums along the links once each
+    way, both sums combined map-side.
+    """
+    if not 0 < restart < 1:
+        raise ValueError("restart must lie between 0 and 1")
+    folder = work_dir(links.sparkSession, "restart-walk")
+    links = save_table(links.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct(), folder + "/links")
+    starts = save_table(links.join(starts, node, "left_semi").select(node).distinct(), folder + "/starts")
+    reached = hop_closure(links, starts, max_hops=links.count())
+    degree = links.groupBy(node).agg((1 / F.count("*")).alias("out"))
+    size = links.groupBy(via).agg((1 / F.count("*")).alias("back"))
+    links = save_table(links.join(reached, node, "left_semi").join(degree, node).join(size, via), folder + "/weighted")
+
+    middle, radius = (1 + restart) / 2, (1 - restart) / 2
+    sigma = middle / radius
+    first = F.when(F.col("hop") == 0, F.lit(restart / max(1, starts.count()))).otherwise(F.lit(0.0))
+    state = reached.select(node, F.lit(0.0).alias("score"), first.alias("left"), (first / middle).alias("step"))
+    rho = 1 / sigma
+    for i in range(math.ceil(math.log(precision / 2) / math.log(sigma - math.sqrt(sigma ** 2 - 1)))):
+        out = links.join(state.select(node, "step"), node).groupBy(via).agg(F.sum(F.col("step") * F.col("out")).alias("mass"))
+        back = links.join(out, via).groupBy(node).agg(F.sum(F.col("mass") * F.col("back")).alias("moved"))
+        left = F.col("left") - F.col("step") + (1 - restart) * F.col("moved")
+        after = 1 / (2 * sigma - rho)
+        # Saved in every round, as the next one reads it twice.
+        state = save_table(state.join(back, node).select(
+            node, (F.col("score") + F.col("step")).alias("score"), left.alias("left"),
+            (after * rho * F.col("step") + 2 * after / radius * left).alias("step")), f"{folder}/{i}")
+        rho = after
+    return state.select(node, F.greatest(F.col("score"), F.lit(5e-324)).alias("score"))
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node of its component.
 

@@ -60,19 +60,24 @@ def title_principals_roles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_collaborators(title_principals: DataFrame, name_basics: DataFrame, title_basics: DataFrame,
-                           min_titles: int = 2) -> DataFrame:
+                           min_titles: int = 2, block: int = 500) -> DataFrame:
     """Pairs of people credited together on ``min_titles`` titles or more, with the span of years.
 
     People on fewer titles can be in no such pair, so they leave before titles
-    are paired with themselves; most people of the dump have one title.
+    are paired with themselves; most people of the dump have one title. The people
+    of a title are dealt into blocks of about ``block``, and each two blocks meet on
+    their own, so no task pairs all people of a title with very many credits.
     """
     credits = distinct_credits(title_principals)
     busy = credits.groupBy("nconst").agg(F.count("*").alias("n")).where(F.col("n") >= min_titles)
     years = title_basics.select("tconst", digits_to_long("startYear").alias("year"))
     credits = credits.join(busy, "nconst", "left_semi")
-    a = credits.join(years, "tconst", "left").withColumnRenamed("nconst", "nconst_a")
-    b = credits.withColumnRenamed("nconst", "nconst_b")
-    pairs = (a.join(b, "tconst").where(F.col("nconst_a") < F.col("nconst_b"))
+    blocks = credits.groupBy("tconst").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    dealt = credits.join(blocks, "tconst").withColumn("mine", F.pmod(F.xxhash64("nconst"), F.col("blocks")).cast("int"))
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = dealt.join(years, "tconst", "left").select("tconst", F.col("nconst").alias("nconst_a"), "year", F.col("mine").alias("i"), each.alias("j"))
+    b = dealt.select("tconst", F.col("nconst").alias("nconst_b"), F.col("mine").alias("j"), each.alias("i"))
+    pairs = (a.join(b, ["tconst", "i", "j"]).where(F.col("nconst_a") < F.col("nconst_b"))
              .groupBy("nconst_a", "nconst_b")
              .agg(F.count("*").alias("titles"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
              .where(F.col("titles") >= min_titles))

@@ -35,7 +35,7 @@ from marquee.functions.text import hour_of, usd_to_long
 from marquee.operators.latest import latest_per_key
 from marquee.plans import boxoffice
 from marquee.plans.catalog import CATALOG_COLUMNS, flatten_catalog
-from marquee.plans.pending import DEFAULT_LIMITS, Planner, up_to_first_error
+from marquee.plans.pending import DEFAULT_LIMITS, Planner, budget_keys, pending_keys, up_to_first_error
 from marquee.plans.ratings import usable_ratings
 from marquee.plans.search import search_hits
 from marquee.session import ensure_checkpoint_dir, work_dir
@@ -125,8 +125,11 @@ class Run:
 
     def __init__(self, spark: SparkSession, folder: str, state: StateStore, run_id: str,
                  limit: int | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                 batch_size: int = BATCH_SIZE, answers: DataFrame | None = None):
+                 batch_size: int = BATCH_SIZE, answers: DataFrame | None = None,
+                 pending: DataFrame | None = None):
         self.spark = spark
+        # This provider's pending keys, when the caller keeps them from run to run.
+        self.pending = pending
         # Newest response per key of this provider, when the caller computed it once for
         # several runs over the same landed responses.
         self.answers = answers
@@ -151,8 +154,10 @@ class Run:
         if self._keys is None:
             saved = read_or_empty(self.spark, self.keys_path, KEYS_SCHEMA)
             if saved.limit(1).count() == 0:
-                taken = Planner(self.spark, self.tables.folder, self.state) \
-                    .budget({self.provider: self.limit}, provider=self.provider)
+                pending = self.pending
+                if pending is None:
+                    pending = Planner(self.spark, self.tables.folder, self.state).pending([self.provider])
+                taken = budget_keys(pending, {self.provider: self.limit})
                 taken = taken.withColumn("batch", ((F.col("seq") - 1) / self.batch_size)
                                          .cast("int"))
                 # Appending also restarts a run whose list was empty or never committed.
@@ -410,9 +415,11 @@ def until_complete(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAU
     # The landed responses do not change between runs: pick each key's newest answer once.
     ensure_checkpoint_dir(spark)
     answers = latest_per_key(Tables(spark, folder).responses, ("status", "url", "body"), provider="search").checkpoint()
+    # Only what these runs append leaves the pending list, so it is planned once.
+    pending = Planner(spark, folder, state).pending(["search"]).checkpoint()
     n = 1
-    while SearchRun(spark, folder, state, f"run-{n:05d}", limit, run_ts,
-                    answers=answers).execute() > 0:
+    while SearchRun(spark, folder, state, f"run-{n:05d}", limit, run_ts, answers=answers,
+                    pending=pending_keys(pending, state.appended())).execute() > 0:
         n += 1
     appended = state.appended().where(F.col("provider") == "search")
     r = decode(appended, SEARCH_RECORD)

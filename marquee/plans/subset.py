@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import DUMP_NULL, dump_null, is_missing, strict_long
-from marquee.operators.graph import connected_components, hop_closure
+from marquee.operators.graph import connected_components, hop_closure, restart_walk
 from marquee.operators.matching import contains_any
 from marquee.plans.titles import known_for_entries
 from marquee.session import work_dir
@@ -56,6 +56,25 @@ def select_people(name_basics: DataFrame, wanted: DataFrame, exact: bool = False
     return base.join(keys, "nconst", "left_semi")
 
 
+def people_near_study(name_basics: DataFrame, wanted: DataFrame, restart: float = 0.15) -> DataFrame:
+    """People outside the study subset by how closely shared titles tie them to it, to choose whom to add next.
+
+    The score is the share of an endless random walk along known-for titles that
+    ends at the person, when the walk keeps returning to the people of the subset.
+    """
+    study = select_people(name_basics, wanted, exact=True).select("nconst").distinct()
+    links = known_for_entries(name_basics).where(F.col("tconst") != "")
+    near = restart_walk(links, study, restart).join(study, "nconst", "left_anti")
+    names = name_basics.groupBy("nconst").agg(F.min(dump_null("primaryName")).alias("primaryName"))
+    return near.join(names, "nconst").select("nconst", "primaryName", "score")
+
+
+def people_near_study_job(spark: SparkSession, folder: str) -> DataFrame:
+    """People outside the study subset, scored by how closely shared titles tie them to it."""
+    t = Tables(spark, folder)
+    return people_near_study(t.name_basics, t.wanted)
+
+
 def subset_people_job(spark: SparkSession, folder: str) -> DataFrame:
     """People with a wanted name, or a wanted title inside their known-for list."""
     t = Tables(spark, folder)

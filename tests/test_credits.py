@@ -39,3 +39,10 @@ def test_people_gross_counts_each_title_once(spark, sf001):
     got = {r.nconst: tuple(r)[2:] for r in
            credits.person_box_office(t.title_principals, t.name_basics, parsed).collect()}
     assert got == want and want
+
+
+def test_collaborators_are_the_same_however_titles_are_split(spark, tiny):
+    t = Tables(spark, tiny)
+    found = [sorted(credits.frequent_collaborators(t.title_principals, t.name_basics, t.title_basics, block=n).collect(), key=str)
+             for n in (500, 3)]
+    assert found[0] == found[1] and found[0]

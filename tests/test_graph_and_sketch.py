@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from marquee.operators.graph import connected_components
+from marquee.operators.graph import connected_components, restart_walk
 from marquee.operators.profile import heavy_hitters
 from marquee.plans.subset import credit_graph_components, seed_hop_closure, select_people
 from marquee.sources.tables import Tables
@@ -140,3 +140,26 @@ def test_approximate_distinct_keys_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for k, keys in exact.items():
         assert abs(got[k] - len(keys)) <= 0.05 * len(keys)
+
+
+def test_walk_shares_equal_those_of_a_walk_followed_step_by_step(spark):
+    links = [(f"n{i}", f"t{(i * i + k) % 23}") for i in range(40) for k in range(i % 4)] + [("far", "own"), ("n1", "t1"), ("n1", None)]
+    df = spark.createDataFrame(links, "nconst string, tconst string")
+    starts = ["n1", "n2", "n2", "without links"]
+    got = {r.nconst: r.score for r in restart_walk(df, spark.createDataFrame([(s,) for s in starts], "nconst string")).collect()}
+    titles, people = defaultdict(set), defaultdict(set)
+    for n, t in links:
+        if t:
+            titles[n].add(t)
+            people[t].add(n)
+    share = {"n1": 0.5, "n2": 0.5}
+    for _ in range(250):
+        after = defaultdict(float, {"n1": 0.075, "n2": 0.075})
+        for n, s in share.items():
+            for t in titles[n]:
+                for m in people[t]:
+                    after[m] += 0.85 * s / len(titles[n]) / len(people[t])
+        share = after
+    assert got.keys() == share.keys() and "far" not in got
+    assert all(abs(got[n] - s) < 1e-10 for n, s in share.items())
+    assert restart_walk(df, spark.createDataFrame([], "nconst string")).count() == 0
