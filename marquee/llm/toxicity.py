@@ -131,6 +131,11 @@ def add_up(numbers: np.ndarray, size: int, weights: np.ndarray | None = None) ->
     return out
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def weigh(times: np.ndarray) -> np.ndarray:
     """The weight of a term that occurs so often; 0 if it doesn't."""
     table = np.append(0, 1 + np.log(np.arange(1, times.max(initial=0) + 1))).astype(np.float32)
@@ -338,7 +343,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         for batch in batches:
             found = [shared.value.counts(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("toxic"), pa.array([n.astype(np.int32).tobytes() for n, _ in found], pa.binary()),
-                                              pa.array([times.tobytes() for _, times in found], pa.binary())],
+                                              pa.array([narrowed(times).tobytes() for _, times in found], pa.binary())],
                                              ["id", "toxic", "terms", "times"])
 
     held = rows.select(F.col("id").cast("string").alias("id"), "toxic", "text") \
@@ -349,12 +354,17 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     def joined(name: str) -> np.ndarray:
         nonlocal held
-        out = np.frombuffer(b"".join(x.as_py() for x in held[name]), np.int32)
+        many = np.diff(starts)
+        widths = pc.binary_length(held[name]).to_numpy() // np.maximum(many, 1)  # a number has as many bytes as its text needs
+        out = np.zeros(starts[-1], f"u{widths.max(initial=1)}")
+        for a, n, width, x in zip(starts.tolist(), many.tolist(), widths.tolist(), held[name]):
+            if n:
+                out[a:a + n] = np.frombuffer(x.as_buffer(), f"u{width}")
         held = held.drop_columns(name)  # frees the largest columns one by one
-        return out.astype(np.min_scalar_type(out.max(initial=0)))
+        return out
 
     times = joined("times")
-    found = [Vectors(starts, joined("terms").astype(np.int32), times)]
+    found = [Vectors(starts, joined("terms").astype(np.int32, copy=False), times)]
     toxic, ids = held["toxic"].to_pylist(), held["id"].to_pylist()
     del held
     pa.default_memory_pool().release_unused()
