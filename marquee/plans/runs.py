@@ -291,8 +291,9 @@ class SearchRun(Run):
     def rows(self) -> DataFrame:
         latest = self.latest().where(F.col("status") == 200)
         hits = search_hits(latest).join(self.keys().select("key", "batch"), "key")
-        names = self.tables.title_basics.select(F.col("tconst").alias("key"),
-                                                F.col("primaryTitle").alias("name"))
+        # Cut to the run's keys first: every run of a series would send all names to the driver.
+        names = self.tables.title_basics.select(F.col("tconst").alias("key"), F.col("primaryTitle").alias("name")) \
+            .join(F.broadcast(self.keys().select("key")), "key", "left_semi")
         j = hits.join(names, "key", "left")
         return j.select(
             F.col("key").alias("tconst"), "hit", "name", F.col("url").alias("search"),

@@ -154,3 +154,12 @@ def test_runs_save_their_outcome_counts_once(spark, sf001):
         kept = state.outcomes().collect()
         n = {r.outcome: r["keys"] for r in kept}
         assert len(kept) == len(n) and tuple(n.get(o, 0) for o in ("ok", "error", "missing")) == want[provider]
+
+
+def test_search_run_cuts_title_names_to_its_keys(spark, sf001):
+    run = SearchRun(spark, sf001, new_state(spark, sf001, "names"), "names", limit=5)
+    plan = run.rows()._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    # The dump's names may only reach a join that could broadcast them once the run's keys have cut them down.
+    scan = next(i for i, line in enumerate(plan) if "primaryTitle" in line and "Relation" in line)
+    joins = [line for line in plan[:scan] if "Join" in line and line.index("Join") < plan[scan].index("Relation")]
+    assert "LeftSemi" in joins[-1]
