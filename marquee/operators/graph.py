@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from marquee.session import ensure_checkpoint_dir, work_dir
 from marquee.sources.sinks import save_table
 
+SLICE = 100_000  # links that stay together in a random walk
+SAVED = 4  # rounds of a random walk between saved ones; plans double in size until then
+
 
 def hop_closure(links: DataFrame, seeds: DataFrame, max_hops: int = 3,
                 node: str = "nconst", via: str = "tconst") -> DataFrame:
@@ -61,34 +64,52 @@ def restart_walk(links: DataFrame, starts: DataFrame, restart: float = 0.15, pre
     Chebyshev's iteration (Saad, "Iterative Methods for Sparse Linear Systems",
     section 12.3) needs 35 rounds where following the walk step by step takes 170,
     and their number is known beforehand. A round sums along the links once each
-    way, both sums combined map-side.
+    way. The links stay cached where those sums are needed, dealt by node and by
+    ``via`` value, so that a round moves nothing but pairs of a number and a sum.
+    Values with very many nodes are cut into slices of about ``SLICE`` links.
     """
     if not 0 < restart < 1:
         raise ValueError("restart must lie between 0 and 1")
-    folder = work_dir(links.sparkSession, "restart-walk")
+    spark = links.sparkSession
+    folder, tasks = work_dir(spark, "restart-walk"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = save_table(links.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct(), folder + "/links")
     starts = save_table(links.join(starts, node, "left_semi").select(node).distinct(), folder + "/starts")
     reached = hop_closure(links, starts, max_hops=links.count())
-    degree = links.groupBy(node).agg((1 / F.count("*")).alias("out"))
-    size = links.groupBy(via).agg((1 / F.count("*")).alias("back"))
-    links = save_table(links.join(reached, node, "left_semi").join(degree, node).join(size, via), folder + "/weighted")
+    nodes = save_table(links.groupBy(node).agg((1 / F.count("*")).alias("out")).join(reached, node)
+                       .withColumn("n", F.monotonically_increasing_id()), folder + "/nodes")
+    vias = save_table(links.groupBy(via).agg(F.count("*").alias("size")).withColumn("v", F.monotonically_increasing_id()), folder + "/vias")
+    slices = F.ceil(F.col("size") / SLICE).cast("int")
+    links = save_table(links.join(nodes, node).join(vias, via).select(
+        "n", "v", "out", (1 / F.col("size")).alias("back"), slices.alias("slices"), F.pmod(F.xxhash64("n"), slices).cast("int").alias("slice")), folder + "/weighted")
+    by_node = links.select("n", "v", "out", "slices").repartition(tasks, "n").persist()
+    by_via = links.select("v", "slice", "n", "back").repartition(tasks, "v", "slice").persist()
 
     middle, radius = (1 + restart) / 2, (1 - restart) / 2
     sigma = middle / radius
     first = F.when(F.col("hop") == 0, F.lit(restart / max(1, starts.count()))).otherwise(F.lit(0.0))
-    state = reached.select(node, F.lit(0.0).alias("score"), first.alias("left"), (first / middle).alias("step"))
+    state = nodes.select("n", F.lit(0.0).alias("score"), first.alias("left"), (first / middle).alias("step")).repartition(tasks, "n").persist()
+    kept = [state]
     rho = 1 / sigma
-    for i in range(math.ceil(math.log(precision / 2) / math.log(sigma - math.sqrt(sigma ** 2 - 1)))):
-        out = links.join(state.select(node, "step"), node).groupBy(via).agg(F.sum(F.col("step") * F.col("out")).alias("mass"))
-        back = links.join(out, via).groupBy(node).agg(F.sum(F.col("mass") * F.col("back")).alias("moved"))
+    for i in range(1, 1 + math.ceil(math.log(precision / 2) / math.log(sigma - math.sqrt(sigma ** 2 - 1)))):
+        out = by_node.join(state.select("n", "step").hint("shuffle_hash"), "n").groupBy("v") \
+            .agg(F.sum(F.col("step") * F.col("out")).alias("mass"), F.first("slices").alias("slices")) \
+            .select("v", "mass", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+        back = by_via.join(out.hint("shuffle_hash"), ["v", "slice"]).groupBy("n").agg(F.sum(F.col("mass") * F.col("back")).alias("moved"))
         left = F.col("left") - F.col("step") + (1 - restart) * F.col("moved")
         after = 1 / (2 * sigma - rho)
-        # Saved in every round, as the next one reads it twice.
-        state = save_table(state.join(back, node).select(
-            node, (F.col("score") + F.col("step")).alias("score"), left.alias("left"),
-            (after * rho * F.col("step") + 2 * after / radius * left).alias("step")), f"{folder}/{i}")
+        state = state.join(back.hint("shuffle_hash"), "n").select(
+            "n", (F.col("score") + F.col("step")).alias("score"), left.alias("left"),
+            (after * rho * F.col("step") + 2 * after / radius * left).alias("step"))
+        if i % SAVED == 0:  # a lost executor repeats no round before this one
+            state = save_table(state, f"{folder}/{i}").repartition(tasks, "n")
+        kept.append(state.persist())
+        state.count()
+        kept.pop(0).unpersist()
         rho = after
-    return state.select(node, F.greatest(F.col("score"), F.lit(5e-324)).alias("score"))
+    scores = save_table(state.join(nodes, "n").select(node, F.greatest(F.col("score"), F.lit(5e-324)).alias("score")), folder + "/scores")
+    for df in (by_node, by_via, *kept):
+        df.unpersist()
+    return scores
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+from marquee.operators import graph
 from marquee.operators.graph import connected_components, restart_walk
 from marquee.operators.profile import heavy_hitters
 from marquee.plans.subset import credit_graph_components, seed_hop_closure, select_people
@@ -163,3 +164,16 @@ def test_walk_shares_equal_those_of_a_walk_followed_step_by_step(spark):
     assert got.keys() == share.keys() and "far" not in got
     assert all(abs(got[n] - s) < 1e-10 for n, s in share.items())
     assert restart_walk(df, spark.createDataFrame([], "nconst string")).count() == 0
+
+
+def test_walk_moves_numbers_and_cuts_popular_titles(spark, tmp_path, monkeypatch):
+    df = spark.createDataFrame([(f"n{i}", f"t{k}") for i in range(12) for k in {0, i % 3}], "nconst string, tconst string")
+    shares = lambda: {r.nconst: r.score for r in restart_walk(df, df.where("nconst = 'n1'"), restart=0.9).collect()}
+    whole = shares()
+    monkeypatch.setattr(graph, "SLICE", 5)
+    monkeypatch.setattr(graph, "work_dir", lambda *_: str(tmp_path / "walk"))
+    cut = shares()
+    links = spark.read.parquet(str(tmp_path / "walk" / "weighted"))
+    assert not {kind for _, kind in links.dtypes} - {"bigint", "double", "int"}
+    assert links.where("slice > 0").count() > 0
+    assert cut.keys() == whole.keys() and all(abs(cut[n] - whole[n]) < 1e-12 for n in whole)
