@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +20,9 @@ class Portable:
         self.value = value
 
     def __reduce__(self):
-        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+        arrays: list[pickle.PickleBuffer] = []  # written one by one, so large values aren't copied whole
+        data = cloudpickle.dumps(self.value, protocol=5, buffer_callback=arrays.append)
+        return partial(pickle.loads, buffers=arrays), (data,)
 
 
 def named(column: str) -> Column:

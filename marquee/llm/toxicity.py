@@ -29,9 +29,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -44,6 +44,7 @@ from marquee.llm.common import Portable, named, row_struct, unpacked
 from marquee.sources.tables import Tables
 
 LETTERS = re.compile(r"[^\W\d_]+")
+SPACED = bytes(i if i > 127 or chr(i).isalpha() else 32 for i in range(256))
 STEMS = (4, 5)
 BLOCK = 512
 COMMON = 1024  # terms with dense rows in the index
@@ -62,41 +63,59 @@ def terms(text: str) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in STEMS if len(w) > n}
 
 
+def spaced(text: str) -> bytes:
+    """The words of ``LETTERS`` in lower case, with white space between them."""
+    text = text.lower()
+    if not text.isascii():
+        for c in set(text):
+            if c > "\x7f" and not LETTERS.match(c):
+                text = text.replace(c, " ")
+    return text.encode().translate(SPACED)
+
+
 class Vocabulary:
-    """Terms by number. With a word, its stems must be given too."""
+    """Terms by number. With a word, its stems must be given too.
+
+    The table of numbers is large, so it is made only where texts are read.
+    """
 
     def __init__(self, words: list[str]):
-        self.numbers = {t: i for i, t in enumerate(words)}
-        self.stems = [np.array([self.numbers[t[:n] + "*"] if len(t) > n and t[-1] != "*" else -1 for t in words], np.int32) for n in STEMS]
+        numbers = {t: i for i, t in enumerate(words)}
+        self.words, self.size = " ".join(words), len(words)
+        self.stems = np.array([[numbers[t[:n] + "*"] if len(t) > n and t[-1] != "*" else -1 for n in STEMS] for t in words], np.int32).reshape(-1, len(STEMS))
 
     def __getstate__(self):
-        return " ".join(self.numbers), self.stems
+        return {k: v for k, v in self.__dict__.items() if k != "numbers"}
 
-    def __setstate__(self, state):
-        words, self.stems = state
-        self.numbers = {t: i for i, t in enumerate(words.split())}
+    @cached_property
+    def numbers(self) -> dict[str, int]:
+        return {t: i for i, t in enumerate(self.words.split(" "))} if self.size else {}
 
-    def held(self, words: Collection[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of distinct words and of their stems, and which word each is of; those without a number left out."""
+    def held(self, words: list[str]) -> np.ndarray:
+        """A row for each word: its number and those of its stems, -1 for those without."""
         get = self.numbers.get
         ids = np.fromiter(map(get, words, repeat(-1)), np.int32, len(words))
-        new = [(k, i) for k, (w, known) in enumerate(zip(words, (ids >= 0).tolist())) if not known
-               for n in STEMS if len(w) > n and (i := get(w[:n] + "*")) is not None]
-        place = np.flatnonzero(ids >= 0)
-        ids = ids[place]
-        more = np.array(new, np.int64).reshape(-1, 2)
-        all_ids = np.concatenate([ids, *(s[ids] for s in self.stems), more[:, 1]])
-        places = np.concatenate([place] * (1 + len(STEMS)) + [more[:, 0]])
-        there = all_ids >= 0
-        return all_ids[there], places[there]
-
-    def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a text's terms, rising, and how often it has each."""
-        found = Counter(LETTERS.findall(text.lower()))
-        ids, places = self.held(found)
-        times = np.fromiter(found.values(), np.int32, len(found))
-        numbers, place = np.unique(ids, return_inverse=True)
-        return numbers, np.bincount(place, times[places], len(numbers)).astype(np.int32)
+        out = np.full((len(words), 1 + len(STEMS)), -1, np.int32)
+        known = np.flatnonzero(ids >= 0)
+        out[known, 0], out[known, 1:] = ids[known], self.stems[ids[known]]
+        for i in np.flatnonzero(ids < 0).tolist():
+            for j, n in enumerate(STEMS, 1):
+                if len(words[i]) > n:
+                    out[i, j] = get(words[i][:n] + "*", -1)
+        return out
+
+    def counts(self, texts: list[str | None]) -> Vectors:
+        """How often each text has each of its terms, by rising number."""
+        words = pc.ascii_split_whitespace(pa.array([spaced(t or "") for t in texts], pa.large_string()))
+        found = words.flatten().dictionary_encode()
+        owners = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
+        ids = self.held(found.dictionary.to_numpy(zero_copy_only=False).tolist())[found.indices.to_numpy()]
+        # A text and a term in one number, so that sorting brings repeats together.
+        keys = (owners[:, None] * max(self.size, 1) + ids)[ids >= 0]
+        keys.sort()
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        owners, numbers = np.divmod(keys[first], max(self.size, 1))
+        return Vectors(np.searchsorted(owners, np.arange(len(texts) + 1)), numbers.astype(np.int32), np.diff(first, append=len(keys)).astype(np.int32))
 
 
 @dataclass
@@ -108,7 +127,24 @@ class Vectors:
     values: np.ndarray
 
     def owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
+        count = len(self.starts) - 1
+        return np.repeat(np.arange(count, dtype=np.min_scalar_type(max(count, BLOCK))), np.diff(self.starts))
+
+    def parts(self) -> Iterator[tuple[slice, Vectors]]:
+        """The vectors in blocks, with the places of each block; steps over them need little memory."""
+        for i in range(0, len(self.starts) - 1, BLOCK):
+            starts = self.starts[i:i + BLOCK + 1]
+            yield slice(i, i + BLOCK), Vectors(starts - starts[0], self.numbers[starts[0]:starts[-1]], self.values[starts[0]:starts[-1]])
+
+    def keep(self, kept: np.ndarray) -> Vectors:
+        """Only the chosen vectors. They take the places of the others, so this object is spent."""
+        end = 0
+        for here, part in self.parts():
+            held = np.repeat(kept[here], np.diff(part.starts))
+            size = int(held.sum())
+            self.numbers[end:end + size], self.values[end:end + size] = part.numbers[held], part.values[held]
+            end += size
+        return Vectors(np.append(0, np.cumsum(np.diff(self.starts)[kept])), self.numbers[:end], self.values[:end])
 
     def raw(self, scale: np.ndarray) -> np.ndarray:
         """The weights of counted terms before vectors get length 1."""
@@ -116,24 +152,22 @@ class Vectors:
 
     def lengths(self, scale: np.ndarray) -> np.ndarray:
         out = np.zeros(len(self.starts) - 1, np.float32)
-        for i in range(0, len(out), BLOCK):  # in parts, to save memory
-            starts = self.starts[i:i + BLOCK + 1]
-            part = Vectors(starts - starts[0], self.numbers[starts[0]:starts[-1]], self.values[starts[0]:starts[-1]])
-            out[i:i + BLOCK] = np.sqrt(np.bincount(part.owners(), np.square(part.raw(scale)), len(starts) - 1))
+        for here, part in self.parts():
+            out[here] = np.sqrt(np.bincount(part.owners(), np.square(part.raw(scale)), len(part.starts) - 1))
         return out
 
 
-def add_up(numbers: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
-    """The sum of weights, or the count, for each number; in parts, to save memory."""
+def add_up(numbers: np.ndarray, size: int) -> np.ndarray:
+    """How often each number occurs; in parts, to save memory."""
     out = np.zeros(size)
     for i in range(0, len(numbers), PART):
-        out += np.bincount(numbers[i:i + PART], None if weights is None else weights[i:i + PART], size)
+        out += np.bincount(numbers[i:i + PART], minlength=size)
     return out
 
 
 def narrowed(numbers: np.ndarray) -> np.ndarray:
     """Whole numbers from 0 in the smallest type that holds them all."""
-    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
 
 
 def weigh(times: np.ndarray) -> np.ndarray:
@@ -244,9 +278,9 @@ class Model:
             if not self.index:
                 out += [self.vote([]) for _ in part]
                 continue
-            counted = [self.vocabulary.counts(t or "") for t in part]
-            raw = [Vectors(np.array([0, len(n)]), n, times).raw(self.scale) for n, times in counted]
-            queries = [(n, r / max(np.sqrt(np.square(r, dtype=float).sum()), 1e-9)) for (n, _), r in zip(counted, raw)]
+            counted = self.vocabulary.counts(part)
+            raw, ends = counted.raw(self.scale), counted.starts.tolist()
+            queries = [(counted.numbers[a:b], raw[a:b] / max(np.sqrt(np.square(raw[a:b], dtype=float).sum()), 1e-9)) for a, b in zip(ends, ends[1:])]
             out += [self.vote(near) for near in self.index.nearest(queries, self.neighbours)]
         return out
 
@@ -263,13 +297,16 @@ class Model:
         return {"score": toxic / total, "evidence": evidence}
 
 
-def clarity(numbers: np.ndarray, toxic: np.ndarray, base: float, size: int) -> np.ndarray:
-    """How clearly each term speaks for toxicity, given the label of each example that has it.
+def clarity(examples: Vectors, toxic: np.ndarray, base: float, size: int) -> np.ndarray:
+    """How clearly each term speaks for toxicity, given the label of each example.
 
     This is Chernoff's bound for the chance to see so many toxic texts by luck, as
     a negative logarithm; 0 for terms that are no more toxic than all examples.
     """
-    n, bad = add_up(numbers, size), add_up(numbers, size, toxic)
+    n, bad = add_up(examples.numbers, size), np.zeros(size)
+    for here, part in examples.parts():
+        marked = np.repeat(toxic[here], np.diff(part.starts))
+        np.add.at(bad, part.numbers[marked > 0], marked[marked > 0])
     if not 0 < base < 1:
         return np.zeros(size)
     share = bad / np.maximum(n, 1)
@@ -290,12 +327,10 @@ def learn(words: Vocabulary, idf: np.ndarray, examples: Vectors, toxic: np.ndarr
     base = float(np.mean(toxic)) if len(ids) else 0.0
     model = Model(words, idf, None, None, share.tolist(), [n for n, *_ in entries], [ids[i] for *_, i in entries], base, neighbours)
     if entries:
-        held, sizes = kept[examples.owners()], np.diff(examples.starts)[kept]
-        times = examples.values[held]
-        distinct = Vectors(np.append(0, np.cumsum(sizes)), examples.numbers[held], times.astype(np.min_scalar_type(times.max())))
-        del examples, held, times  # the largest arrays here
+        distinct = examples.keep(kept)
+        distinct.values = narrowed(distinct.values)
         # Squared, so that one clear term outweighs the hundreds of others in a long text.
-        model.scale = (idf * (1 + clarity(distinct.numbers, np.repeat(share.astype(np.float32), sizes), float(share.mean()), len(idf)) ** 2)).astype(np.float32)
+        model.scale = (idf * (1 + clarity(distinct, share, float(share.mean()), len(idf)) ** 2)).astype(np.float32)
         model.lengths = distinct.lengths(model.scale)
         model.index = BlockMaxIndex(distinct, len(idf))
     return model
@@ -322,14 +357,14 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], ["term"])
 
     words = Vocabulary(sorted(rows.select("text").mapInArrow(distinct_terms, "term string").distinct().toArrow()["term"].to_pylist()))
-    size, shared = len(words.numbers), docs.sparkSession.sparkContext.broadcast(Portable(words))
+    size, shared = words.size, docs.sparkSession.sparkContext.broadcast(Portable(words))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per = np.zeros(size + 1, np.int64)  # the last counts texts
         for batch in batches:
-            for text_ in batch.column(0):
-                per[shared.value.held(set(LETTERS.findall(text_.as_py().lower())))[0]] += 1  # repeats count once
-                per[-1] += 1
+            for start in range(0, batch.num_rows, BLOCK):
+                per[:-1] += np.bincount(shared.value.counts(batch.column(0).slice(start, BLOCK).to_pylist()).numbers, minlength=size)
+            per[-1] += batch.num_rows
         held = np.flatnonzero(per)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(per[held])], ["term", "n"])
 
@@ -341,10 +376,13 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.counts(t.as_py()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("toxic"), pa.array([n.astype(np.int32).tobytes() for n, _ in found], pa.binary()),
-                                              pa.array([narrowed(times).tobytes() for _, times in found], pa.binary())],
-                                             ["id", "toxic", "terms", "times"])
+            for start in range(0, batch.num_rows, QUERIES):
+                part = batch.slice(start, QUERIES)
+                found = shared.value.counts(part.column("text").to_pylist())
+                each = list(map(slice, found.starts[:-1].tolist(), found.starts[1:].tolist()))
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("toxic"), pa.array([found.numbers[i].tobytes() for i in each], pa.binary()),
+                                                  pa.array([narrowed(found.values[i]).tobytes() for i in each], pa.binary())],
+                                                 ["id", "toxic", "terms", "times"])
 
     held = rows.select(F.col("id").cast("string").alias("id"), "toxic", "text") \
         .mapInArrow(counted, "id string, toxic int, terms binary, times binary").toArrow()  # ``examples`` rows

@@ -152,6 +152,34 @@ def test_block_search_is_exact():
             assert np.allclose([c for _, c in found], [w for w in want if w > 0], atol=1e-5)
 
 
+def test_terms_are_counted_as_words_and_stems():
+    texts = ["Grumbling, GRUMBLE foo_bar a1b2", "İstanbul ΣΑΣ ²x “straße”—Ünited grumbles", "", None]
+    words = toxicity.Vocabulary(sorted(set().union(*(toxicity.terms(t or "") for t in texts[:1] + ["ΣΑΣ straße ünited"]))))
+    names, found = words.words.split(" "), words.counts(texts)
+    got = [dict(zip([names[i] for i in found.numbers[a:b]], found.values[a:b].tolist())) for a, b in zip(found.starts, found.starts[1:])]
+    for text, counts in zip(texts, got):
+        each = [t for w in toxicity.LETTERS.findall((text or "").lower()) for t in toxicity.terms(w)]
+        assert counts == {t: each.count(t) for t in each if t in names}
+
+
+def test_a_shared_value_is_written_without_a_second_copy():
+    import pickle
+    import tracemalloc
+
+    import numpy as np
+    from marquee.llm.common import Portable
+
+    value = {"numbers": np.arange(1 << 21), "name": "x"}
+    with open("/dev/null", "wb") as sink:
+        tracemalloc.start()
+        pickle.dump(Portable(value), sink, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert peak < value["numbers"].nbytes / 4
+    back = pickle.loads(pickle.dumps(Portable(value), 5))
+    assert back["name"] == "x" and (back["numbers"] == value["numbers"]).all()
+
+
 def test_a_text_scores_the_same_in_any_company(spark):
     rows = toxic_rows(600)
     # Short texts of few words: many examples of either label are equally near.
