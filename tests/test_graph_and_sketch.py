@@ -177,3 +177,22 @@ def test_walk_moves_numbers_and_cuts_popular_titles(spark, tmp_path, monkeypatch
     assert not {kind for _, kind in links.dtypes} - {"bigint", "double", "int"}
     assert links.where("slice > 0").count() > 0
     assert cut.keys() == whole.keys() and all(abs(cut[n] - whole[n]) < 1e-12 for n in whole)
+
+
+def test_similar_pairs_equal_a_comparison_of_all_and_compare_parts_last(spark):
+    from itertools import product
+
+    from marquee.operators.similar import similar_pairs
+
+    words = ["silent", "station", "rookhaven", "of", "river", "rivers", "é", "a"]
+    left = [" ".join(w) for n in (1, 2, 3) for w in product(words, repeat=n)][::3] + ["x" * 300, "ab", "abc"]
+    right = [" ".join(w) for n in (1, 2, 3) for w in product(reversed(words), repeat=n)][::4] + ["x" * 200, "ab", "abcd"]
+    cut = lambda s: {s[i:i + 3] for i in range(max(len(s) - 2, 1))}
+    share = lambda a, b: len(cut(a) & cut(b)) / len(cut(a) | cut(b))
+    frame = lambda texts: spark.createDataFrame([(t,) for t in texts], "text string")
+    for least in (0.3, 0.7, 1.0):
+        pairs = similar_pairs(frame(left), frame(right), least)
+        found = {(r["left"], r["right"]): r["similarity"] for r in pairs.collect()}
+        assert found == {(a, b): share(a, b) for a in left for b in right if share(a, b) >= least}
+        plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Join" in line and "array_intersect" in line]
